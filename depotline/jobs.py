@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotline.plans import reports
-from depotline.sources.state import State, load_state
+from pyspark.sql import functions as F
+
+from depotline.operators import intake
+from depotline.plans import analytics, audits, call_log, reports, training
+from depotline.sources.state import State, load_state, read_table, work_folder
 
 
 def _state(spark: SparkSession, data_dir: str, *tables: str) -> State:
@@ -45,3 +48,125 @@ product_report = _report("product_report", ("contain", "products", "vans"))
 worker_training_report = _report(
     "worker_training_report", ("employees", "users", "trains")
 )
+
+
+def _state_job(name: str, build, tables: tuple[str, ...]):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return build(_state(spark, data_dir, *tables))
+
+    job.__name__ = name
+    job.__doc__ = build.__doc__
+    return job
+
+
+idle_drivers = _state_job("idle_drivers", analytics.idle_drivers, ("employees", "vans"))
+removable_products = _state_job(
+    "removable_products", analytics.removable_products, ("products", "contain")
+)
+removable_vans = _state_job("removable_vans", analytics.removable_vans, ("vans", "contain"))
+parking_occupancy = _state_job(
+    "parking_occupancy",
+    analytics.parking_occupancy,
+    ("locations", "vans", "businesses", "delivery_services"),
+)
+payload_utilization = _state_job(
+    "payload_utilization", analytics.payload_utilization, ("vans", "contain", "products")
+)
+stock_by_barcode = _state_job("stock_by_barcode", analytics.stock_by_barcode, ("contain", "vans"))
+owner_exposure = _state_job(
+    "owner_exposure", analytics.owner_exposure, ("users", "fund", "businesses")
+)
+service_staffing = _state_job(
+    "service_staffing", analytics.service_staffing, ("delivery_services", "work_for", "vans")
+)
+top_businesses_by_spend = _state_job(
+    "top_businesses_by_spend", analytics.top_businesses_by_spend, ("businesses",)
+)
+service_revenue_rank = _state_job(
+    "service_revenue_rank", analytics.service_revenue_rank, ("delivery_services", "vans")
+)
+worker_certification_counts = _state_job(
+    "worker_certification_counts", analytics.worker_certification_counts, ("employees",)
+)
+fuel_to_home = _state_job(
+    "fuel_to_home", analytics.fuel_to_home, ("vans", "delivery_services", "locations")
+)
+nearest_service_base = _state_job(
+    "nearest_service_base",
+    analytics.nearest_service_base,
+    ("businesses", "delivery_services", "locations"),
+)
+training_chains = _state_job("training_chains", training.training_chains, ("trains",))
+training_groups = _state_job("training_groups", training.training_groups, ("trains",))
+
+_ALL_TABLES = ("users", "employees", "locations", "businesses", "delivery_services", "vans",
+               "products", "contain", "fund", "work_for", "trains")
+audit_keys = _state_job("audit_keys", audits.audit_keys, _ALL_TABLES)
+audit_references = _state_job("audit_references", audits.audit_references, _ALL_TABLES)
+audit_roles = _state_job(
+    "audit_roles", audits.audit_roles, ("employees", "delivery_services", "vans")
+)
+audit_limits = _state_job(
+    "audit_limits",
+    audits.audit_limits,
+    ("businesses", "vans", "contain", "locations", "delivery_services"),
+)
+
+
+def calls_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operation log as delivered, read with its declared schema."""
+    return read_table(spark, data_dir, "calls")
+
+
+def checked_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated calls with intake checks and typed parameters."""
+    return intake.call_intake(calls_log(spark, data_dir))
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls delivered more than once, with their number of copies."""
+    return call_log.duplicate_deliveries(calls_log(spark, data_dir))
+
+
+def _log_job(name: str, build):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return build(checked_calls(spark, data_dir))
+
+    job.__name__ = name
+    job.__doc__ = build.__doc__
+    return job
+
+
+late_call_report = _log_job("late_call_report", call_log.late_call_report)
+hot_vans = _log_job("hot_vans", call_log.hot_vans)
+hot_vans_approx = _log_job("hot_vans_approx", call_log.hot_vans_approx)
+approx_distinct_destinations = _log_job(
+    "approx_distinct_destinations", call_log.approx_distinct_destinations
+)
+approx_purchase_quantiles = _log_job("approx_purchase_quantiles", call_log.approx_purchase_quantiles)
+approx_daily_active_vans = _log_job("approx_daily_active_vans", call_log.approx_daily_active_vans)
+van_call_sessions = _log_job("van_call_sessions", call_log.van_call_sessions)
+requested_demand_daily = _log_job("requested_demand_daily", call_log.requested_demand_daily)
+
+
+def fuel_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fuel cost of every valid drive request from the van's current location."""
+    state = _state(spark, data_dir, "vans", "locations")
+    return call_log.fuel_required(checked_calls(spark, data_dir), state)
+
+
+def call_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate and check the log; write valid calls (typed) and the quarantine.
+
+    Both tables go to a fresh folder under the shared checkpoint directory; the
+    result is the intake outcome of every distinct call, read back from them.
+    """
+    checked = checked_calls(spark, data_dir)
+    folder = work_folder(spark, "call_intake")
+    checked.write.partitionBy("valid").parquet(f"{folder}/checked")
+    written = spark.read.parquet(f"{folder}/checked")
+    written.where(F.col("valid")).write.parquet(f"{folder}/valid_calls")
+    written.where(~F.col("valid")).select(*intake.INTAKE_COLUMNS).write.parquet(f"{folder}/quarantine")
+    valid = spark.read.parquet(f"{folder}/valid_calls").select(*intake.INTAKE_COLUMNS)
+    quarantined = spark.read.parquet(f"{folder}/quarantine")
+    return valid.unionByName(quarantined)

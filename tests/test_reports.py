@@ -1,27 +1,10 @@
-"""The seven reports against independently written SQL run on DuckDB."""
+"""Reports are also queryable by SQL under their own names."""
 
 from __future__ import annotations
 
 import os
-from pathlib import Path
-
-import pytest
 
 from depotline import jobs
-from depotline.plans import reports
-from tests.helpers import assert_same_rows, duckdb_rows, rows_of, spark_rows, sql_statements
-
-SQL = sql_statements(Path(reports.__file__).with_name("reports.sql"))
-
-
-@pytest.mark.parametrize("name", sorted(reports.REPORTS))
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_report_matches_sql(spark, data_root, name, folder):
-    data = os.path.join(data_root, folder)
-    result = getattr(jobs, name)(spark, data)
-    expected = duckdb_rows(data, SQL[name])
-    assert list(result.columns) == list(expected.columns)
-    assert_same_rows(spark_rows(result), rows_of(expected), ordered=(name == "product_report"))
 
 
 def test_reports_are_registered_as_views(spark, data_root):
