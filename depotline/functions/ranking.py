@@ -13,14 +13,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotline.sources.state import shared_folder
+from depotline.sources.state import cut_lineage, shared_folder
 
 
 def global_row_number(df: DataFrame, order: list[Column], out: str) -> DataFrame:
     """Add `out`: the 1-based position of each row in `order` (no ties)."""
     shared_folder(df.sparkSession)
     # Materialized once, so the counts and the numbering see the same ranges.
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).transform(cut_lineage)
     local = Window.partitionBy("_part").orderBy(*order)
     numbered = ordered.withColumn("_local", F.row_number().over(local))
     counts = sorted(

@@ -9,12 +9,12 @@ outcome tables) under the session's shared checkpoint directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from depotline.operators import intake
+from depotline.operators.operations import OPERATORS
 from depotline.plans import analytics, audits, call_log, reports, training
-from depotline.sources.state import State, load_state, read_table, work_folder
+from depotline.sources.state import State, load_state, materialize, read_table, save_state, work_folder
 
 
 def _state(spark: SparkSession, data_dir: str, *tables: str) -> State:
@@ -170,3 +170,82 @@ def call_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = spark.read.parquet(f"{folder}/valid_calls").select(*intake.INTAKE_COLUMNS)
     quarantined = spark.read.parquet(f"{folder}/quarantine")
     return valid.unionByName(quarantined)
+
+
+# Tables each operation reads besides the log.
+_OPERATION_TABLES = {
+    "add_owner": ("users", "employees"),
+    "add_employee": ("users", "employees"),
+    "add_driver_role": ("employees",),
+    "add_worker_role": ("employees",),
+    "add_product": ("products",),
+    "add_van": ("vans", "delivery_services", "employees"),
+    "add_business": ("businesses", "locations"),
+    "add_service": ("delivery_services", "locations", "employees"),
+    "add_location": ("locations",),
+    "start_funding": ("fund", "users", "businesses"),
+    "hire_employee": ("employees", "delivery_services", "work_for"),
+    "fire_employee": ("delivery_services", "work_for"),
+    "manage_service": ("delivery_services", "work_for"),
+    "takeover_van": ("employees", "vans"),
+    "load_van": ("vans", "delivery_services", "products", "contain"),
+    "refuel_van": ("vans", "delivery_services"),
+    "drive_van": ("vans", "locations", "delivery_services", "employees"),
+    "purchase_product": ("businesses", "vans", "contain", "delivery_services"),
+    "remove_product": ("products", "contain"),
+    "remove_van": ("vans", "contain"),
+    "remove_driver_role": ("employees", "vans"),
+}
+
+
+def run_operation(spark: SparkSession, data_dir: str, op: str, out_dir: str | None = None):
+    """Apply one operation's whole batch of valid calls to the snapshot.
+
+    Writes every table the batch changed, and the outcomes, to `out_dir` (a
+    fresh shared folder by default) and returns (outcomes, new_state) read
+    back from there.
+    """
+    state = _state(spark, data_dir, *_OPERATION_TABLES[op])
+    checked = materialize(checked_calls(spark, data_dir), spark, "checked_calls")
+    batch = intake.operation_batch(checked, op)
+    result = OPERATORS[op](state, batch)
+    folder = out_dir or work_folder(spark, op)
+    changed = {name: df for name, df in result.state.items() if df is not state[name]}
+    save_state(State(changed), f"{folder}/state")
+    result.outcomes.write.parquet(f"{folder}/outcomes")
+    outcomes = spark.read.parquet(f"{folder}/outcomes")
+    new_state = state.replace(**{name: read_table(spark, f"{folder}/state", name) for name in changed})
+    return outcomes, new_state
+
+
+def _operation_job(op: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        outcomes, _ = run_operation(spark, data_dir, op)
+        return outcomes
+
+    job.__name__ = op
+    job.__doc__ = OPERATORS[op].__doc__
+    return job
+
+
+add_owner = _operation_job("add_owner")
+add_employee = _operation_job("add_employee")
+add_driver_role = _operation_job("add_driver_role")
+add_worker_role = _operation_job("add_worker_role")
+add_product = _operation_job("add_product")
+add_van = _operation_job("add_van")
+add_business = _operation_job("add_business")
+add_service = _operation_job("add_service")
+add_location = _operation_job("add_location")
+start_funding = _operation_job("start_funding")
+hire_employee = _operation_job("hire_employee")
+fire_employee = _operation_job("fire_employee")
+manage_service = _operation_job("manage_service")
+takeover_van = _operation_job("takeover_van")
+load_van = _operation_job("load_van")
+refuel_van = _operation_job("refuel_van")
+drive_van = _operation_job("drive_van")
+purchase_product = _operation_job("purchase_product")
+remove_product = _operation_job("remove_product")
+remove_van = _operation_job("remove_van")
+remove_driver_role = _operation_job("remove_driver_role")

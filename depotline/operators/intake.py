@@ -27,33 +27,25 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _value(name: str) -> Column:
-    return F.expr(f"variant_get(_v, '$.{name}')")
-
-
 def _type_ok(name: str, kind: str) -> Column:
-    value = _value(name)
-    json_type = F.expr(f"schema_of_variant(variant_get(_v, '$.{name}'))")
+    """A present value of the right JSON type, or a JSON null."""
+    json_type = F.col(f"_k_{name}")
     if kind == "text":
         good = json_type == "STRING"
     elif kind == "int":
         good = json_type.isin(*_INTEGER_TYPES)
     else:
-        text = F.expr(f"try_variant_get(_v, '$.{name}', 'string')")
-        good = (
-            (json_type == "STRING")
-            & text.rlike(_DATE_PATTERN)
-            & F.expr(f"try_to_date(try_variant_get(_v, '$.{name}', 'string'), 'yyyy-MM-dd')").isNotNull()
-        )
-    return F.expr(f"is_variant_null(variant_get(_v, '$.{name}'))") | good
+        text = F.col(f"_s_{name}")
+        good = (json_type == "STRING") & text.rlike(_DATE_PATTERN) & F.col(f"_d_{name}").isNotNull()
+    return (json_type == "VOID") | good
 
 
 def _typed(name: str, kind: str) -> Column:
     if kind == "text":
-        return F.expr(f"try_variant_get(_v, '$.{name}', 'string')")
+        return F.col(f"_s_{name}")
     if kind == "int":
-        return F.expr(f"try_variant_get(_v, '$.{name}', 'bigint')")
-    return F.expr(f"try_to_date(try_variant_get(_v, '$.{name}', 'string'), 'yyyy-MM-dd')")
+        return F.expr(f"try_variant_get(_j_{name}, '$', 'bigint')")
+    return F.col(f"_d_{name}")
 
 
 def _per_operation(test) -> Column:
@@ -65,45 +57,55 @@ def _per_operation(test) -> Column:
     return expr.otherwise(F.lit(False))
 
 
+def _all(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
 def check_calls(calls: DataFrame) -> DataFrame:
     """Add `valid`, `problem` and typed parameter columns; one output row per input row.
 
     A pure row-wise projection, so it runs unchanged on a batch or a stream.
+    The JSON is parsed once into a VARIANT and each parameter is extracted
+    once, in stacked projections, so the generated code stays small.
     """
+    kinds = parameter_kinds()
     parsed = calls.withColumn("_v", F.expr("try_parse_json(args)"))
-    is_object = F.expr("schema_of_variant(_v)").startswith("OBJECT")
-
-    def missing(params):
-        present = [_value(name).isNotNull() for name, _ in params]
-        cond = present[0]
-        for p in present[1:]:
-            cond = cond & p
-        return ~cond
-
-    def bad_type(params):
-        oks = [_type_ok(name, kind) for name, kind in params]
-        cond = oks[0]
-        for ok in oks[1:]:
-            cond = cond & ok
-        return ~cond
-
-    known = F.col("proc").isin(*OPERATIONS)
-    problem = (
-        F.when(~known | F.col("proc").isNull(), F.lit("unknown_proc"))
-        .when(F.col("args").isNull() | F.col("_v").isNull() | ~is_object, F.lit("bad_json"))
-        .when(_per_operation(missing), F.lit("missing_argument"))
-        .when(_per_operation(bad_type), F.lit("bad_type"))
+    extracted = parsed.select(
+        "*",
+        F.expr("schema_of_variant(_v)").alias("_root"),
+        *[F.expr(f"variant_get(_v, '$.{name}')").alias(f"_j_{name}") for name in kinds],
+    )
+    described = extracted.select(
+        "*",
+        *[F.expr(f"schema_of_variant(_j_{name})").alias(f"_k_{name}") for name in kinds],
+        *[F.expr(f"try_variant_get(_j_{name}, '$', 'string')").alias(f"_s_{name}") for name in kinds],
     )
-    checked = parsed.withColumn("problem", problem).withColumn(
-        "valid", F.col("problem").isNull()
+    described = described.select(
+        "*",
+        *[
+            F.expr(f"try_to_date(_s_{name}, 'yyyy-MM-dd')").alias(f"_d_{name}")
+            for name, kind in kinds.items()
+            if kind == "date"
+        ],
+    )
+    present = {name: F.col(f"_k_{name}").isNotNull() for name in kinds}
+    problem = (
+        F.when(~F.col("proc").isin(*OPERATIONS) | F.col("proc").isNull(), F.lit("unknown_proc"))
+        .when(F.col("args").isNull() | F.col("_v").isNull() | ~F.col("_root").startswith("OBJECT"), F.lit("bad_json"))
+        .when(_per_operation(lambda params: ~_all([present[n] for n, _ in params])), F.lit("missing_argument"))
+        .when(_per_operation(lambda params: ~_all([_type_ok(n, k) for n, k in params])), F.lit("bad_type"))
     )
-    users_of = {}
+    checked = described.withColumn("problem", problem).withColumn("valid", F.col("problem").isNull())
+    users_of: dict[str, list[str]] = {}
     for op, params in OPERATIONS.items():
         for name, _ in params:
             users_of.setdefault(name, []).append(op)
     typed = [
         F.when(F.col("valid") & F.col("proc").isin(*users_of[name]), _typed(name, kind)).alias(name)
-        for name, kind in parameter_kinds().items()
+        for name, kind in kinds.items()
     ]
     return checked.select(*INTAKE_COLUMNS, *typed)
 

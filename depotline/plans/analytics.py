@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from depotline.functions.fuel import fuel_between, fuel_for_labels
 from depotline.functions.ranking import dense_rank_desc
 from depotline.plans.reports import drivers, owners, workers
-from depotline.sources.state import State, shared_folder
+from depotline.sources.state import cut_lineage, State, shared_folder
 
 
 def _zero():
@@ -326,14 +326,14 @@ def nearest_service_base(state: State) -> DataFrame:
                 .agg(F.min(F.struct("fuel", "id")).alias("m"))
                 .select("long_name", F.col("m.fuel").alias("fuel"), F.col("m.id").alias("id"))
             )
-        best = best.checkpoint()
+        best = best.transform(cut_lineage)
         # Any base beyond ring k lies at least k * cell away, so costs at least
         # 1 + floor(k * cell); fuels below that are final.
         bound = 1 + math.floor(k * cell)
         done = best.where(F.col("fuel") < F.lit(bound))
         settled_parts.append(done)
         best = best.where(F.col("fuel") >= F.lit(bound))
-        pending = pending.join(done.select("long_name"), "long_name", "left_anti").checkpoint()
+        pending = pending.join(done.select("long_name"), "long_name", "left_anti").transform(cut_lineage)
         if pending.isEmpty():
             break
     else:

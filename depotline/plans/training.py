@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotline.sources.state import State, shared_folder
+from depotline.sources.state import cut_lineage, State, shared_folder
 
 
 def training_chains(state: State, max_rounds: int = 10_000) -> DataFrame:
@@ -28,12 +28,12 @@ def training_chains(state: State, max_rounds: int = 10_000) -> DataFrame:
         .where(F.col("trainer").isNotNull() & F.col("trainee").isNotNull())
         .select(F.col("trainee").alias("via"), F.col("trainer").alias("up"))
         .distinct()
-        .checkpoint()
+        .transform(cut_lineage)
     )
     known = (
         edges.where(F.col("via") != F.col("up"))
         .select(F.col("via").alias("trainee"), F.col("up").alias("ancestor"), F.lit(1).cast("bigint").alias("depth"))
-        .checkpoint()
+        .transform(cut_lineage)
     )
     frontier = known
     for depth in range(2, max_rounds + 2):
@@ -44,11 +44,11 @@ def training_chains(state: State, max_rounds: int = 10_000) -> DataFrame:
             .distinct()
             .join(known.select("trainee", "ancestor"), ["trainee", "ancestor"], "left_anti")
             .select("trainee", "ancestor", F.lit(depth).cast("bigint").alias("depth"))
-            .checkpoint()
+            .transform(cut_lineage)
         )
         if step.isEmpty():
             return known
-        known = known.unionByName(step).checkpoint()
+        known = known.unionByName(step).transform(cut_lineage)
         frontier = step
     raise RuntimeError("training_chains did not finish within max_rounds")
 
@@ -65,9 +65,9 @@ def training_groups(state: State, max_rounds: int = 10_000) -> DataFrame:
         pairs.select(F.col("trainer").alias("a"), F.col("trainee").alias("b"))
         .unionByName(pairs.select(F.col("trainee").alias("a"), F.col("trainer").alias("b")))
         .distinct()
-        .checkpoint()
+        .transform(cut_lineage)
     )
-    labels = edges.select(F.col("a").alias("username")).distinct().withColumn("group_id", F.col("username")).checkpoint()
+    labels = edges.select(F.col("a").alias("username")).distinct().withColumn("group_id", F.col("username")).transform(cut_lineage)
     for _ in range(max_rounds):
         offered = (
             edges.join(labels.withColumnRenamed("username", "b"), "b")
@@ -75,7 +75,7 @@ def training_groups(state: State, max_rounds: int = 10_000) -> DataFrame:
             .unionByName(labels)
             .groupBy("username")
             .agg(F.min("group_id").alias("group_id"))
-            .checkpoint()
+            .transform(cut_lineage)
         )
         changed = offered.join(labels.withColumnRenamed("group_id", "_old"), "username").where(
             F.col("group_id") != F.col("_old")

@@ -101,3 +101,12 @@ def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     folder = work_folder(spark, purpose)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Persist `df` as Parquet in a new shared folder and continue from the copy.
+
+    Used between the rounds of iterative operators so plans stay flat and a
+    lost executor never forces recomputation from the start.
+    """
+    return materialize(df, df.sparkSession, "stage")
