@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from depotline.operators import intake
 from depotline.operators.operations import OPERATORS
-from depotline.plans import analytics, audits, call_log, reports, training
+from depotline.plans import analytics, audits, call_log, pipeline, reports, training
 from depotline.sources.state import State, load_state, materialize, read_table, save_state, work_folder
 
 
@@ -249,3 +249,41 @@ purchase_product = _operation_job("purchase_product")
 remove_product = _operation_job("remove_product")
 remove_van = _operation_job("remove_van")
 remove_driver_role = _operation_job("remove_driver_role")
+
+
+def _decide(spark: SparkSession, data_dir: str, op: str):
+    state = _state(spark, data_dir, *_OPERATION_TABLES[op])
+    checked = materialize(checked_calls(spark, data_dir), spark, "checked_calls")
+    batch = intake.operation_batch(checked, op)
+    return state, batch, OPERATORS[op](state, batch)
+
+
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service and day: purchases accepted on the snapshot and their revenue."""
+    _, batch, result = _decide(spark, data_dir, "purchase_product")
+    return pipeline.daily_revenue(batch, result)
+
+
+def driver_trips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and day: trips accepted on the snapshot and the fuel they used."""
+    state, batch, result = _decide(spark, data_dir, "drive_van")
+    return pipeline.driver_trips_daily(batch, result, state["vans"])
+
+
+def purchase_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charged amounts against the rise in van sales and business spending."""
+    state, _, result = _decide(spark, data_dir, "purchase_product")
+    return pipeline.purchase_balance(state, result)
+
+
+def operations_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refuel, load, drive and sell in stages, then report every service."""
+    state = _state(spark, data_dir, "employees", "locations", "businesses", "delivery_services", "vans",
+                   "products", "contain")
+    checked = materialize(checked_calls(spark, data_dir), spark, "checked_calls")
+    return pipeline.operations_cycle(spark, state, checked, work_folder(spark, "operations_cycle"))
+
+
+def state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the eleven snapshot tables to a new folder and count them back."""
+    return pipeline.state_roundtrip(spark, _state(spark, data_dir, *_ALL_TABLES), work_folder(spark, "roundtrip"))

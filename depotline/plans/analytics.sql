@@ -161,3 +161,16 @@ with recursive walk(trainee, ancestor, depth) as (
   where t.trainer <> w.trainee and w.depth < (select count(*) from trains)
 )
 select trainee, ancestor, cast(min(depth) as bigint) as depth from walk group by trainee, ancestor;
+
+-- name: state_roundtrip
+select 'users' as table_name, cast(count(*) as bigint) as rows from users
+union all select 'employees', count(*) from employees
+union all select 'locations', count(*) from locations
+union all select 'businesses', count(*) from businesses
+union all select 'delivery_services', count(*) from delivery_services
+union all select 'vans', count(*) from vans
+union all select 'products', count(*) from products
+union all select 'contain', count(*) from contain
+union all select 'fund', count(*) from fund
+union all select 'work_for', count(*) from work_for
+union all select 'trains', count(*) from trains;
