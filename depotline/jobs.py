@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from depotline.operators import intake
 from depotline.operators.operations import OPERATORS
 from depotline.plans import analytics, audits, call_log, pipeline, reports, training
+from depotline.streaming import intake_stream
 from depotline.sources.state import State, load_state, materialize, read_table, save_state, work_folder
 
 
@@ -287,3 +288,19 @@ def operations_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eleven snapshot tables to a new folder and count them back."""
     return pipeline.state_roundtrip(spark, _state(spark, data_dir, *_ALL_TABLES), work_folder(spark, "roundtrip"))
+
+
+def call_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming intake over the log until it is drained; return its output."""
+    folder = work_folder(spark, "call_intake_stream")
+    stream = intake_stream.read_call_stream(spark, data_dir, pattern="calls.parquet")
+    intake_stream.start_call_intake(stream, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    return intake_stream.read_intake_output(spark, f"{folder}/out")
+
+
+def hourly_call_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming hourly counter over the log until it is drained; return the counts."""
+    folder = work_folder(spark, "hourly_call_volume")
+    stream = intake_stream.read_call_stream(spark, data_dir, pattern="calls.parquet")
+    intake_stream.start_hourly_volume(stream, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{folder}/out/latest")
