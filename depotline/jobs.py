@@ -304,3 +304,12 @@ def hourly_call_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = intake_stream.read_call_stream(spark, data_dir, pattern="calls.parquet")
     intake_stream.start_hourly_volume(stream, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{folder}/out/latest")
+
+
+def van_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture drive and refuel calls from the log stream, then publish van positions and fuel."""
+    folder = work_folder(spark, "van_positions")
+    stream = intake_stream.read_call_stream(spark, data_dir, pattern="calls.parquet")
+    intake_stream.start_move_capture(stream, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
+    state = _state(spark, data_dir, "vans", "locations", "delivery_services", "employees")
+    return intake_stream.current_van_positions(spark, state, f"{folder}/out", "final")

@@ -29,23 +29,25 @@ _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def _type_ok(name: str, kind: str) -> Column:
     """A present value of the right JSON type, or a JSON null."""
-    json_type = F.col(f"_k_{name}")
+    json_type = F.element_at("_types", F.lit(name))
     if kind == "text":
         good = json_type == "STRING"
     elif kind == "int":
         good = json_type.isin(*_INTEGER_TYPES)
     else:
-        text = F.col(f"_s_{name}")
-        good = (json_type == "STRING") & text.rlike(_DATE_PATTERN) & F.col(f"_d_{name}").isNotNull()
+        text = F.element_at("_texts", F.lit(name))
+        good = (json_type == "STRING") & text.rlike(_DATE_PATTERN) & F.expr(
+            f"try_to_date(element_at(_texts, '{name}'), 'yyyy-MM-dd')"
+        ).isNotNull()
     return (json_type == "VOID") | good
 
 
 def _typed(name: str, kind: str) -> Column:
     if kind == "text":
-        return F.col(f"_s_{name}")
+        return F.element_at("_texts", F.lit(name))
     if kind == "int":
-        return F.expr(f"try_variant_get(_j_{name}, '$', 'bigint')")
-    return F.col(f"_d_{name}")
+        return F.expr(f"try_variant_get(element_at(_fields, '{name}'), '$', 'bigint')")
+    return F.expr(f"try_to_date(element_at(_texts, '{name}'), 'yyyy-MM-dd')")
 
 
 def _per_operation(test) -> Column:
@@ -68,33 +70,21 @@ def check_calls(calls: DataFrame) -> DataFrame:
     """Add `valid`, `problem` and typed parameter columns; one output row per input row.
 
     A pure row-wise projection, so it runs unchanged on a batch or a stream.
-    The JSON is parsed once into a VARIANT and each parameter is extracted
-    once, in stacked projections, so the generated code stays small.
+    The JSON is parsed once into a VARIANT, opened once as a map of its
+    top-level fields, and described by two map transforms (each field's JSON
+    type and its text), so every check is a cheap map lookup.
     """
     kinds = parameter_kinds()
-    parsed = calls.withColumn("_v", F.expr("try_parse_json(args)"))
-    extracted = parsed.select(
-        "*",
-        F.expr("schema_of_variant(_v)").alias("_root"),
-        *[F.expr(f"variant_get(_v, '$.{name}')").alias(f"_j_{name}") for name in kinds],
+    parsed = calls.withColumn("_v", F.expr("try_parse_json(args)")).withColumn(
+        "_fields", F.expr("try_variant_get(_v, '$', 'map<string, variant>')")
     )
-    described = extracted.select(
-        "*",
-        *[F.expr(f"schema_of_variant(_j_{name})").alias(f"_k_{name}") for name in kinds],
-        *[F.expr(f"try_variant_get(_j_{name}, '$', 'string')").alias(f"_s_{name}") for name in kinds],
-    )
-    described = described.select(
-        "*",
-        *[
-            F.expr(f"try_to_date(_s_{name}, 'yyyy-MM-dd')").alias(f"_d_{name}")
-            for name, kind in kinds.items()
-            if kind == "date"
-        ],
-    )
-    present = {name: F.col(f"_k_{name}").isNotNull() for name in kinds}
+    described = parsed.withColumn(
+        "_types", F.expr("transform_values(_fields, (k, v) -> schema_of_variant(v))")
+    ).withColumn("_texts", F.expr("transform_values(_fields, (k, v) -> try_variant_get(v, '$', 'string'))"))
+    present = {name: F.expr(f"map_contains_key(_types, '{name}')") for name in kinds}
     problem = (
         F.when(~F.col("proc").isin(*OPERATIONS) | F.col("proc").isNull(), F.lit("unknown_proc"))
-        .when(F.col("args").isNull() | F.col("_v").isNull() | ~F.col("_root").startswith("OBJECT"), F.lit("bad_json"))
+        .when(F.col("args").isNull() | F.col("_v").isNull() | F.col("_fields").isNull(), F.lit("bad_json"))
         .when(_per_operation(lambda params: ~_all([present[n] for n, _ in params])), F.lit("missing_argument"))
         .when(_per_operation(lambda params: ~_all([_type_ok(n, k) for n, k in params])), F.lit("bad_type"))
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -188,8 +187,12 @@ def _leg(from_label, to_label, fx, fy, tx, ty):
     return 1 + math.floor(math.sqrt(float(tx - fx) ** 2 + float(ty - fy) ** 2))
 
 
-def _drive_scan(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decide one van's drive calls in order, given the other vans' parking."""
+def _is_missing(v) -> bool:
+    return v is None or (isinstance(v, float) and math.isnan(v))
+
+
+def _move_scan(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Decide one van's drive (and refuel) calls in order, given the other vans' parking."""
     pdf = pdf.sort_values(["ts", "call_id"], kind="mergesort")
     first = pdf.iloc[0]
     pos, px, py = first["_pos0"], first["_px"], first["_py"]
@@ -199,13 +202,21 @@ def _drive_scan(pdf: pd.DataFrame) -> pd.DataFrame:
     reasons = [None] * n
     used = [None] * n
     before = [None] * n
+    kinds = pdf["_refuel"].tolist()
+    amounts = pdf["more_fuel"].tolist()
     dests = pdf["destination"].tolist()
     dxs, dys = pdf["_dx"].tolist(), pdf["_dy"].tolist()
     spaces = pdf["_dspace"].tolist()
     occupied = pdf["_occ"].tolist()
     for i in range(n):
-        dest = dests[i]
         before[i] = pos
+        if kinds[i]:
+            if not _is_missing(pos) and not _is_missing(home) and pos != home:
+                reasons[i] = "not_at_base"
+            else:
+                fuel += int(amounts[i])
+            continue
+        dest = dests[i]
         if pos == dest:
             reasons[i] = "already_there"
             continue
@@ -215,7 +226,7 @@ def _drive_scan(pdf: pd.DataFrame) -> pd.DataFrame:
             reasons[i] = "low_fuel"
             continue
         space = spaces[i]
-        if space is not None and not (isinstance(space, float) and math.isnan(space)) and occupied[i] >= space:
+        if not _is_missing(space) and occupied[i] >= space:
             reasons[i] = "no_space"
             continue
         used[i] = out
@@ -231,8 +242,40 @@ def _drive_scan(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def drive_van(state: State, batch: DataFrame, max_rounds: int = 1000) -> BatchResult:
-    """Move vans when fuel covers the trip and the way home and parking is free.
+def _static_drive_checks(state: State, batch: DataFrame) -> DataFrame:
+    b = flag(batch, state["locations"], [("destination", "label")], "_known")
+    b = flag(b, state["vans"], [("id", "id"), ("tag", "tag")], "_van")
+    return b.withColumn(
+        "_static",
+        first_failing(
+            [
+                ("null_argument", null_argument("id", "tag", "destination")),
+                ("value_too_long", too_long({"id": NAME_LIMIT, "destination": NAME_LIMIT})),
+                ("unknown_location", ~F.col("_known")),
+                ("unknown_van", ~F.col("_van")),
+            ]
+        ),
+    ).transform(cut_lineage)
+
+
+def _static_refuel_checks(state: State, batch: DataFrame) -> DataFrame:
+    b = flag(batch, state["vans"], [("id", "id"), ("tag", "tag")], "_van")
+    return b.withColumn(
+        "_static",
+        first_failing(
+            [
+                ("null_argument", null_argument("id", "tag", "more_fuel")),
+                ("value_too_long", too_long({"id": NAME_LIMIT})),
+                ("unknown_van", ~F.col("_van")),
+                ("bad_amount", F.col("more_fuel") <= 0),
+            ]
+        ),
+    ).transform(cut_lineage)
+
+
+def decide_moves(state: State, drives: DataFrame, refuels: DataFrame | None, max_rounds: int = 1000) -> DataFrame:
+    """Decide drive calls (and optionally refuel calls) that passed their static
+    checks; returns (call_id, _dyn, fuel_used, _before) per call.
 
     A van's own calls depend on each other through its place and fuel, and
     vans depend on each other only through parking at locations with limited
@@ -243,22 +286,9 @@ def drive_van(state: State, batch: DataFrame, max_rounds: int = 1000) -> BatchRe
     stays correct, so the passes reach the one-at-a-time result and stop when
     a pass changes nothing.
     """
-    spark = batch.sparkSession
+    spark = drives.sparkSession
     shared_folder(spark)
     vans, locations = state["vans"], state["locations"]
-    b = flag(batch, locations, [("destination", "label")], "_known")
-    b = flag(b, vans, [("id", "id"), ("tag", "tag")], "_van")
-    b = b.withColumn(
-        "_static",
-        first_failing(
-            [
-                ("null_argument", null_argument("id", "tag", "destination")),
-                ("value_too_long", too_long({"id": NAME_LIMIT, "destination": NAME_LIMIT})),
-                ("unknown_location", ~F.col("_known")),
-                ("unknown_van", ~F.col("_van")),
-            ]
-        ),
-    ).transform(cut_lineage)
     homes = state["delivery_services"].groupBy("id").agg(F.min("home_base").alias("_home"))
     fleet = (
         vans.groupBy("id", "tag")
@@ -272,28 +302,45 @@ def drive_van(state: State, batch: DataFrame, max_rounds: int = 1000) -> BatchRe
         F.col("_h_x").alias("_hx"), F.col("_h_y").alias("_hy"),
     )
     calls = with_coordinates(
-        b.where(F.col("_static").isNull()).select("call_id", "ts", "ord", "id", "tag", "destination"),
+        drives.select("call_id", "ts", "ord", "id", "tag", "destination"),
         "destination",
         locations,
         "_d",
     ).select(
         "call_id", "ts", "ord", "id", "tag", "destination",
         F.col("_d_x").alias("_dx"), F.col("_d_y").alias("_dy"), F.col("_d_space").alias("_dspace"),
+        F.lit(False).alias("_refuel"), F.lit(None).cast("bigint").alias("more_fuel"),
     )
+    if refuels is not None:
+        calls = calls.unionByName(
+            refuels.select(
+                "call_id", "ts", "ord", "id", "tag",
+                F.lit(None).cast("string").alias("destination"),
+                F.lit(None).cast("bigint").alias("_dx"), F.lit(None).cast("bigint").alias("_dy"),
+                F.lit(None).cast("bigint").alias("_dspace"),
+                F.lit(True).alias("_refuel"), "more_fuel",
+            )
+        )
     candidates = calls.join(fleet, ["id", "tag"]).transform(cut_lineage)
     parked = vans.groupBy(F.col("located_at").alias("destination")).agg(F.count(F.lit(1)).alias("_snap"))
-    limited = candidates.where(F.col("_dspace").isNotNull()).select("call_id", "ord", "destination").join(
-        parked, "destination", "left"
-    ).withColumn("_snap", F.coalesce("_snap", F.lit(0))).transform(cut_lineage)
+    limited = (
+        candidates.where(~F.col("_refuel") & F.col("_dspace").isNotNull())
+        .select("call_id", "ord", "destination")
+        .join(parked, "destination", "left")
+        .withColumn("_snap", F.coalesce("_snap", F.lit(0)))
+        .transform(cut_lineage)
+    )
     schema = "call_id bigint, _dyn string, fuel_used bigint, _before string"
+    drive_rows = candidates.where(~F.col("_refuel"))
     # First pass: every van sees the other vans where the snapshot left them.
+    previous = drive_rows.select("call_id", "ord", "destination", F.col("_pos0").alias("_before"), F.lit(False).alias("_ok"))
     decided_pass = None
-    previous = candidates.select("call_id", "ord", "destination", F.col("_pos0").alias("_before"), F.lit(False).alias("_ok"))
     for _ in range(max_rounds):
         moves = previous.where(F.col("_ok"))
-        events = moves.select(F.col("destination"), "ord", F.lit(1).alias("_d")).unionByName(
+        events = moves.select("destination", "ord", F.lit(1).alias("_d")).unionByName(
             moves.select(F.col("_before").alias("destination"), "ord", F.lit(-1).alias("_d"))
         )
+        # Queries sort before the move of the same call, so each sees only earlier moves.
         stream = events.select("destination", "ord", F.lit(1).alias("_kind"), "_d", F.lit(None).cast("bigint").alias("call_id")).unionByName(
             limited.select("destination", "ord", F.lit(0).alias("_kind"), F.lit(0).alias("_d"), "call_id")
         )
@@ -313,35 +360,46 @@ def drive_van(state: State, batch: DataFrame, max_rounds: int = 1000) -> BatchRe
         inputs = candidates.join(occupancy, "call_id", "left").withColumn("_occ", F.coalesce("_occ", F.lit(0)))
         decided_pass = (
             inputs.groupBy("id", "tag")
-            .applyInPandas(_drive_scan, schema)
-            .join(candidates.select("call_id", "ord", "destination"), "call_id")
+            .applyInPandas(_move_scan, schema)
+            .join(candidates.select("call_id", "ord", "destination", "_refuel"), "call_id")
             .withColumn("_ok", F.col("_dyn").isNull())
             .transform(cut_lineage)
         )
-        changed = decided_pass.join(previous.select("call_id", F.col("_ok").alias("_was")), "call_id").where(
+        current = decided_pass.where(~F.col("_refuel"))
+        changed = current.join(previous.select("call_id", F.col("_ok").alias("_was")), "call_id").where(
             F.col("_ok") != F.col("_was")
         )
-        previous = decided_pass
+        previous = current
         if changed.isEmpty():
             break
     else:
-        raise RuntimeError("drive_van did not reach a fixed point within max_rounds")
-    decided = _decided(
-        b.join(decided_pass.select("call_id", "_dyn", "fuel_used"), "call_id", "left"),
-        F.coalesce(F.col("_static"), F.col("_dyn")),
-    )
-    trips = _accepted(decided)
-    per_van = trips.groupBy("id", "tag").agg(
-        F.max_by("destination", "ord").alias("_to"), F.sum("fuel_used").alias("_burnt"), F.count(F.lit(1)).alias("_trips")
+        raise RuntimeError("vans did not reach a fixed point within max_rounds")
+    return decided_pass.select("call_id", "_dyn", "fuel_used", "_before")
+
+
+def apply_moves(state: State, decided: DataFrame) -> State:
+    """New vans (place, fuel) and drivers (trips) from decided drive and refuel calls.
+
+    `decided` holds id, tag, ord, accepted, destination, fuel_used and more_fuel
+    (NULL on the other kind of call).
+    """
+    vans = state["vans"]
+    done = decided.where(F.col("accepted"))
+    per_van = done.groupBy("id", "tag").agg(
+        F.max_by("destination", F.when(F.col("destination").isNotNull(), F.col("ord"))).alias("_to"),
+        F.sum(F.coalesce("fuel_used", F.lit(0))).alias("_burnt"),
+        F.sum(F.coalesce("more_fuel", F.lit(0))).alias("_added"),
+        F.count(F.col("destination")).alias("_trips"),
     )
     new_vans = (
         vans.join(per_van, ["id", "tag"], "left")
         .withColumn("located_at", F.coalesce("_to", "located_at"))
-        .withColumn("fuel", F.col("fuel") - F.coalesce("_burnt", F.lit(0)))
+        .withColumn("fuel", F.col("fuel") - F.coalesce("_burnt", F.lit(0)) + F.coalesce("_added", F.lit(0)))
         .select(*vans.columns)
     )
     credits = (
-        per_van.join(vans.select("id", "tag", "driven_by"), ["id", "tag"])
+        per_van.where(F.col("_trips") > 0)
+        .join(vans.select("id", "tag", "driven_by"), ["id", "tag"])
         .where(F.col("driven_by").isNotNull())
         .groupBy(F.col("driven_by").alias("username"))
         .agg(F.sum("_trips").alias("_credit"))
@@ -358,5 +416,43 @@ def drive_van(state: State, batch: DataFrame, max_rounds: int = 1000) -> BatchRe
         )
         .select(*employees.columns)
     )
+    return state.replace(vans=new_vans, employees=new_employees)
+
+
+def drive_van(state: State, batch: DataFrame, max_rounds: int = 1000) -> BatchResult:
+    """Move vans when fuel covers the trip and the way home and parking is free.
+
+    Static checks run once; the rest is decided by `decide_moves`. An accepted
+    trip moves the van, charges the outbound leg only, and credits one trip to
+    its driver, if any.
+    """
+    b = _static_drive_checks(state, batch)
+    passes = decide_moves(state, b.where(F.col("_static").isNull()), None, max_rounds)
+    decided = _decided(
+        b.join(passes.select("call_id", "_dyn", "fuel_used"), "call_id", "left"),
+        F.coalesce(F.col("_static"), F.col("_dyn")),
+    )
+    new_state = apply_moves(state, decided.withColumn("more_fuel", F.lit(None).cast("bigint")))
     outcomes = decided.select("call_id", "accepted", "reason", "fuel_used")
-    return BatchResult(state.replace(vans=new_vans, employees=new_employees), outcomes)
+    return BatchResult(new_state, outcomes)
+
+
+def drive_and_refuel(state: State, drives: DataFrame, refuels: DataFrame, max_rounds: int = 1000) -> BatchResult:
+    """Decide drive and refuel calls together, one at a time in (ts, call_id) order.
+
+    Refuelling is allowed only at the home base, which a van may leave or reach
+    by driving, so both kinds are folded per van in one scan.
+    """
+    d = _static_drive_checks(state, drives).withColumn("more_fuel", F.lit(None).cast("bigint"))
+    r = _static_refuel_checks(state, refuels).withColumn("destination", F.lit(None).cast("string"))
+    passes = decide_moves(
+        state, d.where(F.col("_static").isNull()), r.where(F.col("_static").isNull()), max_rounds
+    )
+    cols = ["call_id", "ts", "ord", "id", "tag", "destination", "more_fuel", "_static"]
+    both = d.select(*cols).unionByName(r.select(*cols))
+    decided = _decided(
+        both.join(passes.select("call_id", "_dyn", "fuel_used"), "call_id", "left"),
+        F.coalesce(F.col("_static"), F.col("_dyn")),
+    )
+    new_state = apply_moves(state, decided)
+    return BatchResult(new_state, decided.select("call_id", "accepted", "reason", "fuel_used"))

@@ -86,3 +86,44 @@ def start_hourly_volume(stream: DataFrame, out_folder: str, checkpoint: str, lat
         .trigger(availableNow=True)
         .start()
     )
+
+
+MOVE_OPERATIONS = ("drive_van", "refuel_van")
+
+
+def start_move_capture(stream: DataFrame, out_folder: str, checkpoint: str):
+    """Start capturing valid drive and refuel calls, once each, into `out_folder/calls`.
+
+    Calls may arrive late and in any order; they are kept with their typed
+    parameters so the van positions can be decided by `ts` whenever needed.
+    """
+    checked = check_calls(stream.dropDuplicates(["call_id"])).where(
+        F.col("valid") & F.col("proc").isin(*MOVE_OPERATIONS)
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch, f"{out_folder}/calls", batch_id)
+
+    return (
+        checked.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def current_van_positions(spark: SparkSession, state, out_folder: str, version: str) -> DataFrame:
+    """Decide every captured drive and refuel call against the snapshot, in ts order,
+    and publish the resulting vans table as a new version under `out_folder/vans`."""
+    from depotline.operators import intake
+    from depotline.operators.logistics import drive_and_refuel
+
+    captured = spark.read.parquet(f"{out_folder}/calls")
+    result = drive_and_refuel(
+        state,
+        intake.operation_batch(captured, "drive_van"),
+        intake.operation_batch(captured, "refuel_van"),
+    )
+    target = f"{out_folder}/vans/version={version}"
+    result.state["vans"].write.parquet(target)
+    return spark.read.parquet(target).select("id", "tag", "located_at", "fuel")

@@ -68,3 +68,20 @@ def test_hourly_volume_matches_log(spark, data_root, tmp_path):
         counts[(row["proc"], hour.isoformat())][1 if late else 0] += 1
     want = [k + tuple(v) for k, v in counts.items()]
     assert_same_rows(spark_rows(got.select("proc", "hour", "calls", "late_calls")), want)
+
+
+def test_van_positions_follow_ts_order(spark, data_root, tmp_path):
+    from depotline.sources.state import load_state
+
+    data = os.path.join(data_root, "odd")
+    src = tmp_path / "src"
+    src.mkdir()
+    _split_log(data, str(src), 3)
+    out = str(tmp_path / "out")
+    stream = intake_stream.read_call_stream(spark, str(src), files_per_batch=1)
+    intake_stream.start_move_capture(stream, out, str(tmp_path / "ckpt")).awaitTermination()
+    state = load_state(spark, data, ("vans", "locations", "delivery_services", "employees"))
+    got = intake_stream.current_van_positions(spark, state, out, "1")
+    model, _ = sequential_model.run(data, {"drive_van", "refuel_van"})
+    want = [(v["id"], v["tag"], v["located_at"], v["fuel"]) for v in model.vans]
+    assert_same_rows(spark_rows(got), want)
