@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from depotline.operators import intake
 from depotline.operators.operations import OPERATORS
-from depotline.plans import analytics, audits, call_log, pipeline, reports, training
+from depotline.plans import analytics, audits, call_log, forecast, pipeline, reports, training
 from depotline.streaming import intake_stream
 from depotline.sources.state import State, load_state, materialize, read_table, save_state, work_folder
 
@@ -162,10 +162,8 @@ def call_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     Both tables go to a fresh folder under the shared checkpoint directory; the
     result is the intake outcome of every distinct call, read back from them.
     """
-    checked = checked_calls(spark, data_dir)
     folder = work_folder(spark, "call_intake")
-    checked.write.partitionBy("valid").parquet(f"{folder}/checked")
-    written = spark.read.parquet(f"{folder}/checked")
+    written = materialize(checked_calls(spark, data_dir), spark, "checked_calls")
     written.where(F.col("valid")).write.parquet(f"{folder}/valid_calls")
     written.where(~F.col("valid")).select(*intake.INTAKE_COLUMNS).write.parquet(f"{folder}/quarantine")
     valid = spark.read.parquet(f"{folder}/valid_calls").select(*intake.INTAKE_COLUMNS)
@@ -313,3 +311,9 @@ def van_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     intake_stream.start_move_capture(stream, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
     state = _state(spark, data_dir, "vans", "locations", "delivery_services", "employees")
     return intake_stream.current_van_positions(spark, state, f"{folder}/out", "final")
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's requested packages per product and business location."""
+    state = _state(spark, data_dir, "businesses", "products")
+    return forecast.demand_forecast(checked_calls(spark, data_dir), state)

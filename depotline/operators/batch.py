@@ -201,6 +201,60 @@ def decide_by_rounds(
     return reduce(lambda a, b: a.unionByName(b), accepted_parts)
 
 
+def _within(level: int, low: float, high: float) -> bool:
+    return (np.isnan(low) or level >= low) and (np.isnan(high) or level <= high)
+
+
+def _scan_levels(pdf: pd.DataFrame, start: str, delta: str, level: int | None = None) -> pd.DataFrame:
+    """Fold one key's (or one chunk's) sorted calls from `level` (or the stored start)."""
+    pdf = pdf.sort_values(["ts", "call_id"], kind="mergesort")
+    if level is None:
+        first = pdf[start].iloc[0]
+        level = 0 if pd.isna(first) else int(first)
+    deltas = pdf[delta].to_numpy(dtype=np.int64)
+    lows = pdf["_low"].to_numpy(dtype=float, na_value=np.nan)
+    highs = pdf["_high"].to_numpy(dtype=float, na_value=np.nan)
+    fits = np.zeros(len(pdf), dtype=bool)
+    for i in range(len(pdf)):
+        new = level + int(deltas[i])
+        if _within(new, lows[i], highs[i]):
+            fits[i] = True
+            level = new
+    return pd.DataFrame({"call_id": pdf["call_id"].to_numpy(), "fits": fits})
+
+
+def _scan_sorted(data: DataFrame, key: list[str], start: str, delta: str) -> DataFrame:
+    """Fold every key's calls in one pass over key-partitioned, sorted data.
+
+    Rows are shuffled by key and sorted by (key, ts, call_id) within each
+    partition; a pandas scan then walks the Arrow batches in order, carrying
+    the current key and level across batch boundaries, so no key's calls are
+    ever gathered into one frame.
+    """
+    ordered = data.repartition(*key).sortWithinPartitions(*key, "ts", "call_id")
+
+    def scan(batches):
+        current, level = None, 0
+        for pdf in batches:
+            keys = list(zip(*[pdf[k].tolist() for k in key]))
+            starts = pdf[start].tolist()
+            deltas = pdf[delta].to_numpy(dtype=np.int64)
+            lows = pdf["_low"].to_numpy(dtype=float, na_value=np.nan)
+            highs = pdf["_high"].to_numpy(dtype=float, na_value=np.nan)
+            fits = np.zeros(len(pdf), dtype=bool)
+            for i, k in enumerate(keys):
+                if k != current:
+                    current = k
+                    level = 0 if pd.isna(starts[i]) else int(starts[i])
+                new = level + int(deltas[i])
+                if _within(new, lows[i], highs[i]):
+                    fits[i] = True
+                    level = new
+            yield pd.DataFrame({"call_id": pdf["call_id"].to_numpy(), "fits": fits})
+
+    return ordered.mapInPandas(scan, "call_id bigint, fits boolean")
+
+
 def fold_levels(
     calls: DataFrame,
     key: list[str],
@@ -208,38 +262,91 @@ def fold_levels(
     delta: str,
     low: str | None,
     high: str | None,
+    hot_calls: int = 200_000,
+    chunk_calls: int = 50_000,
 ) -> DataFrame:
     """Decide calls that move a per-key level, in order, within bounds.
 
     Each key's level starts at `start`; a call moving it by `delta` is accepted
     when the new level stays within [`low`, `high`] (a NULL or absent bound is
     open), and a rejected call leaves the level unchanged. Returns
-    (call_id, fits). Runs as one grouped pandas fold per key: the calls of a key
-    are sorted by (ts, call_id) and scanned once in vectorised batches.
+    (call_id, fits).
+
+    Keys with at most `hot_calls` calls are folded by one streaming scan over
+    key-sorted partitions (`_scan_sorted`). Hotter keys are split into time chunks of about `chunk_calls` calls
+    and decided exactly in parallel: each chunk first computes its transfer
+    table (end level for every possible start level, which the bound limits
+    to the range between the key's start and the bound), the tables of one
+    key are composed in order to give every chunk its start level, and then
+    every chunk is folded from that level.
     """
     cols = list(key) + ["call_id", "ts", start, delta]
-    bounds = []
     for name, col in (("_low", low), ("_high", high)):
-        if col is None:
-            calls = calls.withColumn(name, F.lit(None).cast("bigint"))
-        else:
-            calls = calls.withColumn(name, F.col(col))
-        bounds.append(name)
-    data = calls.select(*cols, *bounds)
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
+        calls = calls.withColumn(name, F.lit(None).cast("bigint") if col is None else F.col(col))
+    data = calls.select(*cols, "_low", "_high")
+
+    sizes = data.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_t0"), F.max("ts").alias("_t1"))
+    hot = sizes.where(F.col("_n") > hot_calls)
+    plain = data.join(hot.select(*key), key, "left_anti")
+    decided = _scan_sorted(plain, key, start, delta)
+    if hot.isEmpty():
+        return decided
+    return decided.unionByName(_fold_hot_keys(data.join(hot, key), key, start, delta, chunk_calls))
+
+
+def _fold_hot_keys(data: DataFrame, key: list[str], start: str, delta: str, chunk_calls: int) -> DataFrame:
+    """Exact chunked fold for keys too hot for one task (see `fold_levels`)."""
+    span = F.expr("timestampdiff(MICROSECOND, _t0, _t1)") + F.lit(1)
+    pieces = F.ceil(F.col("_n") / F.lit(chunk_calls))
+    chunk = F.floor(F.expr("timestampdiff(MICROSECOND, _t0, ts)") * pieces / span).cast("bigint")
+    chunked = data.withColumn("_chunk", chunk).drop("_n", "_t0", "_t1")
+    # Possible levels lie between the start and the bound the calls move toward.
+    edge = F.coalesce(F.col("_high"), F.col("_low"))
+    bounds = chunked.groupBy(*key).agg(
+        F.least(F.min(start), F.min(edge)).alias("_lo"), F.greatest(F.max(start), F.max(edge)).alias("_hi")
+    )
+    chunked = chunked.join(bounds, key)
+
+    def table(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["ts", "call_id"], kind="mergesort")
-        level = pdf[start].iloc[0]
-        level = 0 if pd.isna(level) else int(level)
-        deltas = pdf[delta].to_numpy(dtype=np.int64)
+        lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
+        levels = np.arange(lo, hi + 1, dtype=np.int64)
         lows = pdf["_low"].to_numpy(dtype=float, na_value=np.nan)
         highs = pdf["_high"].to_numpy(dtype=float, na_value=np.nan)
-        fits = np.zeros(len(pdf), dtype=bool)
-        for i in range(len(pdf)):
-            new = level + int(deltas[i])
-            if (np.isnan(lows[i]) or new >= lows[i]) and (np.isnan(highs[i]) or new <= highs[i]):
-                fits[i] = True
-                level = new
-        return pd.DataFrame({"call_id": pdf["call_id"].to_numpy(), "fits": fits})
-
-    return data.groupBy(*key).applyInPandas(scan, "call_id bigint, fits boolean")
+        for d, lw, hg in zip(pdf[delta].to_numpy(dtype=np.int64), lows, highs):
+            new = levels + d
+            ok = np.ones(len(levels), dtype=bool)
+            if not np.isnan(lw):
+                ok &= new >= lw
+            if not np.isnan(hg):
+                ok &= new <= hg
+            levels = np.where(ok, new, levels)
+        out = {k: [pdf[k].iloc[0]] for k in key}
+        out.update({"_chunk": [int(pdf["_chunk"].iloc[0])], "_lo": [lo], "_table": [levels.tolist()]})
+        return pd.DataFrame(out)
+
+    key_schema = ", ".join(f"{k} {data.schema[k].dataType.simpleString()}" for k in key)
+    tables = chunked.groupBy(*key, "_chunk").applyInPandas(
+        table, f"{key_schema}, _chunk bigint, _lo bigint, _table array<bigint>"
+    )
+    starts_in = tables.join(chunked.groupBy(*key).agg(F.min(start).alias("_s0")), key)
+
+    def compose(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk")
+        level = int(pdf["_s0"].iloc[0])
+        begins = []
+        for lo, tab in zip(pdf["_lo"], pdf["_table"]):
+            begins.append(level)
+            level = int(tab[level - int(lo)])
+        out = {k: pdf[k].to_numpy() for k in key}
+        out.update({"_chunk": pdf["_chunk"].to_numpy(), "_begin": begins})
+        return pd.DataFrame(out)
+
+    begins = starts_in.groupBy(*key).applyInPandas(compose, f"{key_schema}, _chunk bigint, _begin bigint")
+
+    def rescan(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _scan_levels(pdf, start, delta, int(pdf["_begin"].iloc[0]))
+
+    return chunked.join(begins, key + ["_chunk"]).groupBy(*key, "_chunk").applyInPandas(
+        rescan, "call_id bigint, fits boolean"
+    )
