@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from depotline.operators import intake
 from depotline.operators.operations import OPERATORS
+from depotline.schema import VAN_OPERATIONS
 from depotline.plans import analytics, audits, call_log, forecast, pipeline, reports, training
 from depotline.streaming import intake_stream
 from depotline.sources.state import State, load_state, materialize, read_table, save_state, work_folder
@@ -119,9 +120,17 @@ def calls_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "calls")
 
 
-def checked_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated calls with intake checks and typed parameters."""
-    return intake.call_intake(calls_log(spark, data_dir))
+def checked_calls(spark: SparkSession, data_dir: str, procs: tuple[str, ...] | None = None) -> DataFrame:
+    """Deduplicated calls with intake checks and typed parameters.
+
+    With `procs`, only calls of those operations are read: copies of a call
+    share its name, so the filter is safe before deduplication, and it is
+    pushed down to the Parquet scan.
+    """
+    calls = calls_log(spark, data_dir)
+    if procs is not None:
+        calls = calls.where(F.col("proc").isin(*procs))
+    return intake.call_intake(calls)
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +138,9 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_log.duplicate_deliveries(calls_log(spark, data_dir))
 
 
-def _log_job(name: str, build):
+def _log_job(name: str, build, procs: tuple[str, ...] | None = None):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return build(checked_calls(spark, data_dir))
+        return build(checked_calls(spark, data_dir, procs))
 
     job.__name__ = name
     job.__doc__ = build.__doc__
@@ -139,21 +148,25 @@ def _log_job(name: str, build):
 
 
 late_call_report = _log_job("late_call_report", call_log.late_call_report)
-hot_vans = _log_job("hot_vans", call_log.hot_vans)
-hot_vans_approx = _log_job("hot_vans_approx", call_log.hot_vans_approx)
+hot_vans = _log_job("hot_vans", call_log.hot_vans, VAN_OPERATIONS)
+hot_vans_approx = _log_job("hot_vans_approx", call_log.hot_vans_approx, VAN_OPERATIONS)
 approx_distinct_destinations = _log_job(
-    "approx_distinct_destinations", call_log.approx_distinct_destinations
+    "approx_distinct_destinations", call_log.approx_distinct_destinations, ("drive_van",)
+)
+approx_purchase_quantiles = _log_job(
+    "approx_purchase_quantiles", call_log.approx_purchase_quantiles, ("purchase_product",)
+)
+approx_daily_active_vans = _log_job("approx_daily_active_vans", call_log.approx_daily_active_vans, VAN_OPERATIONS)
+van_call_sessions = _log_job("van_call_sessions", call_log.van_call_sessions, VAN_OPERATIONS)
+requested_demand_daily = _log_job(
+    "requested_demand_daily", call_log.requested_demand_daily, ("purchase_product",)
 )
-approx_purchase_quantiles = _log_job("approx_purchase_quantiles", call_log.approx_purchase_quantiles)
-approx_daily_active_vans = _log_job("approx_daily_active_vans", call_log.approx_daily_active_vans)
-van_call_sessions = _log_job("van_call_sessions", call_log.van_call_sessions)
-requested_demand_daily = _log_job("requested_demand_daily", call_log.requested_demand_daily)
 
 
 def fuel_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel cost of every valid drive request from the van's current location."""
     state = _state(spark, data_dir, "vans", "locations")
-    return call_log.fuel_required(checked_calls(spark, data_dir), state)
+    return call_log.fuel_required(checked_calls(spark, data_dir, ("drive_van",)), state)
 
 
 def call_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +176,10 @@ def call_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     result is the intake outcome of every distinct call, read back from them.
     """
     folder = work_folder(spark, "call_intake")
-    written = materialize(checked_calls(spark, data_dir), spark, "checked_calls")
+    written = checked_calls(spark, data_dir).persist()
     written.where(F.col("valid")).write.parquet(f"{folder}/valid_calls")
     written.where(~F.col("valid")).select(*intake.INTAKE_COLUMNS).write.parquet(f"{folder}/quarantine")
+    written.unpersist()
     valid = spark.read.parquet(f"{folder}/valid_calls").select(*intake.INTAKE_COLUMNS)
     quarantined = spark.read.parquet(f"{folder}/quarantine")
     return valid.unionByName(quarantined)
@@ -205,7 +219,7 @@ def run_operation(spark: SparkSession, data_dir: str, op: str, out_dir: str | No
     back from there.
     """
     state = _state(spark, data_dir, *_OPERATION_TABLES[op])
-    checked = materialize(checked_calls(spark, data_dir), spark, "checked_calls")
+    checked = materialize(checked_calls(spark, data_dir, (op,)), spark, "checked_calls")
     batch = intake.operation_batch(checked, op)
     result = OPERATORS[op](state, batch)
     folder = out_dir or work_folder(spark, op)
@@ -252,7 +266,7 @@ remove_driver_role = _operation_job("remove_driver_role")
 
 def _decide(spark: SparkSession, data_dir: str, op: str):
     state = _state(spark, data_dir, *_OPERATION_TABLES[op])
-    checked = materialize(checked_calls(spark, data_dir), spark, "checked_calls")
+    checked = materialize(checked_calls(spark, data_dir, (op,)), spark, "checked_calls")
     batch = intake.operation_batch(checked, op)
     return state, batch, OPERATORS[op](state, batch)
 
@@ -279,7 +293,7 @@ def operations_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refuel, load, drive and sell in stages, then report every service."""
     state = _state(spark, data_dir, "employees", "locations", "businesses", "delivery_services", "vans",
                    "products", "contain")
-    checked = materialize(checked_calls(spark, data_dir), spark, "checked_calls")
+    checked = materialize(checked_calls(spark, data_dir, pipeline.DAILY_STAGES), spark, "checked_calls")
     return pipeline.operations_cycle(spark, state, checked, work_folder(spark, "operations_cycle"))
 
 
@@ -316,4 +330,4 @@ def van_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's requested packages per product and business location."""
     state = _state(spark, data_dir, "businesses", "products")
-    return forecast.demand_forecast(checked_calls(spark, data_dir), state)
+    return forecast.demand_forecast(checked_calls(spark, data_dir, ("purchase_product",)), state)

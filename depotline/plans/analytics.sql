@@ -174,3 +174,80 @@ union all select 'contain', count(*) from contain
 union all select 'fund', count(*) from fund
 union all select 'work_for', count(*) from work_for
 union all select 'trains', count(*) from trains;
+
+-- name: audit_references
+with workers as (select username from employees where worker),
+     drivers as (select username from employees where driver is not null),
+     owners as (select username from users where is_owner)
+select 'dangling_reference' as rule, 'employees' as table_name, username as key, 'username->users' as detail
+from employees e where username is not null and not exists (select 1 from users u where u.username = e.username)
+union all
+select 'dangling_reference', 'businesses', long_name, 'location->locations' from businesses b
+where location is not null and not exists (select 1 from locations l where l.label = b.location)
+union all
+select 'dangling_reference', 'delivery_services', id, 'home_base->locations' from delivery_services s
+where home_base is not null and not exists (select 1 from locations l where l.label = s.home_base)
+union all
+select 'dangling_reference', 'delivery_services', id, 'manager->workers' from delivery_services s
+where manager is not null and not exists (select 1 from workers w where w.username = s.manager)
+union all
+select 'dangling_reference', 'vans', id || '|' || cast(tag as varchar), 'id->delivery_services' from vans v
+where id is not null and not exists (select 1 from delivery_services s where s.id = v.id)
+union all
+select 'dangling_reference', 'vans', id || '|' || cast(tag as varchar), 'driven_by->drivers' from vans v
+where driven_by is not null and not exists (select 1 from drivers d where d.username = v.driven_by)
+union all
+select 'dangling_reference', 'vans', id || '|' || cast(tag as varchar), 'located_at->locations' from vans v
+where located_at is not null and not exists (select 1 from locations l where l.label = v.located_at)
+union all
+select 'dangling_reference', 'contain', id || '|' || cast(tag as varchar) || '|' || barcode, 'id|tag->vans' from contain c
+where id is not null and tag is not null and not exists (select 1 from vans v where v.id = c.id and v.tag = c.tag)
+union all
+select 'dangling_reference', 'contain', id || '|' || cast(tag as varchar) || '|' || barcode, 'barcode->products' from contain c
+where barcode is not null and not exists (select 1 from products p where p.barcode = c.barcode)
+union all
+select 'dangling_reference', 'fund', username || '|' || business, 'username->owners' from fund f
+where username is not null and not exists (select 1 from owners o where o.username = f.username)
+union all
+select 'dangling_reference', 'fund', username || '|' || business, 'business->businesses' from fund f
+where business is not null and not exists (select 1 from businesses b where b.long_name = f.business)
+union all
+select 'dangling_reference', 'work_for', username || '|' || id, 'username->workers' from work_for w
+where username is not null and not exists (select 1 from workers k where k.username = w.username)
+union all
+select 'dangling_reference', 'work_for', username || '|' || id, 'id->delivery_services' from work_for w
+where id is not null and not exists (select 1 from delivery_services s where s.id = w.id)
+union all
+select 'dangling_reference', 'trains', trainer || '|' || trainee, 'trainer->workers' from trains t
+where trainer is not null and not exists (select 1 from workers k where k.username = t.trainer)
+union all
+select 'dangling_reference', 'trains', trainer || '|' || trainee, 'trainee->workers' from trains t
+where trainee is not null and not exists (select 1 from workers k where k.username = t.trainee);
+
+-- name: audit_limits
+with home as (
+  select v.id, v.tag, v.fuel,
+         case when v.located_at = s.home_base then 0
+              when a.label is null or b.label is null then null
+              else cast(1 + floor(sqrt(power(b.x_coord - a.x_coord, 2) + power(b.y_coord - a.y_coord, 2))) as bigint)
+         end as needed
+  from vans v
+  left join delivery_services s on s.id = v.id
+  left join locations a on a.label = v.located_at
+  left join locations b on b.label = s.home_base)
+select 'bad_rating' as rule, 'businesses' as table_name, long_name as key, cast(rating as varchar) as detail
+from businesses where rating < 1 or rating > 5
+union all
+select 'over_capacity', 'vans', v.id || '|' || cast(v.tag as varchar), cast(t.total as varchar) || '/' || cast(v.capacity as varchar)
+from vans v join (select id, tag, sum(quantity) as total from contain group by id, tag) t on t.id = v.id and t.tag = v.tag
+where t.total > v.capacity
+union all
+select 'bad_quantity', 'contain', id || '|' || cast(tag as varchar) || '|' || barcode, cast(quantity as varchar)
+from contain where quantity <= 0
+union all
+select 'overfull_location', 'locations', l.label, cast(n.vans as varchar) || '/' || cast(l.space as varchar)
+from locations l join (select located_at, count(*) as vans from vans group by located_at) n on n.located_at = l.label
+where l.space is not null and n.vans > l.space
+union all
+select 'cannot_return', 'vans', id || '|' || cast(tag as varchar), cast(fuel as varchar) || '/' || cast(needed as varchar)
+from home where needed is not null and needed > fuel;

@@ -23,7 +23,7 @@ def demand_forecast(checked: DataFrame, state: State, window: int = 4, decay: fl
         & (F.col("quantity") > 0)
         & F.col("barcode").isNotNull()
         & F.col("long_name").isNotNull()
-    )
+    ).select("ts", "long_name", "barcode", "quantity")
     places = state["businesses"].groupBy("long_name").agg(F.min("location").alias("location"))
     names = state["products"].groupBy("barcode").agg(F.min("iname").alias("iname"))
     demand = buys.join(places, "long_name").join(names, "barcode")
