@@ -47,7 +47,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """One row per benchmark passage found in a document: doc_id, item_id, edits, start, end."""
     documents = _read(spark, folder, "documents").select("doc_id", "text")
     found = passage_leaks.find_passages(documents, _read(spark, folder, "benchmark"))
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", F.col("leak.item_id").cast("long"), "leak.edits", "leak.start", "leak.end")
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", F.col("leak.item_id").cast("long").alias("item_id"), "leak.edits", "leak.start", "leak.end")
 
 
 def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
