@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm import language_id, passage_leaks, piece_codec, simhash_links, site_lines
+from depotline.llm import (
+    language_id, passage_leaks, piece_codec, pseudonyms, quality_sampling, simhash_links, site_lines, url_rules, vector_search,
+)
+
+#: Sites and sections of the crawl to keep or leave out: verdict, host, path.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -60,3 +71,35 @@ def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
     decoded = tokens.withColumn("decoded", piece_codec.decode(F.col("ids"), model))
     written = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), _sha256(written).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page URL judged by the crawl's language rules: page_id, host, path, rule, verdict."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_rules.judge_urls(_read(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best partners of every fiftieth vector among all: query_id, rank, vec_id, score."""
+    return vector_search.top_products(_read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn for training by likeness to good ones: doc_id, log_ratio, rank.
+
+    As large a share is drawn as the labels call good: of high quality and not toxic.
+    """
+    labels = _read(spark, folder, "labels").withColumn("good", (F.col("quality") == 1) & (F.col("toxic") == 0))
+    share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0.0
+    return quality_sampling.resample(_read(spark, folder, "documents"), labels.where("good"), share)
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced by pseudonyms: doc_id, text, values.
+
+    The key comes from the setting spark.depotline.pseudonymKey. Without it, a
+    fixed key keeps runs comparable; set your own wherever the result leaves the team.
+    """
+    key = spark.conf.get("spark.depotline.pseudonymKey", "comparable runs only").encode()
+    found = _read(spark, folder, "documents").select("doc_id", pseudonyms.pseudonymize(F.col("text"), key).alias("found"))
+    return found.select("doc_id", "found.text", "found.values")

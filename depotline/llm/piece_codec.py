@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from depotline.llm.arrow_text import ranges, string_array
+from depotline.llm.arrow_text import blocks, ranges, string_array, text_bytes
 
 SPACE = "▁"
 CHUNK = re.compile(r"\n| *[^ \n]+| +")
@@ -39,7 +39,7 @@ NO_MERGE = np.iinfo(np.int32).max
 class PieceCodec:
     """Vocabulary tables and a cache of encoded chunks for one Python worker."""
 
-    def __init__(self, model: bytes, cached_chunks: int = 400_000):
+    def __init__(self, model: bytes, cached_chunks: int = 250_000):
         self.library = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.cached_chunks = cached_chunks
         pieces = {sp.id_to_piece(i): i for i in range(len(sp)) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))}
@@ -74,7 +74,7 @@ class PieceCodec:
         self.text_data = np.frombuffer(b"".join(texts), np.uint8)
         self._clear()
 
-    def _index_pairs(self, slot_bits: int = 20) -> None:
+    def _index_pairs(self, slot_bits: int = 18) -> None:
         """Hash slots of the pairs: those that share one are found in later layers of slots."""
         keys = np.array([left << 22 | right for left, right in self.pairs], np.int64)
         values = np.array(list(self.pairs.values()), np.int64).reshape(-1, 2)
@@ -256,8 +256,10 @@ def encode(text: Column, model: Broadcast) -> Column:
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model.value)
         for batch in batches:
-            ids, offsets = codec.encode(batch.to_pylist())
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+            parts = [codec.encode(batch[a:b].to_pylist()) for a, b in blocks(text_bytes(batch)[1], 1 << 20)]
+            lengths = np.concatenate([[0], *(np.diff(offsets) for _, offsets in parts)])
+            ids = np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in parts)])
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(ids))
 
     return piece_ids(text)
 
@@ -269,7 +271,9 @@ def decode(ids: Column, model: Broadcast) -> Column:
     def piece_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model.value)
         for batch in batches:
-            lengths = np.asarray(batch.value_lengths().fill_null(0), np.int64)
-            yield codec.decode(np.asarray(batch.flatten()), np.concatenate([[0], np.cumsum(lengths)]))
+            ids = np.asarray(batch.flatten())
+            offsets = np.concatenate([[0], np.cumsum(np.asarray(batch.value_lengths().fill_null(0), np.int64))])
+            parts = [codec.decode(ids[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in blocks(offsets, 1 << 20)]
+            yield pa.concat_arrays([pa.array([], pa.string()), *parts])
 
     return piece_text(ids)
