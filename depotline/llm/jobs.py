@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.llm import (
-    language_id, passage_leaks, piece_codec, pseudonyms, quality_sampling, simhash_links, site_lines, url_rules, vector_search,
+    language_id, passage_leaks, piece_codec, pseudonyms, quality_sampling, repeated_passages, simhash_links, site_lines,
+    url_rules, vector_search,
 )
 
 #: Sites and sections of the crawl to keep or leave out: verdict, host, path.
@@ -103,3 +104,9 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     key = spark.conf.get("spark.depotline.pseudonymKey", "comparable runs only").encode()
     found = _read(spark, folder, "documents").select("doc_id", pseudonyms.pseudonymize(F.col("text"), key).alias("found"))
     return found.select("doc_id", "found.text", "found.values")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after the removal of repeated 200-byte strings: doc_id, n_bytes, n_removed, n_spans, kept_sha256."""
+    found = repeated_passages.remove_repeats(_read(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
