@@ -21,11 +21,11 @@ def _like(documents: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; a missing `lang` is filled in."""
+    """Documents whose language can be told: all that have a letter."""
     model = language_id.fit(documents)
-    found = documents.withColumn("_lang", language_id.identify(F.col("text"), model)["lang"])
-    kept = found.where(F.col("_lang") != language_id.UNDETERMINED) if model else found.where(F.col("text").rlike(r"\p{L}"))
-    return _like(documents, kept.withColumn("lang", F.coalesce("lang", "_lang")))
+    if model is None:  # no labelled row to learn from
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    return documents.where(language_id.identify(F.col("text"), model)["lang"] != language_id.UNDETERMINED)
 
 
 def without_boilerplate(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

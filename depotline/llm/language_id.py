@@ -108,7 +108,7 @@ def fit(
             names = np.array(batch.column("lang").to_pylist(), object)
             for name in set(names):
                 data, offsets = text_bytes(batch.column("text").filter(pa.array(names == name)))
-                for first, last in blocks(offsets, 1 << 22):
+                for first, last in blocks(offsets, 1 << 20):
                     part = offsets[first : last + 1]
                     grams = trigrams(data[part[0] : part[-1]], part - part[0])
                     totals[name] = totals.get(name, 0) + np.bincount(grams, minlength=TRIGRAMS)
@@ -142,15 +142,16 @@ def identify(text: Column, model: LanguageModel | None) -> Column:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array([*(model.languages if model else []), UNDETERMINED], object)
         for texts in batches:
-            data, offsets = text_bytes(texts)
+            all_data, all_offsets = text_bytes(texts)
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-            if model:
-                ascii_letters = np.concatenate([[0], np.cumsum(ASCII_LETTER[data])])[offsets]
-                known = ascii_letters[1:] > ascii_letters[:-1]
+            for a, b in blocks(all_offsets, 1 << 20) if model else ():
+                data, offsets = all_data[all_offsets[a] : all_offsets[b]], all_offsets[a : b + 1] - all_offsets[a]
+                known = np.zeros(b - a, bool)
+                known[np.searchsorted(offsets, np.flatnonzero(ASCII_LETTER[data]), "right") - 1] = True
                 for i in np.flatnonzero(~known & (offsets[1:] > offsets[:-1])):
-                    known[i] = any(map(str.isalpha, texts[int(i)].as_py()))
+                    known[i] = any(map(str.isalpha, texts[a + int(i)].as_py()))
                 found, share = model.predict(data, offsets)
-                best, score = np.where(known, found, best), np.where(known, share, 0.0)
+                best[a:b], score[a:b] = np.where(known, found, best[a:b]), np.where(known, share, 0.0)
             unsure = score < (model.ambiguous_below if model else 1.0)
             yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.array(unsure)], ["lang", "score", "ambiguous"])
 
