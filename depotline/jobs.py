@@ -172,17 +172,12 @@ def fuel_required(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate and check the log; write valid calls (typed) and the quarantine.
 
-    Both tables go to a fresh folder under the shared checkpoint directory; the
+    Both parts (valid=true and valid=false) go to a fresh folder under the shared checkpoint directory; the
     result is the intake outcome of every distinct call, read back from them.
     """
     folder = work_folder(spark, "call_intake")
-    written = checked_calls(spark, data_dir).persist()
-    written.where(F.col("valid")).write.parquet(f"{folder}/valid_calls")
-    written.where(~F.col("valid")).select(*intake.INTAKE_COLUMNS).write.parquet(f"{folder}/quarantine")
-    written.unpersist()
-    valid = spark.read.parquet(f"{folder}/valid_calls").select(*intake.INTAKE_COLUMNS)
-    quarantined = spark.read.parquet(f"{folder}/quarantine")
-    return valid.unionByName(quarantined)
+    checked_calls(spark, data_dir).write.partitionBy("valid").parquet(folder)
+    return spark.read.parquet(folder).select(*intake.INTAKE_COLUMNS)
 
 
 # Tables each operation reads besides the log.
@@ -204,7 +199,7 @@ _OPERATION_TABLES = {
     "load_van": ("vans", "delivery_services", "products", "contain"),
     "refuel_van": ("vans", "delivery_services"),
     "drive_van": ("vans", "locations", "delivery_services", "employees"),
-    "purchase_product": ("businesses", "vans", "contain", "delivery_services"),
+    "purchase_product": ("businesses", "vans", "contain"),
     "remove_product": ("products", "contain"),
     "remove_van": ("vans", "contain"),
     "remove_driver_role": ("employees", "vans"),

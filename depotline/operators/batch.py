@@ -144,9 +144,7 @@ class Claim:
     differ: str | None = None
 
 
-def decide_by_rounds(
-    pending: DataFrame, claims: list[Claim], max_rounds: int = 100_000
-) -> DataFrame:
+def decide_by_rounds(pending: DataFrame, claims: list[Claim]) -> DataFrame:
     """Accepted calls among `pending` (which passed every check the batch
     cannot affect), when accepting a call rules out later calls sharing a claim.
 
@@ -161,9 +159,7 @@ def decide_by_rounds(
     shared_folder(spark)
     pending = pending.transform(cut_lineage)
     accepted_parts = []
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():
         scored = pending
         free_conds = []
         for i, claim in enumerate(claims):
@@ -194,8 +190,6 @@ def decide_by_rounds(
                 )
                 rest = rest.join(clash.select("call_id"), "call_id", "left_anti")
         pending = rest.transform(cut_lineage)
-    else:
-        raise RuntimeError("decide_by_rounds: conflict chain longer than max_rounds")
     if not accepted_parts:
         return pending
     return reduce(lambda a, b: a.unionByName(b), accepted_parts)

@@ -75,7 +75,12 @@ def check_calls(calls: DataFrame) -> DataFrame:
     type and its text), so every check is a cheap map lookup.
     """
     kinds = parameter_kinds()
-    parsed = calls.withColumn("_v", F.expr("try_parse_json(args)")).withColumn(
+    # The parser stops at the end of the first value. Text behind it shows when the
+    # arguments are wrapped: as a field it breaks the object, as an item it adds one.
+    calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    alone = "size(try_variant_get(try_parse_json('[' || args || ']'), '$', 'array<variant>')) = 1"
+    whole = "try_variant_get(try_parse_json('{\"v\":' || args || '}'), '$.v', 'variant')"
+    parsed = calls.withColumn("_v", F.expr(f"if({alone}, {whole}, null)")).withColumn(
         "_fields", F.expr("try_variant_get(_v, '$', 'map<string, variant>')")
     )
     described = parsed.withColumn(
@@ -103,15 +108,14 @@ def check_calls(calls: DataFrame) -> DataFrame:
 def deduplicate_calls(calls: DataFrame) -> DataFrame:
     """One row per call_id. Copies are identical rows, so any copy may be kept.
 
-    A hash aggregate on call_id with map-side partial aggregation: copies meet
-    in one reducer without sorting the whole log.
+    Done after the row-wise checks, so that only columns in use are moved.
     """
     return calls.dropDuplicates(["call_id"])
 
 
 def call_intake(calls: DataFrame) -> DataFrame:
     """Deduplicated and checked calls, with typed parameters for valid ones."""
-    return check_calls(deduplicate_calls(calls))
+    return deduplicate_calls(check_calls(calls))
 
 
 def intake_report(checked: DataFrame) -> DataFrame:

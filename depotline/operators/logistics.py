@@ -24,18 +24,22 @@ from depotline.schema import NAME_LIMIT
 from depotline.sources.state import cut_lineage, State, shared_folder
 
 
-def _van_at_base(b: DataFrame, state: State) -> DataFrame:
-    """Look up the van's place and its service's home base (by the call's id)."""
+def _van_place(b: DataFrame, state: State) -> DataFrame:
+    """Look up where the call's van is, and its load limit and fuel."""
     b = lookup(
         b,
         state["vans"],
         [("id", "id"), ("tag", "tag")],
         {"_van": F.lit(True), "_at": F.col("located_at"), "_capacity": F.col("capacity"), "_fuel": F.col("fuel")},
     )
-    b = lookup(b, state["delivery_services"], [("id", "id")], {"_home": F.col("home_base")})
     return b.withColumn("_van", F.coalesce("_van", F.lit(False)))
 
 
+def _van_at_base(b: DataFrame, state: State) -> DataFrame:
+    """Look up the van's place and its service's home base (by the call's id)."""
+    return lookup(_van_place(b, state), state["delivery_services"], [("id", "id")], {"_home": F.col("home_base")})
+
+
 def refuel_van(state: State, batch: DataFrame) -> BatchResult:
     """Add fuel to vans standing at their service's home base.
 
@@ -121,7 +125,7 @@ def purchase_product(state: State, batch: DataFrame) -> BatchResult:
     folded per payload row in order. A row sold down to exactly 0 is deleted;
     van sales and business spending each rise by quantity times the row's price.
     """
-    b = _van_at_base(batch, state)
+    b = _van_place(batch, state)
     b = lookup(b, state["businesses"], [("long_name", "long_name")], {"_business": F.lit(True), "_bloc": F.col("location")})
     b = lookup(
         b,
@@ -273,18 +277,18 @@ def _static_refuel_checks(state: State, batch: DataFrame) -> DataFrame:
     ).transform(cut_lineage)
 
 
-def decide_moves(state: State, drives: DataFrame, refuels: DataFrame | None, max_rounds: int = 1000) -> DataFrame:
+def decide_moves(state: State, drives: DataFrame, refuels: DataFrame | None) -> DataFrame:
     """Decide drive calls (and optionally refuel calls) that passed their static
     checks; returns (call_id, _dyn, fuel_used, _before) per call.
 
     A van's own calls depend on each other through its place and fuel, and
     vans depend on each other only through parking at locations with limited
-    space. Each pass folds every van's calls in order (one grouped pandas scan
-    per van) against the parking occupancy implied by the previous pass's
-    decisions, computed as running sums of arrivals and departures per
-    location. The earliest wrongly decided call is corrected in every pass and
+    space. A pass computes, from running sums of arrivals and departures per
+    location, whether each destination was full when a call came. Only vans for
+    which such an answer changed since the pass before are folded again, call by
+    call in order (one grouped pandas scan per van). The earliest wrongly decided call is corrected in every pass and
     stays correct, so the passes reach the one-at-a-time result and stop when
-    a pass changes nothing.
+    no answer changes.
     """
     spark = drives.sparkSession
     shared_folder(spark)
@@ -325,18 +329,17 @@ def decide_moves(state: State, drives: DataFrame, refuels: DataFrame | None, max
     parked = vans.groupBy(F.col("located_at").alias("destination")).agg(F.count(F.lit(1)).alias("_snap"))
     limited = (
         candidates.where(~F.col("_refuel") & F.col("_dspace").isNotNull())
-        .select("call_id", "ord", "destination")
+        .select("call_id", "ord", "id", "tag", "destination", "_dspace")
         .join(parked, "destination", "left")
         .withColumn("_snap", F.coalesce("_snap", F.lit(0)))
         .transform(cut_lineage)
     )
     schema = "call_id bigint, _dyn string, fuel_used bigint, _before string"
-    drive_rows = candidates.where(~F.col("_refuel"))
     # First pass: every van sees the other vans where the snapshot left them.
-    previous = drive_rows.select("call_id", "ord", "destination", F.col("_pos0").alias("_before"), F.lit(False).alias("_ok"))
-    decided_pass = None
-    for _ in range(max_rounds):
-        moves = previous.where(F.col("_ok"))
+    decided = candidates.select("call_id", "ord", "id", "tag", "destination", "_refuel", F.col("_pos0").alias("_before"), F.lit(False).alias("_ok"))
+    answers = None
+    while True:
+        moves = decided.where(F.col("_ok") & ~F.col("_refuel"))
         events = moves.select("destination", "ord", F.lit(1).alias("_d")).unionByName(
             moves.select(F.col("_before").alias("destination"), "ord", F.lit(-1).alias("_d"))
         )
@@ -348,33 +351,37 @@ def decide_moves(state: State, drives: DataFrame, refuels: DataFrame | None, max
             "_moved",
             F.sum("_d").over(Window.partitionBy("destination").orderBy("ord", "_kind").rowsBetween(Window.unboundedPreceding, 0)),
         ).where(F.col("_kind") == 0)
-        occupancy = (
-            running.select("call_id", "_moved")
-            .join(limited.select("call_id", "_snap"), "call_id")
-            .join(previous.select("call_id", "destination", "_before"), "call_id")
-            .select(
-                "call_id",
-                (F.col("_snap") + F.col("_moved") - F.when(F.col("_before") == F.col("destination"), 1).otherwise(0)).alias("_occ"),
+        own_place = F.when(F.col("_before") == F.col("destination"), 1).otherwise(0)
+        fresh_answers = (
+            limited.join(running.select("call_id", "_moved"), "call_id")
+            .join(decided.select("call_id", "_before"), "call_id")
+            .select("call_id", "id", "tag", (F.col("_snap") + F.col("_moved") - own_place >= F.col("_dspace")).alias("_full"))
+            .transform(cut_lineage)
+        )
+        again = candidates
+        if answers is not None:
+            before = answers.select("call_id", F.col("_full").alias("_was"))
+            affected = (
+                fresh_answers.join(before, "call_id").where(F.col("_full") != F.col("_was"))
+                .select("id", "tag").distinct().transform(cut_lineage)
             )
+            if affected.isEmpty():
+                break
+            again = candidates.join(affected, ["id", "tag"], "left_semi")
+        answers = fresh_answers
+        told = again.join(answers.select("call_id", "_full"), "call_id", "left").withColumn(
+            "_occ", F.when(F.col("_full"), F.col("_dspace")).otherwise(-1)
         )
-        inputs = candidates.join(occupancy, "call_id", "left").withColumn("_occ", F.coalesce("_occ", F.lit(0)))
-        decided_pass = (
-            inputs.groupBy("id", "tag")
+        rerun = (
+            told.groupBy("id", "tag")
             .applyInPandas(_move_scan, schema)
-            .join(candidates.select("call_id", "ord", "destination", "_refuel"), "call_id")
+            .join(candidates.select("call_id", "ord", "id", "tag", "destination", "_refuel"), "call_id")
             .withColumn("_ok", F.col("_dyn").isNull())
-            .transform(cut_lineage)
-        )
-        current = decided_pass.where(~F.col("_refuel"))
-        changed = current.join(previous.select("call_id", F.col("_ok").alias("_was")), "call_id").where(
-            F.col("_ok") != F.col("_was")
         )
-        previous = current
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError("vans did not reach a fixed point within max_rounds")
-    return decided_pass.select("call_id", "_dyn", "fuel_used", "_before")
+        if "_dyn" in decided.columns:
+            rerun = rerun.unionByName(decided.join(affected, ["id", "tag"], "left_anti"))
+        decided = rerun.transform(cut_lineage)
+    return decided.select("call_id", "_dyn", "fuel_used", "_before")
 
 
 def apply_moves(state: State, decided: DataFrame) -> State:
@@ -419,7 +426,7 @@ def apply_moves(state: State, decided: DataFrame) -> State:
     return state.replace(vans=new_vans, employees=new_employees)
 
 
-def drive_van(state: State, batch: DataFrame, max_rounds: int = 1000) -> BatchResult:
+def drive_van(state: State, batch: DataFrame) -> BatchResult:
     """Move vans when fuel covers the trip and the way home and parking is free.
 
     Static checks run once; the rest is decided by `decide_moves`. An accepted
@@ -427,7 +434,7 @@ def drive_van(state: State, batch: DataFrame, max_rounds: int = 1000) -> BatchRe
     its driver, if any.
     """
     b = _static_drive_checks(state, batch)
-    passes = decide_moves(state, b.where(F.col("_static").isNull()), None, max_rounds)
+    passes = decide_moves(state, b.where(F.col("_static").isNull()), None)
     decided = _decided(
         b.join(passes.select("call_id", "_dyn", "fuel_used"), "call_id", "left"),
         F.coalesce(F.col("_static"), F.col("_dyn")),
@@ -437,7 +444,7 @@ def drive_van(state: State, batch: DataFrame, max_rounds: int = 1000) -> BatchRe
     return BatchResult(new_state, outcomes)
 
 
-def drive_and_refuel(state: State, drives: DataFrame, refuels: DataFrame, max_rounds: int = 1000) -> BatchResult:
+def drive_and_refuel(state: State, drives: DataFrame, refuels: DataFrame) -> BatchResult:
     """Decide drive and refuel calls together, one at a time in (ts, call_id) order.
 
     Refuelling is allowed only at the home base, which a van may leave or reach
@@ -446,7 +453,7 @@ def drive_and_refuel(state: State, drives: DataFrame, refuels: DataFrame, max_ro
     d = _static_drive_checks(state, drives).withColumn("more_fuel", F.lit(None).cast("bigint"))
     r = _static_refuel_checks(state, refuels).withColumn("destination", F.lit(None).cast("string"))
     passes = decide_moves(
-        state, d.where(F.col("_static").isNull()), r.where(F.col("_static").isNull()), max_rounds
+        state, d.where(F.col("_static").isNull()), r.where(F.col("_static").isNull())
     )
     cols = ["call_id", "ts", "ord", "id", "tag", "destination", "more_fuel", "_static"]
     both = d.select(*cols).unionByName(r.select(*cols))

@@ -117,7 +117,7 @@ def manage_service(state: State, batch: DataFrame) -> BatchResult:
     return BatchResult(state.replace(delivery_services=updated), _outcomes(decided))
 
 
-def takeover_van(state: State, batch: DataFrame, max_rounds: int = 1000) -> BatchResult:
+def takeover_van(state: State, batch: DataFrame) -> BatchResult:
     """Hand vans to drivers, refusing a driver who holds a van of another service.
 
     A takeover can free the van's former driver to take a van of another
@@ -169,7 +169,7 @@ def takeover_van(state: State, batch: DataFrame, max_rounds: int = 1000) -> Batc
     )
     # First guess: every candidate judged against the snapshot alone.
     decision = queries.select("call_id", ((F.col("_snap_total") - F.col("_snap_same")) > 0).alias("_elsewhere")).transform(cut_lineage)
-    for _ in range(max_rounds):
+    while True:
         taken = candidates.join(decision.where(~F.col("_elsewhere")), "call_id", "left_semi")
         per_van = Window.partitionBy("id", "tag").orderBy("ord")
         moves = taken.join(holders, ["id", "tag"], "left").withColumn(
@@ -202,8 +202,6 @@ def takeover_van(state: State, batch: DataFrame, max_rounds: int = 1000) -> Batc
         decision = fresh
         if changed.isEmpty():
             break
-    else:
-        raise RuntimeError("takeover_van did not reach a fixed point within max_rounds")
     decided = _decided(
         b.join(decision, "call_id", "left"),
         F.coalesce(F.col("_static"), F.when(is_true(F.col("_elsewhere")), F.lit("drives_elsewhere"))),

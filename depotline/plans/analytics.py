@@ -243,15 +243,15 @@ def nearest_service_base(state: State) -> DataFrame:
 
     An exact nearest-neighbour search on a uniform grid instead of pairing every
     business with every base. Bases are bucketed into square cells; each round
-    joins the unresolved businesses with the bases in the ring of cells at
-    Chebyshev distance k. A business is settled once the best fuel found is
-    below any fuel reachable beyond ring k (distance at least k * cell), so
-    ties on fuel are all seen and go to the smallest id.
+    joins the unresolved businesses with the bases of their own and the eight
+    neighbouring cells. A business is settled once the best fuel found is below
+    any fuel that a farther base can cost, so ties on fuel are all seen and go to
+    the smallest id. Cells double in size until every business is settled.
     """
     shared_folder(state["locations"].sparkSession)
     points = state["locations"].where(F.col("label").isNotNull()).groupBy("label").agg(
         F.min("x_coord").alias("x"), F.min("y_coord").alias("y")
-    )
+    ).where("x is not null and y is not null")
     # One candidate per base label: services sharing a base cost the same, so
     # only the smallest id there can win.
     bases = (
@@ -267,9 +267,6 @@ def nearest_service_base(state: State) -> DataFrame:
         F.min("y").alias("y0"),
         F.max("y").alias("y1"),
     ).first()
-    extent = points.agg(
-        (F.max("x") - F.min("x")).alias("w"), (F.max("y") - F.min("y")).alias("h")
-    ).first()
     businesses = state["businesses"].select("long_name", F.col("location").alias("label")).join(
         points, "label"
     )
@@ -280,65 +277,37 @@ def nearest_service_base(state: State) -> DataFrame:
     area = max(1.0, float(stats["x1"] - stats["x0"] + 1) * float(stats["y1"] - stats["y0"] + 1))
     cell = max(1.0, math.sqrt(area / stats["n"]) * 2.0)
 
-    def cell_of(col):
-        return F.floor(col / F.lit(cell)).cast("bigint")
+    pending = businesses.select("long_name", "label", "x", "y").transform(cut_lineage)
+    around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    settled = []
+    while not pending.isEmpty():
+        def cell_of(col, size=cell):
+            return F.floor(F.col(col) / F.lit(size)).cast("bigint")
 
-    based = bases.select(
-        F.col("label").alias("b_label"),
-        F.col("id"),
-        F.col("x").alias("bx"),
-        F.col("y").alias("by"),
-        cell_of(F.col("x")).alias("cx"),
-        cell_of(F.col("y")).alias("cy"),
-    )
-    pending = businesses.select(
-        "long_name", "label", "x", "y", cell_of(F.col("x")).alias("hx"), cell_of(F.col("y")).alias("hy")
-    )
-    # Past this ring every cell holding a location has been probed.
-    max_rings = int(max(extent["w"] or 0, extent["h"] or 0) // cell) + 2
-    best = None
-    settled_parts = []
-    for k in range(max_rings + 1):
-        ring = [(i, j) for i in range(-k, k + 1) for j in range(-k, k + 1) if max(abs(i), abs(j)) == k]
-        offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in ring])
-        probes = pending.select("*", F.explode(offsets).alias("o")).select(
-            "*", (F.col("hx") + F.col("o.i")).alias("cx"), (F.col("hy") + F.col("o.j")).alias("cy")
+        based = bases.select(
+            F.col("label").alias("b_label"), "id", F.col("x").alias("bx"), F.col("y").alias("by"),
+            cell_of("x").alias("cx"), cell_of("y").alias("cy"),
+        )
+        probes = pending.select("*", F.explode(around).alias("o")).select(
+            "long_name", "label", "x", "y", (cell_of("x") + F.col("o.i")).alias("cx"), (cell_of("y") + F.col("o.j")).alias("cy")
         )
-        found = (
+        fuel = fuel_between(F.col("label"), F.col("b_label"), F.col("x"), F.col("y"), F.col("bx"), F.col("by"))
+        # A base outside the nine cells is at least one cell away and costs at least
+        # 1 + floor(cell), so cheaper ones are final. The rest look twice as far.
+        done = (
             probes.join(based, ["cx", "cy"])
-            .select(
-                "long_name",
-                "id",
-                fuel_between(F.col("label"), F.col("b_label"), F.col("x"), F.col("y"), F.col("bx"), F.col("by")).alias(
-                    "fuel"
-                ),
-            )
             .groupBy("long_name")
-            .agg(F.min(F.struct("fuel", "id")).alias("m"))
-            .select("long_name", F.col("m.fuel").alias("fuel"), F.col("m.id").alias("id"))
+            .agg(F.min(F.struct(fuel.alias("fuel"), "id")).alias("m"))
+            .select("long_name", "m.id", "m.fuel")
+            .where(F.col("fuel") < F.lit(1 + math.floor(cell)))
+            .transform(cut_lineage)
         )
-        if best is None:
-            best = found
-        else:
-            best = (
-                best.unionByName(found)
-                .groupBy("long_name")
-                .agg(F.min(F.struct("fuel", "id")).alias("m"))
-                .select("long_name", F.col("m.fuel").alias("fuel"), F.col("m.id").alias("id"))
-            )
-        best = best.transform(cut_lineage)
-        # Any base beyond ring k lies at least k * cell away, so costs at least
-        # 1 + floor(k * cell); fuels below that are final.
-        bound = 1 + math.floor(k * cell)
-        done = best.where(F.col("fuel") < F.lit(bound))
-        settled_parts.append(done)
-        best = best.where(F.col("fuel") >= F.lit(bound))
-        pending = pending.join(done.select("long_name"), "long_name", "left_anti").transform(cut_lineage)
-        if pending.isEmpty():
-            break
-    else:
-        raise RuntimeError("nearest_service_base did not settle within max_rings")
-    result = settled_parts[0]
-    for part in settled_parts[1:]:
+        settled.append(done)
+        pending = pending.join(done, "long_name", "left_anti").transform(cut_lineage)
+        cell *= 2
+    if not settled:
+        return businesses.select("long_name", F.lit(None).cast("string").alias("id"), F.lit(None).cast("bigint").alias("fuel"))
+    result = settled[0]
+    for part in settled[1:]:
         result = result.unionByName(part)
     return result.select("long_name", "id", "fuel")

@@ -69,7 +69,7 @@ def audit_keys(state: State) -> DataFrame:
                 "duplicate_key",
                 table,
                 _key_text(*[F.col(n) for n in names]),
-                F.concat(F.lit("|".join(names) + ":"), F.col("_n").cast("string")),
+                F.concat(F.lit("|".join(cols) + ":"), F.col("_n").cast("string")),
             )
         )
     return _union(parts)

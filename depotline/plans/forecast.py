@@ -27,7 +27,7 @@ def demand_forecast(checked: DataFrame, state: State, window: int = 4, decay: fl
     places = state["businesses"].groupBy("long_name").agg(F.min("location").alias("location"))
     names = state["products"].groupBy("barcode").agg(F.min("iname").alias("iname"))
     demand = buys.join(places, "long_name").join(names, "barcode")
-    last = demand.agg(F.max("ts")).first()[0]
+    last = demand.agg(F.max(F.to_date("ts"))).first()[0]
     if last is None:
         return demand.select(
             "barcode", "iname", "location",
@@ -36,7 +36,7 @@ def demand_forecast(checked: DataFrame, state: State, window: int = 4, decay: fl
             F.lit(None).cast("double").alias("forecast_packages"),
             F.lit(None).cast("double").alias("forecast_smoothed"),
         ).limit(0)
-    age_days = F.datediff(F.lit(last).cast("date"), F.to_date("ts"))
+    age_days = F.datediff(F.lit(last), F.to_date("ts"))
     weekly = demand.withColumn("_week", F.floor(age_days / 7).cast("int")).groupBy(
         "barcode", "iname", "location", "_week"
     ).agg(F.sum("quantity").alias("_packages"))

@@ -1,21 +1,24 @@
 """The training graph: who trains whom, followed through several steps.
 
 `trains` rows are edges from a trainee up to a trainer. Both queries iterate
-joins over the edge table until nothing changes, writing each round's result
-to the shared checkpoint folder so the plan never grows with the number of
-rounds. The number of rounds is the longest shortest path (lineage) or the
-component diameter (groups), not the number of edges.
+joins over the edge table until nothing changes, writing each round's new rows
+to the shared checkpoint folder. Lineage takes as many rounds as its longest
+shortest path, groups take about the logarithm of theirs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotline.functions.components import connected_components
 from depotline.sources.state import cut_lineage, State, shared_folder
 
 
-def training_chains(state: State, max_rounds: int = 10_000) -> DataFrame:
+def training_chains(state: State) -> DataFrame:
     """Every (trainee, ancestor) pair reachable upward, with the fewest steps.
 
     Semi-naive breadth-first search: each round extends only the pairs found in
@@ -35,55 +38,26 @@ def training_chains(state: State, max_rounds: int = 10_000) -> DataFrame:
         .select(F.col("via").alias("trainee"), F.col("up").alias("ancestor"), F.lit(1).cast("bigint").alias("depth"))
         .transform(cut_lineage)
     )
-    frontier = known
-    for depth in range(2, max_rounds + 2):
+    rounds, frontier = [known], known
+    for depth in count(2):
         step = (
             frontier.join(edges, frontier["ancestor"] == edges["via"])
             .select("trainee", F.col("up").alias("ancestor"))
             .where(F.col("trainee") != F.col("ancestor"))
             .distinct()
-            .join(known.select("trainee", "ancestor"), ["trainee", "ancestor"], "left_anti")
+            .join(reduce(DataFrame.union, rounds).select("trainee", "ancestor"), ["trainee", "ancestor"], "left_anti")
             .select("trainee", "ancestor", F.lit(depth).cast("bigint").alias("depth"))
             .transform(cut_lineage)
         )
         if step.isEmpty():
-            return known
-        known = known.unionByName(step).transform(cut_lineage)
+            return reduce(DataFrame.union, rounds)
+        rounds.append(step)
         frontier = step
-    raise RuntimeError("training_chains did not finish within max_rounds")
-
 
-def training_groups(state: State, max_rounds: int = 10_000) -> DataFrame:
-    """Connected groups of the undirected training graph, named by their smallest username.
 
-    Minimum-label propagation: every node starts with its own name and takes
-    the smallest label among itself and its neighbours until no label changes.
-    """
-    shared_folder(state["trains"].sparkSession)
-    pairs = state["trains"].where(F.col("trainer").isNotNull() & F.col("trainee").isNotNull())
-    edges = (
-        pairs.select(F.col("trainer").alias("a"), F.col("trainee").alias("b"))
-        .unionByName(pairs.select(F.col("trainee").alias("a"), F.col("trainer").alias("b")))
-        .distinct()
-        .transform(cut_lineage)
-    )
-    labels = edges.select(F.col("a").alias("username")).distinct().withColumn("group_id", F.col("username")).transform(cut_lineage)
-    for _ in range(max_rounds):
-        offered = (
-            edges.join(labels.withColumnRenamed("username", "b"), "b")
-            .select(F.col("a").alias("username"), "group_id")
-            .unionByName(labels)
-            .groupBy("username")
-            .agg(F.min("group_id").alias("group_id"))
-            .transform(cut_lineage)
-        )
-        changed = offered.join(labels.withColumnRenamed("group_id", "_old"), "username").where(
-            F.col("group_id") != F.col("_old")
-        )
-        labels = offered
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError("training_groups did not converge within max_rounds")
-    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "group_id").select("username", "group_id", "group_size")
+def training_groups(state: State) -> DataFrame:
+    """Connected groups of the undirected training graph, named by their smallest username."""
+    groups = connected_components(state["trains"], "trainer", "trainee").transform(cut_lineage)
+    named = groups.select(F.col("node").alias("username"), F.col("component").alias("group_id"))
+    sizes = named.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return named.join(sizes, "group_id").select("username", "group_id", "group_size")

@@ -79,11 +79,13 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch location.
 
     `spark.checkpoint.dir` when the cluster names one; otherwise a folder under
-    the SQL warehouse, which is shared storage wherever tables are kept. The
+    the SQL warehouse in local mode, and an error on a cluster. The
     same location becomes the checkpoint directory of `DataFrame.checkpoint`.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = f"{warehouse.rstrip('/')}/_depotline_checkpoints"
         spark.sparkContext.setCheckpointDir(base)

@@ -65,7 +65,7 @@ def start_hourly_volume(stream: DataFrame, out_folder: str, checkpoint: str, lat
     every micro-batch rewrites the complete (small) table of counts, one row
     per operation name and hour.
     """
-    hour = F.date_trunc("hour", F.col("ts"))
+    hour = F.window("ts", "1 hour")["start"]  # date_trunc would apply the session's zone
     late = F.col("received") > hour + F.expr(f"INTERVAL {late_after_hours} HOURS")
     counts = (
         stream.dropDuplicates(["call_id"])

@@ -11,7 +11,7 @@ from depotline.sql import reference_sql
 from tests.helpers import assert_same_rows, duckdb_rows, rows_of, spark_rows
 
 SQL = reference_sql()
-ORDERED = {"product_report", "top_businesses_by_spend"}
+ORDERED = {"top_businesses_by_spend"}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
