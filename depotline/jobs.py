@@ -284,6 +284,21 @@ def purchase_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.purchase_balance(state, result)
 
 
+#: From a new site to its first sale: places and people, then vans and goods, then trips.
+OPENING_SEQUENCE = (
+    "add_location", "add_employee", "add_worker_role", "add_service", "add_driver_role", "add_van",
+    "add_product", "load_van", "add_business", "drive_van", "purchase_product",
+)
+
+
+def apply_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the log's requests for a new site, operation by operation, and save the full state."""
+    state = _state(spark, data_dir, *_ALL_TABLES)
+    checked = materialize(checked_calls(spark, data_dir, OPENING_SEQUENCE), spark, "checked_calls")
+    batches = [(op, intake.operation_batch(checked, op)) for op in OPENING_SEQUENCE]
+    return pipeline.apply_batches(spark, state, batches, work_folder(spark, "apply_batches"))[0]
+
+
 def operations_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refuel, load, drive and sell in stages, then report every service."""
     state = _state(spark, data_dir, "employees", "locations", "businesses", "delivery_services", "vans",
