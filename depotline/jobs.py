@@ -177,7 +177,9 @@ def call_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = work_folder(spark, "call_intake")
     checked_calls(spark, data_dir).write.partitionBy("valid").parquet(folder)
-    return spark.read.parquet(folder).select(*intake.INTAKE_COLUMNS)
+    # Folder names hold text.
+    written = spark.read.parquet(folder).withColumn("valid", F.col("valid").cast("boolean"))
+    return written.select(*intake.INTAKE_COLUMNS)
 
 
 # Tables each operation reads besides the log.
