@@ -46,10 +46,12 @@ def word_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return (hashed >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), np.concatenate([text, text[:-1][text[:-1] == text[1:]]])
 
 
-def fit_weights(texts: DataFrame, text: str, is_target: str, prior: float = 100.0) -> np.ndarray:
+def fit_weights(texts: DataFrame, text: str, is_target: str, prior: float = 10.0, least_deviation: float = 2.0) -> np.ndarray:
     """Per bucket, log P(good) - log P(corpus), from counts over every row; the driver gets one row per bucket.
 
-    Both models start from `prior` n-grams drawn alike, so that rare ones say little.
+    Both models start from `prior` n-grams drawn alike, so that rare ones say little. A bucket whose count
+    in good texts is within `least_deviation` standard deviations of the expected one weighs 0: summed over
+    long texts, such chance differences would hide the few words that tell.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +73,9 @@ def fit_weights(texts: DataFrame, text: str, is_target: str, prior: float = 100.
     if not target.sum():
         return np.zeros(BUCKETS, np.float32)
     ratio = target.sum() / corpus.sum()
-    return np.log((target + prior * ratio) / (ratio * (corpus + prior))).astype(np.float32)
+    expected = ratio * corpus
+    weights = np.log((target + prior * ratio) / (expected + prior * ratio))
+    return np.where(np.abs(target - expected) > least_deviation * np.sqrt(expected + 1), weights, 0).astype(np.float32)
 
 
 def log_ratio(text: Column, weights: np.ndarray) -> Column:

@@ -208,3 +208,14 @@ def test_good_texts_are_drawn(spark):
     ids = [r["doc_id"] for r in drawn.collect()]
     assert len(ids) == 60 and sum(i < 60 for i in ids) > 50 and not any(60 <= i < 120 for i in ids)
     assert quality_sampling.resample(df.limit(0), df, 0.5).count() == 0
+
+
+def test_a_rare_insult_outweighs_a_long_clean_text(spark):
+    # Invented texts; "grobnik" stands for an insult.
+    made, vocabulary = random.Random(8), words(1, 500).split()
+    texts = [" ".join(made.choices(vocabulary, k=400)) for _ in range(120)]
+    texts[80:] = [f"grobnik {t} grobnik {t[:40]} grobnik" for t in texts[80:]]
+    df = documents(spark, texts).withColumn("good", F.col("doc_id") < 40)
+    weights = quality_sampling.fit_weights(df, "text", "good")
+    scores = [r[0] for r in df.orderBy("doc_id").select(quality_sampling.log_ratio(F.col("text"), weights)).collect()]
+    assert max(scores[80:]) < min(scores[40:80])
