@@ -29,10 +29,10 @@ FOUND = re.compile(
     r"|(?P<secret>(?<==)\s?[\"'][A-Za-z0-9_+/-]{16,}=*[\"'])"
     rf"|(?<![\d.])(?P<ip>{OCTET}(?:\.{OCTET}){{3}})(?!\.?\d)"
     r"|(?<![\d-])(?P<date>(?:19|20)\d\d-\d\d-\d\d)(?![\d-])"
-    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11})(?!\d)"
+    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11})(?!\.?\d)"
     r"|(?<!\d)(?P<phone_local>\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\d)"
     r"|(?<!\d)(?P<ssn>\d{3}-\d\d-\d{4})(?!\d)"
-    r"|(?<!\d)(?P<card>\d(?:[ -]?\d){12,18})(?!\d)",
+    r"|(?<!\d)(?P<card>(?:\d{4}[ -]?){3}\d{4}|\d{4}[ -]?\d{6}[ -]?\d{5}|\d{13,19})(?!\d)",
     re.ASCII,
 )
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")

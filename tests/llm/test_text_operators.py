@@ -126,6 +126,15 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark):
     assert {tuple(r) for r in back.collect()} == {tuple(r) for r in df.select("doc_id", "text").collect()}
 
 
+def test_neighbouring_numbers_hide_no_value():
+    # Invented values.
+    text = "+1 212 555 0199 12.137.223.204 and 4111 1111 1111 1111 12 times, 17 4111111111111111 2024-02-29, 3782 822463 10005 7"
+    new, values = pseudonyms.replace_values(text, b"k")
+    assert values == 6 and " 12 times, 17 " in new and new.endswith(" 7")
+    assert not any(part in new for part in ("555 0199", "137.223", "4111 1111", "41111111", "2024-02-29", "822463"))
+    assert pseudonyms.replace_values(new, b"k", undo=True) == (text, values)
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 257])
 def test_permutation_meets_every_value_once(size):
     moved = [pseudonyms.permute(i, size, b"key", "t") for i in range(size)]
