@@ -269,8 +269,8 @@ def fold_levels(
     Keys with at most `hot_calls` calls are folded by one streaming scan over
     key-sorted partitions (`_scan_sorted`). Hotter keys are split into time chunks of about `chunk_calls` calls
     and decided exactly in parallel: each chunk first computes its transfer
-    table (end level for every possible start level, which the bound limits
-    to the range between the key's start and the bound), the tables of one
+    table (end level for every start level near enough to the bound for a call
+    to be rejected; from any other level all its calls fit), the tables of one
     key are composed in order to give every chunk its start level, and then
     every chunk is folded from that level.
     """
@@ -304,9 +304,17 @@ def _fold_hot_keys(data: DataFrame, key: list[str], start: str, delta: str, chun
     def table(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["ts", "call_id"], kind="mergesort")
         lo, hi = int(pdf["_lo"].iloc[0]), int(pdf["_hi"].iloc[0])
-        levels = np.arange(lo, hi + 1, dtype=np.int64)
         lows = pdf["_low"].to_numpy(dtype=float, na_value=np.nan)
         highs = pdf["_high"].to_numpy(dtype=float, na_value=np.nan)
+        # Levels that all calls together cannot move to a bound need no entry.
+        reach = int(pdf[delta].abs().sum())
+        if np.isnan(lows).all() and np.isnan(highs).all():
+            hi = lo - 1
+        elif np.isnan(highs).all():
+            hi = min(hi, int(np.nanmax(lows)) + reach)
+        elif np.isnan(lows).all():
+            lo = max(lo, int(np.nanmin(highs)) - reach)
+        levels = np.arange(lo, hi + 1, dtype=np.int64)
         for d, lw, hg in zip(pdf[delta].to_numpy(dtype=np.int64), lows, highs):
             new = levels + d
             ok = np.ones(len(levels), dtype=bool)
@@ -316,12 +324,12 @@ def _fold_hot_keys(data: DataFrame, key: list[str], start: str, delta: str, chun
                 ok &= new <= hg
             levels = np.where(ok, new, levels)
         out = {k: [pdf[k].iloc[0]] for k in key}
-        out.update({"_chunk": [int(pdf["_chunk"].iloc[0])], "_lo": [lo], "_table": [levels.tolist()]})
+        out.update({"_chunk": [int(pdf["_chunk"].iloc[0])], "_lo": [lo], "_table": [levels], "_all": [int(pdf[delta].sum())]})
         return pd.DataFrame(out)
 
     key_schema = ", ".join(f"{k} {data.schema[k].dataType.simpleString()}" for k in key)
     tables = chunked.groupBy(*key, "_chunk").applyInPandas(
-        table, f"{key_schema}, _chunk bigint, _lo bigint, _table array<bigint>"
+        table, f"{key_schema}, _chunk bigint, _lo bigint, _table array<bigint>, _all bigint"
     )
     starts_in = tables.join(chunked.groupBy(*key).agg(F.min(start).alias("_s0")), key)
 
@@ -329,9 +337,10 @@ def _fold_hot_keys(data: DataFrame, key: list[str], start: str, delta: str, chun
         pdf = pdf.sort_values("_chunk")
         level = int(pdf["_s0"].iloc[0])
         begins = []
-        for lo, tab in zip(pdf["_lo"], pdf["_table"]):
+        for lo, tab, all_calls in zip(pdf["_lo"], pdf["_table"], pdf["_all"]):
             begins.append(level)
-            level = int(tab[level - int(lo)])
+            inside = 0 <= level - int(lo) < len(tab)
+            level = int(tab[level - int(lo)]) if inside else level + int(all_calls)
         out = {k: pdf[k].to_numpy() for k in key}
         out.update({"_chunk": pdf["_chunk"].to_numpy(), "_begin": begins})
         return pd.DataFrame(out)

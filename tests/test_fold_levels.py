@@ -44,3 +44,12 @@ def test_chunked_fold_matches_sequential(spark):
     )
     want = _sequential([(v, c, t, cap + 1000, a, cap) for v, c, t, s, a, cap in rows], False)
     assert got == want
+
+
+def test_chunked_fold_of_a_huge_stock(spark):
+    df = _calls(spark, 1500, 8)
+    rows = [tuple(r) for r in df.collect()]
+    for stock in (10**9, 2_000):  # never sold out, and sold out in a later chunk
+        sells = df.selectExpr("van", "call_id", "ts", f"bigint({stock}) as stock", "-amount as d", "bigint(0) as floor")
+        got = dict(fold_levels(sells, ["van"], "stock", "d", "floor", None, hot_calls=300, chunk_calls=200).collect())
+        assert got == _sequential([(v, c, t, stock, a, cap) for v, c, t, _, a, cap in rows], False)
