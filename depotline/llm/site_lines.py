@@ -1,19 +1,33 @@
 """Removal of boilerplate lines by how often they recur within their own site.
 
 Per host, the pages that contain a line are divided by all pages of the host.
-Lines above a ratio are menus, footers and notices and are dropped. Pages with
-the same text count once, so many copies of one page do not make its lines
-boilerplate, and a page that would lose most of its characters is left whole:
-it is a copy of another page, which near-duplicate removal treats better.
+Lines above a ratio are menus, footers and notices and are dropped from every
+page. Near copies count as one page, so many copies of a page do not make its
+lines boilerplate. They are told by sketches: the hashes of a page's short
+passages are dealt to bins, and the smallest of each bin is kept. The share of
+bins in which two sketches agree estimates the share of passages in common.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotline.functions.components import connected_components
+from depotline.llm.arrow_text import blocks, text_bytes
 from depotline.sources.state import cut_lineage
 
+BINS = 32
+#: Bins are looked up in bands: near copies agree in all bins of one band at least.
+BANDS = 8
+BAND_BYTES = 2 * BINS // BANDS
+#: Masks that keep the first 0 to 8 bytes of a word.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -23,19 +37,86 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate(documents: DataFrame, text: str = "text", host: str = "source", max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+def sketches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One row of `BINS` 2-byte values per text; 0 marks an empty bin.
+
+    A passage is the 16 bytes from the start of a word, or from any character of
+    three bytes or more, as many scripts put no spaces between words.
+    """
+    space = data <= 32
+    begins = ~space
+    begins[1:] &= space[:-1]
+    filled = offsets[:-1][offsets[:-1] < offsets[1:]]
+    begins[filled] = ~space[filled]
+    starts = np.flatnonzero(begins | (data >= 0xE0))
+    texts = np.searchsorted(offsets, starts, "right") - 1
+    left = offsets[texts + 1] - starts
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    words = np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
+    low = words[starts] & FIRST_BYTES[np.minimum(left, 8)]
+    high = words[starts + 8 * (left > 8)] & FIRST_BYTES[np.clip(left - 8, 0, 8)]
+    hashes = low * np.uint64(0x9E3779B97F4A7C15)
+    hashes = (hashes ^ hashes >> np.uint64(32) ^ high) * np.uint64(0xC2B2AE3D27D4EB4F)
+    hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0x165667B19E3779F9)
+    hashes ^= hashes >> np.uint64(32)
+    smallest = np.full((len(offsets) - 1) * BINS, np.iinfo(np.uint64).max)
+    np.minimum.at(smallest, texts * BINS + (hashes % np.uint64(BINS)).astype(np.int64), hashes)
+    values = np.maximum(smallest >> np.uint64(5) & np.uint64(0xFFFF), np.uint64(1))
+    return np.where(smallest == np.iinfo(np.uint64).max, 0, values).astype("<u2").reshape(-1, BINS)
+
+
+def _sketch(text: Column) -> Column:
+    @F.arrow_udf("binary")
+    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            data, offsets = text_bytes(texts)
+            rows = [sketches(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in blocks(offsets, 1 << 20)]
+            yield pa.array([row.tobytes() for part in rows for row in part], pa.binary())
+
+    return sketch(text)
+
+
+def _alike(one: Column, other: Column, min_share: float) -> Column:
+    """Whether two sketches agree in `min_share` of the bins that either fills."""
+
+    @F.arrow_udf("boolean")
+    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(side.to_pylist()), "<u2").reshape(-1, BINS) for side in (a, b))
+        return pa.array(((x == y) & (x > 0)).sum(1) >= min_share * ((x | y) > 0).sum(1))
+
+    return alike(one, other)
+
+
+def _copies(pages: DataFrame, min_share: float) -> DataFrame:
+    """`node` and `component` of the sketches (`page`, `sketch`) that have near copies."""
+    different = pages.select("page", "sketch").distinct()
+    parts = [F.substring("sketch", BAND_BYTES * i + 1, BAND_BYTES) for i in range(BANDS)]
+    keys = F.array(*[F.when(part != F.lit(bytes(BAND_BYTES)), F.xxhash64(F.lit(i), part)) for i, part in enumerate(parts)])
+    bands = cut_lineage(different.select("page", F.explode(F.array_compact(keys)).alias("band")))
+    # Comparing with one page per band keeps the pairs as few as the pages.
+    first = bands.groupBy("band").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "first")
+    pairs = bands.join(first, "band").where("page != first").select("page", "first").distinct()
+    other = different.select(F.col("page").alias("first"), F.col("sketch").alias("first_sketch"))
+    links = pairs.join(different, "page").join(other, "first").where(_alike(F.col("sketch"), F.col("first_sketch"), min_share))
+    return connected_components(links, "page", "first")
+
+
+def boilerplate(documents: DataFrame, text: str = "text", host: str = "source", max_ratio: float = 0.05, min_pages: int = 5, min_share: float = 0.7) -> DataFrame:
     """One row per host (`host`) that has boilerplate, with its line keys (`keys`).
 
     A line is boilerplate on more than `max_ratio` of the host's pages and on
     `min_pages` at least. A host's list is short: a page with n lines can hold no
     more than n / max_ratio such lines on average. Rows without a host form one host.
+    Pages that share `min_share` of their passages are near copies and count once.
     """
     pages = documents.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("text")).where("text is not null")
     lines = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _line_key))
-    different = pages.select("host", F.xxhash64("text", F.length("text")).alias("page"), lines.alias("lines")).groupBy("host", "page").agg(F.first("lines").alias("lines"))
+    pages = cut_lineage(pages.select("host", lines.alias("lines"), _sketch(F.col("text")).alias("sketch")).withColumn("page", F.xxhash64("sketch")))
+    copies = cut_lineage(_copies(pages, min_share))
+    grouped = pages.join(copies, pages["page"] == copies["node"], "left").select("host", F.coalesce("component", "page").alias("page"), "lines")
     # A null line key counts the page itself, so one aggregate serves both counts.
     counts = (
-        different.select("host", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "lines")).alias("line"))
+        grouped.select("host", "page", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "lines")).alias("line")).distinct()
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("pages"))
         .where((F.col("pages") >= min_pages) | F.col("line").isNull())
     )
@@ -46,12 +127,12 @@ def boilerplate(documents: DataFrame, text: str = "text", host: str = "source",
 
 def drop_boilerplate(
     documents: DataFrame, text: str = "text", host: str = "source",
-    max_ratio: float = 0.05, min_pages: int = 5, max_loss: float = 0.5,
+    max_ratio: float = 0.05, min_pages: int = 5,
 ) -> DataFrame:
     """All rows and columns of `documents`, with boilerplate lines cut from `text`, and `lines_removed`.
 
-    Null and empty texts stay as they are, with 0 lines removed. A page that would
-    lose more than `max_loss` of its characters keeps them all.
+    Null and empty texts stay as they are, with 0 lines removed. A page of nothing but
+    boilerplate becomes empty.
     """
     # Written first: Spark then knows its size and moves the texts only if it is large.
     found = cut_lineage(boilerplate(documents, text, host, max_ratio, min_pages))
@@ -59,9 +140,8 @@ def drop_boilerplate(
     joined = documents.join(found, F.coalesce(documents[host].cast("string"), F.lit("")) == F.col("_host"), "left")
     lines = _lines(F.col(text))
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("_keys", _line_key(x)))
-    shorter = F.when(F.col("_keys").isNotNull() & F.col(text).isNotNull(), F.array_join(kept, "\n"))
-    cut = joined.withColumn("_short", shorter)
-    use = F.col("_short").isNotNull() & (F.length("_short") >= (1 - max_loss) * F.length(text))
-    removed = F.when(use, F.size(lines) - F.size(_lines(F.col("_short")))).otherwise(0)
-    columns = [F.when(use, F.col("_short")).otherwise(F.col(text)).alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns if c != "lines_removed"]
-    return cut.select(*columns, removed.alias("lines_removed"))
+    cut = F.col("_keys").isNotNull() & F.col(text).isNotNull()
+    joined = joined.withColumn("_kept", F.when(cut, kept))
+    removed = F.when(cut, F.size(lines) - F.size("_kept")).otherwise(0)
+    columns = [F.when(cut, F.array_join("_kept", "\n")).otherwise(F.col(text)).alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns if c != "lines_removed"]
+    return joined.select(*columns, removed.alias("lines_removed"))

@@ -166,6 +166,19 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert site_lines.drop_boilerplate(df.limit(0)).count() == 0
 
 
+def test_boilerplate_goes_from_short_pages_and_near_copies(spark):
+    menu = "home news shop contact imprint and the terms of use of this site"
+    own = [words(i, 30) for i in range(60)] + ["short page", ""]
+    lines = [words(200 + i, 12) for i in range(5)]
+    for i in range(25):
+        changed = lines[i % 5].split()
+        changed[i % 12] = f"changed{i}"
+        own.append("\n".join([*lines[: i % 5], " ".join(changed), *lines[i % 5 + 1 :]]))
+    df = documents(spark, [f"{menu}\n{text}" for text in own] + [menu])
+    found = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in site_lines.drop_boilerplate(df).collect()}
+    assert found == {i: (text, 1) for i, text in enumerate([*own, ""])}
+
+
 def test_simhash_groups_equal_all_comparisons(spark):
     base = words(7, 200).split()
     texts = [*ODD_TEXTS, *(" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 200, 9)), *(words(i, 50) for i in range(20))]
