@@ -101,12 +101,13 @@ def _copies(pages: DataFrame, min_share: float) -> DataFrame:
     return connected_components(links, "page", "first")
 
 
-def boilerplate(documents: DataFrame, text: str = "text", host: str = "source", max_ratio: float = 0.05, min_pages: int = 5, min_share: float = 0.7) -> DataFrame:
+def boilerplate(documents: DataFrame, text: str = "text", host: str = "source", max_ratio: float = 0.05, min_pages: int = 2, min_share: float = 0.7) -> DataFrame:
     """One row per host (`host`) that has boilerplate, with its line keys (`keys`).
 
     A line is boilerplate on more than `max_ratio` of the host's pages and on
-    `min_pages` at least. A host's list is short: a page with n lines can hold no
-    more than n / max_ratio such lines on average. Rows without a host form one host.
+    `min_pages` at least: on a single page nothing recurs. A host's list is short:
+    a page with n lines can hold no more than n / max_ratio such lines on average.
+    Rows without a host form one host.
     Pages that share `min_share` of their passages are near copies and count once.
     """
     pages = documents.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("text")).where("text is not null")
@@ -127,7 +128,7 @@ def boilerplate(documents: DataFrame, text: str = "text", host: str = "source",
 
 def drop_boilerplate(
     documents: DataFrame, text: str = "text", host: str = "source",
-    max_ratio: float = 0.05, min_pages: int = 5,
+    max_ratio: float = 0.05, min_pages: int = 2,
 ) -> DataFrame:
     """All rows and columns of `documents`, with boilerplate lines cut from `text`, and `lines_removed`.
 

@@ -179,6 +179,11 @@ def test_boilerplate_goes_from_short_pages_and_near_copies(spark):
     assert found == {i: (text, 1) for i, text in enumerate([*own, ""])}
 
 
+def test_boilerplate_goes_from_small_sites(spark):
+    df = documents(spark, [f"{words(i, 30)}\nfoot" for i in range(2)])
+    assert {r["text"] for r in site_lines.drop_boilerplate(df).collect()} == {words(0, 30), words(1, 30)}
+
+
 def test_simhash_groups_equal_all_comparisons(spark):
     base = words(7, 200).split()
     texts = [*ODD_TEXTS, *(" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 200, 9)), *(words(i, 50) for i in range(20))]
