@@ -3,7 +3,7 @@
 Every stage takes (spark, documents, folder of the tables) and returns the rows
 it keeps with the columns of `documents`; the last returns token ids. Empty tables
 pass through all stages. Repeated rows and null texts are allowed: the first stage
-drops documents without a letter, and near-duplicate removal keeps one of equal rows.
+drops documents whose language cannot be told, and near-duplicate removal keeps one of equal rows.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ def _like(documents: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told: all that have a letter."""
+    """Documents whose language can be told: they have a letter and are not ambiguous."""
     model = language_id.fit(documents)
     if model is None:  # no labelled row to learn from
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    return documents.where(language_id.identify(F.col("text"), model)["lang"] != language_id.UNDETERMINED)
+    return documents.where(~language_id.identify(F.col("text"), model)["ambiguous"])  # undetermined texts are, too
 
 
 def without_boilerplate(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Every language gets a codeword of bits. One binary classifier per bit tells
 the languages with a 1 from those with a 0 by the letter trigrams of the whole
 text. Decoding adds up each classifier's loss against every codeword and picks
-the language that loses least; a close second marks the text as ambiguous.
+the language that loses least. Whether a text is ambiguous is judged by its
+average evidence, as the sum over a long text favours one language by chance.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ LETTER[128:] = 27 + np.arange(128) % 37
 ASCII_LETTER = np.zeros(256, bool)
 ASCII_LETTER[65:91] = ASCII_LETTER[97:123] = True
 TRIGRAMS = 1 << 18
+#: The score counts the evidence of a longer text as that of so many average trigrams.
+SCORED_TRIGRAMS = 5
 
 
 def trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -75,11 +78,13 @@ class LanguageModel:
         return out
 
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best language's number and its share of the decoded weight (0 to 1)."""
+        """The best language's number and its share of the decoded weight (0 to 1), whatever the text's length."""
         signs = 2.0 * self.code - 1
-        loss = np.logaddexp(0, -self.margins(data, offsets)[:, None, :] * signs).mean(2)
+        margins = self.margins(data, offsets)
+        best = np.logaddexp(0, -margins[:, None, :] * signs).mean(2).argmin(1)
+        margins *= (SCORED_TRIGRAMS / np.maximum(np.diff(offsets), SCORED_TRIGRAMS))[:, None]
+        loss = np.logaddexp(0, -margins[:, None, :] * signs).mean(2)
         weight = np.exp(loss.min(1, keepdims=True) - loss)
-        best = loss.argmin(1)
         return best, weight[np.arange(len(best)), best] / weight.sum(1)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from tests.llm.test_text_operators import DOCUMENTS, ODD_TEXTS, words
 
@@ -22,3 +24,15 @@ def test_pipeline_accepts_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_long_texts_of_no_known_language_go(spark):
+    parts = {"xx": ["ka", "to", "mi", "ru"], "yy": ["sch", "ung", "eit", "ver"], "zz": ["eau", "oux", "ment", "tre"]}
+    made = random.Random(4)
+    text = {lang: [" ".join("".join(made.choices(some, k=3)) for _ in range(200)) for _ in range(20)] for lang, some in parts.items()}
+    rows = [(i, t, lang) for lang in parts for i, t in enumerate(text[lang])]
+    # Made-up texts of random letters: each favours some language a little, and the more the longer it is.
+    mixed = [(100 + i, "".join(made.choices("katomiruschngev ", k=3_000)), None) for i in range(5)]
+    df = spark.createDataFrame(rows + mixed, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, df, "").collect()
+    assert sorted(r["text"] for r in kept) == sorted(t for _, t, _ in rows)
