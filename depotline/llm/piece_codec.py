@@ -7,13 +7,12 @@ merged first, the leftmost on a tie, until no pair forms a piece. Short chunks
 of a batch run through their agendas side by side in numpy; long ones use a
 heap. Characters outside the vocabulary become byte pieces. The chunks that a
 batch adds are also encoded by the sentencepiece library in one call; should
-the two ever differ, the library's ids are used and a warning is logged.
+the two ever differ, an error is raised.
 """
 
 from __future__ import annotations
 
 import heapq
-import logging
 import os
 import re
 from collections.abc import Iterator
@@ -183,14 +182,13 @@ class PieceCodec:
             out[i] = self._merge_alone([int(self.characters[ord(c)]) for c in chunks[i].replace(" ", SPACE)])
         return [ids if max(ids, default=0) < CHARACTER else [x for s in ids for x in self._as_ids(s)] for ids in out]
 
-    def _checked(self, chunks: list[str], ids: list[list[int]]) -> list[list[int]]:
-        """Compare with the library: a line end before a chunk keeps its first symbol apart."""
+    def _check(self, chunks: list[str], ids: list[list[int]]) -> None:
+        """Raise an error if the library's ids differ: a line end before a chunk keeps its first symbol apart."""
         lead = len(self.library.encode("\n"))
         theirs = [x[lead:] for x in self.library.encode(["\n" + c for c in chunks], num_threads=1)]
         if theirs != ids:
-            differing = sum(a != b for a, b in zip(theirs, ids))
-            logging.getLogger(__name__).warning("%d chunks differ from the sentencepiece library", differing)
-        return theirs
+            differing = [c for c, a, b in zip(chunks, theirs, ids) if a != b]
+            raise ValueError(f"{len(differing)} chunks differ from the sentencepiece library, the first at {differing[0][:40]!r}")
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts end to end, each closed by the end id, and the texts' offsets."""
@@ -200,7 +198,8 @@ class PieceCodec:
         chunks = list(chain.from_iterable(cut))
         new = list(set(chunks).difference(self.number))
         if new:
-            ids = self._checked(new, self.encode_chunks(new))
+            ids = self.encode_chunks(new)
+            self._check(new, ids)
             lengths = np.array([len(x) for x in ids], np.int64)
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])

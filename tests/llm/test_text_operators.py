@@ -110,6 +110,14 @@ def test_long_and_short_agendas_agree():
     assert codec.encode_chunks(chunks) == codec.encode_chunks(chunks, short=0)
 
 
+def test_a_wrong_agenda_is_an_error(monkeypatch):
+    with open(piece_codec.os.path.join(piece_codec.os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = piece_codec.PieceCodec(file.read())
+    monkeypatch.setattr(codec, "encode_chunks", lambda chunks: [[5]] * len(chunks))
+    with pytest.raises(ValueError, match="differ"):
+        codec.encode(["some words"])
+
+
 def test_pseudonyms_keep_format_and_can_be_undone(spark):
     # Invented values.
     text = "card 4111 1111 1111 1111, not 4111111111111112; jo.doe7@mail.example.org, +1 (212) 555-0199; 10.0.0.7 2024-02-29 2024-02-30 key = \"a81bc81bdeadbeef00\""
