@@ -34,10 +34,16 @@ def without_boilerplate(spark: SparkSession, documents: DataFrame, folder: str)
 
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = simhash_links.near_duplicate_groups(documents)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One row of every near-duplicate group: the first with the smallest id, or without one if none has an id.
+
+    Rows are told apart by a number of their own, as ids may repeat or be missing.
+    """
+    # Written, so that a row keeps its number.
+    rows = cut_lineage(documents.withColumn("_row", F.monotonically_increasing_id()))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = simhash_links.near_duplicate_groups(rows.select(order.alias("place"), "text"), key="place")
+    first = groups.where("place._row = component_id._row").select("place._row")
+    return rows.join(first, "_row", "left_semi").drop("_row")
 
 
 def without_benchmark(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

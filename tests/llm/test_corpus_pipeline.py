@@ -36,3 +36,11 @@ def test_long_texts_of_no_known_language_go(spark):
     df = spark.createDataFrame(rows + mixed, "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, df, "").collect()
     assert sorted(r["text"] for r in kept) == sorted(t for _, t, _ in rows)
+
+
+def test_one_row_per_group_with_missing_and_repeated_ids(spark):
+    a, b, c, d = (words(i, 80) for i in range(4))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (9, a), (8, a)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.without_near_duplicates(spark, df, "").collect()]
+    assert sorted(kept, key=str) == sorted([(8, a), (None, b), (7, c), (7, d)], key=str)
