@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from depotline.llm import (
     language_id, passage_leaks, piece_codec, pseudonyms, quality_sampling, repeated_passages, simhash_links, site_lines,
-    url_rules, vector_search,
+    toxicity, url_rules, vector_search,
 )
 
 #: Sites and sections of the crawl to keep or leave out: verdict, host, path.
@@ -95,6 +95,17 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     return quality_sampling.resample(_read(spark, folder, "documents"), labels.where("good"), share)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic; a fifth of them, told by a hash, is never learned from.
+
+    Columns: doc_id, held_out, score (0 to 1), predicted (1 from a score of 0.5 on).
+    """
+    documents = _read(spark, folder, "documents").select("doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
+    known = documents.where("not held_out").join(_read(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    scored = documents.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), toxicity.fit(known)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data replaced by pseudonyms: doc_id, text, values.
 
