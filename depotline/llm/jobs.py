@@ -100,9 +100,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: doc_id, held_out, score (0 to 1), predicted (1 from a score of 0.5 on).
     """
-    documents = _read(spark, folder, "documents").select("doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
-    known = documents.where("not held_out").join(_read(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = documents.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), toxicity.fit(known)).alias("score"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = _read(spark, folder, "documents")
+    model = toxicity.fit(documents, _read(spark, folder, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

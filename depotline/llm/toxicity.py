@@ -10,7 +10,7 @@ shares most n-grams, and so its score, with the known spelling.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -99,36 +99,34 @@ def _gram_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(
-    labels: np.ndarray, rows: list[np.ndarray], shares: list[np.ndarray], size: int = 8, least_texts: int = 30,
+    labels: np.ndarray, sizes: np.ndarray, grams: np.ndarray, shares: np.ndarray, size: int = 8, least_texts: int = 30,
     steps: int = 200, batch: int = 256, rate: float = 0.3, seed: int = 1,
 ) -> ToxicityModel:
     """Learn n-gram vectors and softmax together by gradient descent with momentum.
 
-    Row i holds the n-grams `rows[i]` with the shares `shares[i]`. N-grams of fewer than
+    Text i holds the next `sizes[i]` of `grams`, each with its share of the text. N-grams of fewer than
     `least_texts` texts (fewer if there are not ten times as many of the rarer label) keep a
     zero vector: by chance alone, most of them occur in texts of one kind only. A common
     n-gram's vector is kept shorter, by the root of its mean share.
     """
     random = np.random.default_rng(seed)
-    sizes = np.array([len(r) for r in rows])
-    grams, values = np.concatenate(rows), np.concatenate(shares)
     enough = np.clip(np.bincount(labels, minlength=2).min() // 10, 2, least_texts)
     known = np.flatnonzero(np.bincount(grams, minlength=BUCKETS) >= enough)
     column = np.full(BUCKETS, -1, np.int32)
     column[known] = np.arange(len(known))
-    scale = (1 / np.sqrt(np.bincount(grams, values, BUCKETS)[known] / len(rows))).astype(np.float32)
-    grams, owners = column[grams], np.repeat(np.arange(len(rows)), sizes)
+    scale = (1 / np.sqrt(np.bincount(grams, shares, BUCKETS)[known] / len(labels))).astype(np.float32)
+    grams = column[grams]
     kept = grams >= 0
-    grams, values = grams[kept], values[kept]
+    bounds = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(sizes)])]
+    grams, values = grams[kept], shares[kept]
     values *= scale[grams]
-    bounds = np.concatenate([[0], np.cumsum(np.bincount(owners[kept], minlength=len(rows)))])
     vectors = random.normal(0, 0.01, (len(known), size)).astype(np.float32)
     weights = random.normal(0, 0.3, (size, 2)).astype(np.float32)
     bias = np.log(np.bincount(labels, minlength=2) + 1.0).astype(np.float32)
     moving = [np.zeros_like(p) for p in (vectors, weights, bias)]
-    epochs = -(-steps * batch // len(rows))
+    epochs = -(-steps * batch // len(labels))
     for epoch in range(epochs):
-        order = random.permutation(len(rows))
+        order = random.permutation(len(labels))
         for first in range(0, len(order), batch):
             chosen = order[first : first + batch]
             lengths = bounds[chosen + 1] - bounds[chosen]
@@ -151,30 +149,31 @@ def train(
 
 
 def fit(
-    documents: DataFrame, label: str = "toxic", text: str = "text", key: str = "doc_id", sample_per_class: int = 5_000,
+    documents: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text", key: str = "doc_id", sample_per_class: int = 2_500,
 ) -> ToxicityModel | None:
-    """Learn from rows labelled 0 or 1; None unless both labels occur.
+    """Learn from `documents` whose `key` is in `labels` with a 0 or 1; None unless both occur.
 
-    At most about `sample_per_class` rows of each label are read, chosen by a hash of
-    `key`. Only their n-gram shares reach the process that trains. Rows without a
-    label or a text teach nothing, repeated rows count each time.
+    About `sample_per_class` keys of each label at most are read, chosen by a hash, and
+    only the n-gram shares of their texts reach the process that trains. A key that has both labels
+    counts as 1. Of several texts with one key, the first in order is read; null texts teach nothing.
     """
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where("text is not null and label in (0, 1)")
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    known = labels.groupBy(F.col(key).alias("key")).agg(F.max(F.col(label).cast("int")).alias("label")).where("label in (0, 1)")
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return None
     share = F.when(F.col("label") == 1, min(1.0, sample_per_class / sizes[1])).otherwise(min(1.0, sample_per_class / sizes[0]))
-    chosen = rows.where(F.pmod(F.xxhash64("key", F.lit("toxicity sample")), F.lit(1_000_000)) < share * 1_000_000)
-    table = chosen.select("text", "label").mapInArrow(_gram_shares, "label int, grams array<int>, shares array<float>").toArrow()
-    labels = table["label"].to_numpy().astype(np.int64)
-    if len(set(labels.tolist())) < 2:
+    chosen = known.where(F.pmod(F.xxhash64("key", F.lit("toxicity sample")), F.lit(1_000_000)) < share * 1_000_000)
+    # The sample is small enough to send to every task, so that no other text moves.
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
+    rows = rows.groupBy("key", "label").agg(F.min("text").alias("text")).where("text is not null")
+    table = rows.select("text", "label").mapInArrow(_gram_shares, "label int, grams array<int>, shares array<float>").toArrow()
+    classes = table["label"].to_numpy().astype(np.int64)
+    if len(set(classes.tolist())) < 2:
         return None
-
-    def parts(name: str) -> list[np.ndarray]:
-        return [part.values.to_numpy() for chunk in table[name].chunks for part in chunk]
-
-    return train(labels, parts("grams"), parts("shares"))
+    grams = table["grams"].combine_chunks()
+    model = train(classes, np.diff(grams.offsets.to_numpy()), grams.flatten().to_numpy(), table["shares"].combine_chunks().flatten().to_numpy())
+    # The rarer label fills more of the sample than of the labels; the bias makes up for that.
+    return replace(model, bias=model.bias + np.log([sizes[0], sizes[1]]) - np.log(np.bincount(classes)))
 
 
 def toxicity(text: Column, model: ToxicityModel | None) -> Column:

@@ -95,7 +95,9 @@ def test_toxicity_of_held_out_texts_and_new_spellings(spark):
             words[:: 12] = made.choices(["wertlosig", "drecksack", "schwachkopf"], k=len(words[:: 12]))
         rows.append((i, " ".join(words), int(i % 5 == 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit(table.where("doc_id < 400").union(table.selectExpr("doc_id", "cast(null as string)", "toxic").limit(3)))
+    unread = table.selectExpr("doc_id + 1000 as doc_id", "cast(null as string) as text", "toxic").limit(3)
+    labels = table.union(unread).where("doc_id < 400 or doc_id >= 1000").select("doc_id", "toxic")
+    model = toxicity.fit(table.union(unread).drop("toxic"), labels.union(labels))
     scored = table.where("doc_id >= 400").select("toxic", toxicity.toxicity(F.col("text"), model).alias("score")).collect()
     assert sum((r["score"] >= 0.5) == bool(r["toxic"]) for r in scored) >= 0.97 * len(scored)
     misspelt = " ".join(plain[:20] + ["drecksak", "schwachkopff"])
@@ -107,5 +109,5 @@ def test_toxicity_of_held_out_texts_and_new_spellings(spark):
 
 def test_toxicity_without_two_labels_scores_zero(spark):
     table = spark.createDataFrame([(1, "a b c", 0), (2, "d", None)], "doc_id long, text string, toxic int")
-    assert toxicity.fit(table) is None and toxicity.fit(table.limit(0)) is None
+    assert toxicity.fit(table, table) is None and toxicity.fit(table, table.limit(0)) is None
     assert [r[0] for r in table.select(toxicity.toxicity(F.col("text"), None)).collect()] == [0.0, 0.0]
