@@ -80,11 +80,13 @@ class PassageIndex:
             enough = counts >= self.least[owner[order[starts]]]
             for start, n in zip(starts[enough], counts[enough]):
                 shared = np.bincount(self.place[hits[order[start : start + n]]])
-                passage, ends = int(owner[order[start]]), at[order[[start, start + n - 1]]]
+                passage = int(owner[order[start]])
                 if np.count_nonzero(shared) < self.least[passage]:  # one q-gram of the passage, met often
                     continue
                 low = int(band[order[start]] * 2 * step[order[start]] - half * step[order[start]] - self.lengths.max())
-                for text in np.unique(np.searchsorted(offsets, ends, "right") - 1):
+                # A band crosses all texts that its hits lie in; a copy brings enough hits of its own.
+                texts, own = np.unique(np.searchsorted(offsets, at[order[start : start + n]], "right") - 1, return_counts=True)
+                for text in texts[own >= self.least[passage]]:
                     candidates.add((int(text), passage, low))
         return self._align(data, offsets, sorted(candidates))
 

@@ -36,8 +36,8 @@ def _after_scheme(url: Column) -> Column:
 
 
 def _key(labels: Column, path: Column) -> Column:
-    """Reversed labels end with a space, which sorts before all that a host or path may add."""
-    return F.concat(F.array_join(F.reverse(labels), ","), F.lit(" "), path)
+    """Reversed labels and the path, set apart by characters that end a host, so that none can hold them."""
+    return F.concat(F.array_join(F.reverse(labels), "#"), F.lit("?"), path)
 
 
 def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str = ALLOW, spread: int = 32) -> DataFrame:
@@ -51,7 +51,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     rules = rules.groupBy("host", "path").agg(F.max("verdict").alias("verdict")).where("host is not null and path is not null and verdict is not null")
     deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 0
     added = ["host", "path", "rule", "verdict"]
-    parsed = urls.select(*(F.col(f"`{c}`") for c in urls.columns if c not in added or c == url), url_host(F.col(url)).alias("_host"), url_path(F.col(url)).alias("_path"))
+    kept = F.struct(F.lit(0), *(F.col(f"`{c}`") for c in urls.columns if c not in added))
+    parsed = urls.select(kept.alias("row"), url_host(F.col(url)).alias("_host"), url_path(F.col(url)).alias("_path"))
     labels = F.split("_host", r"\.", -1)
     levels = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max(deepest, 1))))
     targets = parsed.select("_host", "_path").distinct().withColumn("level", F.explode(levels)).select(
@@ -63,8 +64,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     swept = together.repartition("site", "part").sortWithinPartitions("part", "key", F.col("verdict").isNull()).mapInArrow(_sweep, "host string, path string, rule string, verdict string, length int, own int")
     best = swept.groupBy(F.col("host").alias("_host"), F.col("path").alias("_path")).agg(F.max(F.struct("length", "own", "rule", "verdict")).alias("best"))
     judged = parsed.join(best, ["_host", "_path"], "left")
-    kept = [F.col(f"`{c}`") for c in urls.columns if c not in added]
-    return judged.select(*kept, F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+    own = [F.col("row").getField(c).alias(c) for c in urls.columns if c not in added]
+    return judged.select(*own, F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -152,10 +152,10 @@ def test_permutation_meets_every_value_once(size):
 
 def test_url_rules_equal_direct_matching(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("allow", "a.example.org", "/es/x"), ("block", "com", "/de"), ("allow", "com", "/de/ok"), ("block", "com", "/de/ok")]
-    urls = [None, "", "no scheme", "http://", "HTTP://A.Example.ORG/es/xy?q#f", "x://example.org/es/", "x://example.orgs/es/", "x://com/de/ok", "x://b.com/de/no", "x://b.com?/de", "x://org", "x://org/", "x://org/", "a://b://org/", "x://.org//", "x://a..com/de"]
-    df = spark.createDataFrame([(i, u, "r") for i, u in enumerate(urls)], "page_id long, url string, rule string")
+    urls = [None, "", "no scheme", "http://", "HTTP://A.Example.ORG/es/xy?q#f", "x://example.org/es/", "x://example.orgs/es/", "x://com/de/ok", "x://b.com/de/no", "x://b.com?/de", "x://org", "x://org/", "x://org/", "a://b://org/", "x://.org//", "x://a..com/de", "x://org,example/es/x", "x://org example/es/x", "x://example#org/es/x"]
+    df = spark.createDataFrame([(i, u, "r", "h", "p") for i, u in enumerate(urls)], "page_id long, url string, rule string, _host string, _path string")
     found = url_rules.judge_urls(df, spark.createDataFrame(rules, "verdict string, host string, path string"))
-    assert found.count() == len(urls)
+    assert found.count() == found.where("_host = 'h' and _path = 'p'").count() == len(urls)
     for r in found.collect():
         host, path = re.match(r"([^/?#]*)([^?#]*)", (urls[r["page_id"]] or "").partition("://")[2]).groups()
         host = host.lower()
@@ -236,6 +236,14 @@ def test_edited_passages_are_found(spark):
     assert passage_leaks.find_passages(documents(spark, texts), benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_a_copy_between_texts_that_hold_its_ends_is_found(spark):
+    passage = words(500, 40)
+    texts = [words(1, 20) + " " + passage[:12], passage, passage[-12:] + " " + words(3, 30)] * 20
+    benchmark = spark.createDataFrame([(7, passage)], "item_id long, text string")
+    found = passage_leaks.find_passages(documents(spark, texts).coalesce(1), benchmark).where("size(leaks) > 0")
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(1, 60, 3))
+
+
 def test_good_texts_are_drawn(spark):
     texts = [words(i, 60) for i in range(60)] + ["### $$ " + words(i, 5).replace(" ", "$ ") * 9 for i in range(60)] + ODD_TEXTS
     df = documents(spark, texts)
