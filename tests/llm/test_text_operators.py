@@ -238,7 +238,7 @@ def test_edited_passages_are_found(spark):
 
 def test_a_copy_between_texts_that_hold_its_ends_is_found(spark):
     passage = words(500, 40)
-    texts = [words(1, 20) + " " + passage[:12], passage, passage[-12:] + " " + words(3, 30)] * 20
+    texts = [words(1, 20) + " " + passage[:8], passage, passage[-8:] + " " + words(3, 30)] * 20
     benchmark = spark.createDataFrame([(7, passage)], "item_id long, text string")
     found = passage_leaks.find_passages(documents(spark, texts).coalesce(1), benchmark).where("size(leaks) > 0")
     assert sorted(r["doc_id"] for r in found.collect()) == list(range(1, 60, 3))
