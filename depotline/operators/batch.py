@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotline.sources.state import cut_lineage, State, shared_folder
@@ -105,6 +105,30 @@ def earlier(col: str) -> Column:
     return F.col(col).isNotNull() & (F.col("ord") > F.col(col))
 
 
+def sum_of_others(df: DataFrame, key: str, own: str, value: str, out: str) -> DataFrame:
+    """Add `out`: the sum of `value` over earlier rows, by (ord, _kind), with the same `key` but another `own` value.
+
+    A busy key is summed in two levels, so that it is spread over as many tasks as it
+    has days: within each day by windows over its rows, and across days over one
+    row per day and `own` value.
+    """
+    days = df.withColumn("_day", F.datediff(F.to_date("ord.ts"), F.lit("1970-01-01")))
+
+    def others(columns: list[str], order: list[str], total: str, first: int, last: int, by_range: bool) -> Column:
+        sums = []
+        for part in ([key, *columns], [key, *columns, own]):
+            window = Window.partitionBy(*part).orderBy(*order)
+            frame = window.rangeBetween(first, last) if by_range else window.rowsBetween(first, last)
+            sums.append(F.coalesce(F.sum(total).over(frame), F.lit(0)))
+        return sums[0] - sums[1]
+
+    start = Window.unboundedPreceding
+    per_day = days.groupBy(key, own, "_day").agg(F.sum(value).alias("_sum"))
+    before = per_day.select(key, own, "_day", others([], ["_day"], "_sum", start, -1, True).alias("_before"))
+    today = days.withColumn("_today", others(["_day"], ["ord", "_kind"], value, start, 0, False))
+    return today.join(before, [key, own, "_day"]).withColumn(out, F.col("_before") + F.col("_today")).drop("_day", "_before", "_today")
+
+
 def min_order_other(
     df: DataFrame, rows: DataFrame, group: str, distinct: str, out: str
 ) -> DataFrame:

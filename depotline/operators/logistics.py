@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotline.functions.fuel import with_coordinates
@@ -17,11 +18,12 @@ from depotline.operators.batch import (
     is_true,
     lookup,
     null_argument,
+    sum_of_others,
     too_long,
 )
 from depotline.operators.registry import _accepted, _decided, _outcomes
 from depotline.schema import NAME_LIMIT
-from depotline.sources.state import cut_lineage, State, shared_folder
+from depotline.sources.state import State, cut_lineage
 
 
 def _van_place(b: DataFrame, state: State) -> DataFrame:
@@ -186,64 +188,60 @@ def _leg(from_label, to_label, fx, fy, tx, ty):
     """Fuel between two points in plain Python; None when a point is unknown."""
     if from_label is not None and from_label == to_label:
         return 0
-    if fx is None or tx is None or (isinstance(fx, float) and math.isnan(fx)) or (isinstance(tx, float) and math.isnan(tx)):
+    if fx is None or tx is None:
         return None
     return 1 + math.floor(math.sqrt(float(tx - fx) ** 2 + float(ty - fy) ** 2))
 
 
-def _is_missing(v) -> bool:
-    return v is None or (isinstance(v, float) and math.isnan(v))
-
-
-def _move_scan(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decide one van's drive (and refuel) calls in order, given the other vans' parking."""
-    pdf = pdf.sort_values(["ts", "call_id"], kind="mergesort")
-    first = pdf.iloc[0]
-    pos, px, py = first["_pos0"], first["_px"], first["_py"]
-    fuel = int(first["_fuel0"])
-    home, hx, hy = first["_home"], first["_hx"], first["_hy"]
-    n = len(pdf)
-    reasons = [None] * n
-    used = [None] * n
-    before = [None] * n
-    kinds = pdf["_refuel"].tolist()
-    amounts = pdf["more_fuel"].tolist()
-    dests = pdf["destination"].tolist()
-    dxs, dys = pdf["_dx"].tolist(), pdf["_dy"].tolist()
-    spaces = pdf["_dspace"].tolist()
-    occupied = pdf["_occ"].tolist()
-    for i in range(n):
-        before[i] = pos
-        if kinds[i]:
-            if not _is_missing(pos) and not _is_missing(home) and pos != home:
-                reasons[i] = "not_at_base"
+_MOVE_SCHEMA = (
+    "call_id bigint, ts timestamp_ntz, id string, tag bigint, destination string, _refuel boolean, "
+    "_dyn string, fuel_used bigint, _before string"
+)
+
+
+def _move_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide the drive (and refuel) calls of whole services in order, given the room that other services leave.
+
+    Calls arrive sorted by service and time. Only the places and fuel of one service's
+    vans, and how many of them came to or left each place, are held at a time.
+    """
+    names = [
+        "call_id", "id", "tag", "destination", "_refuel", "more_fuel", "_dx", "_dy", "_room",
+        "_pos0", "_px", "_py", "_fuel0", "_home", "_hx", "_hy",
+    ]
+    service, vans, moved = None, {}, {}
+    for batch in batches:
+        reasons, used, before = [], [], []
+        for _, sid, tag, dest, refuel, amount, dx, dy, room, pos0, px0, py0, fuel0, home, hx, hy in zip(
+            *(batch.column(name).to_pylist() for name in names)
+        ):
+            if sid != service:
+                service, vans, moved = sid, {}, {}
+            pos, px, py, fuel = vans.get(tag) or (pos0, px0, py0, fuel0)
+            reason = leg = None
+            if refuel:
+                if pos is not None and home is not None and pos != home:
+                    reason = "not_at_base"
+                else:
+                    vans[tag] = pos, px, py, fuel + amount
+            elif pos == dest:
+                reason = "already_there"
             else:
-                fuel += int(amounts[i])
-            continue
-        dest = dests[i]
-        if pos == dest:
-            reasons[i] = "already_there"
-            continue
-        out = _leg(pos, dest, px, py, dxs[i], dys[i])
-        back = _leg(dest, home, dxs[i], dys[i], hx, hy)
-        if out is None or back is None or fuel < out + back:
-            reasons[i] = "low_fuel"
-            continue
-        space = spaces[i]
-        if not _is_missing(space) and occupied[i] >= space:
-            reasons[i] = "no_space"
-            continue
-        used[i] = out
-        fuel -= out
-        pos, px, py = dest, dxs[i], dys[i]
-    return pd.DataFrame(
-        {
-            "call_id": pdf["call_id"].to_numpy(),
-            "_dyn": reasons,
-            "fuel_used": pd.array(used, dtype="Int64"),
-            "_before": before,
-        }
-    )
+                leg, back = _leg(pos, dest, px, py, dx, dy), _leg(dest, home, dx, dy, hx, hy)
+                if leg is None or back is None or fuel < leg + back:
+                    reason = "low_fuel"
+                elif room is not None and moved.get(dest, 0) >= room:
+                    reason = "no_space"
+                else:
+                    vans[tag] = dest, dx, dy, fuel - leg
+                    moved[dest] = moved.get(dest, 0) + 1
+                    moved[pos] = moved.get(pos, 0) - 1
+            reasons.append(reason)
+            used.append(None if reason else leg)
+            before.append(pos)
+        kept = [batch.column(name) for name in ("call_id", "ts", "id", "tag", "destination", "_refuel")]
+        made = [pa.array(reasons, pa.string()), pa.array(used, pa.int64()), pa.array(before, pa.string())]
+        yield pa.RecordBatch.from_arrays(kept + made, ["call_id", "ts", "id", "tag", "destination", "_refuel", "_dyn", "fuel_used", "_before"])
 
 
 def _static_drive_checks(state: State, batch: DataFrame) -> DataFrame:
@@ -277,21 +275,37 @@ def _static_refuel_checks(state: State, batch: DataFrame) -> DataFrame:
     ).transform(cut_lineage)
 
 
+def _room_left(asked: DataFrame, decided: DataFrame) -> DataFrame:
+    """`asked`, the calls to limited places, with `room`: how many more of the service's vans fit than came so far.
+
+    Counts the moves of other services before the call. Beyond the size of the
+    service's fleet, the exact number does not matter. The former room is kept in `was`.
+    """
+    moves = decided.where(F.col("_dyn").isNull() & ~F.col("_refuel"))
+    event = ["id", F.struct("ts", "call_id").alias("ord"), F.lit(1).alias("_kind")]
+    came = moves.select(F.col("destination").alias("place"), *event, F.lit(1).alias("_d"))
+    left = moves.select(F.col("_before").alias("place"), *event, F.lit(-1).alias("_d"))
+    # Calls that ask sort before the move of the same call, so each sees only earlier moves.
+    asking = asked.withColumn("_kind", F.lit(0)).withColumn("_d", F.lit(0)).withColumn("was", F.col("room"))
+    stream = asking.unionByName(came.union(left), allowMissingColumns=True)
+    counted = sum_of_others(stream, "place", "id", "_d", "_others").where("_kind = 0")
+    room = F.greatest(-F.col("fleet"), F.least(F.col("fleet"), F.col("space") - F.col("_others")))
+    return counted.withColumn("room", room).select("place", "id", "ord", "space", "fleet", "room", "was")
+
+
 def decide_moves(state: State, drives: DataFrame, refuels: DataFrame | None) -> DataFrame:
     """Decide drive calls (and optionally refuel calls) that passed their static
     checks; returns (call_id, _dyn, fuel_used, _before) per call.
 
     A van's own calls depend on each other through its place and fuel, and
     vans depend on each other only through parking at locations with limited
-    space. A pass computes, from running sums of arrivals and departures per
-    location, whether each destination was full when a call came. Only vans for
-    which such an answer changed since the pass before are folded again, call by
-    call in order (one grouped pandas scan per van). The earliest wrongly decided call is corrected in every pass and
-    stays correct, so the passes reach the one-at-a-time result and stop when
-    no answer changes.
+    space. Vans of one service meet most often, at their base and its customers, so
+    each service is decided in one sorted stream. What other services leave free is taken
+    from the pass before, by running counts of arrivals and departures per
+    location. Only services for which that changed are decided again. The earliest wrongly
+    decided call is corrected in every pass and stays correct, so the passes
+    reach the one-at-a-time result and stop when nothing changes.
     """
-    spark = drives.sparkSession
-    shared_folder(spark)
     vans, locations = state["vans"], state["locations"]
     homes = state["delivery_services"].groupBy("id").agg(F.min("home_base").alias("_home"))
     fleet = (
@@ -306,82 +320,39 @@ def decide_moves(state: State, drives: DataFrame, refuels: DataFrame | None) ->
         F.col("_h_x").alias("_hx"), F.col("_h_y").alias("_hy"),
     )
     calls = with_coordinates(
-        drives.select("call_id", "ts", "ord", "id", "tag", "destination"),
+        drives.select("call_id", "ts", "id", "tag", "destination"),
         "destination",
         locations,
         "_d",
     ).select(
-        "call_id", "ts", "ord", "id", "tag", "destination",
+        "call_id", "ts", "id", "tag", "destination",
         F.col("_d_x").alias("_dx"), F.col("_d_y").alias("_dy"), F.col("_d_space").alias("_dspace"),
         F.lit(False).alias("_refuel"), F.lit(None).cast("bigint").alias("more_fuel"),
     )
     if refuels is not None:
         calls = calls.unionByName(
-            refuels.select(
-                "call_id", "ts", "ord", "id", "tag",
-                F.lit(None).cast("string").alias("destination"),
-                F.lit(None).cast("bigint").alias("_dx"), F.lit(None).cast("bigint").alias("_dy"),
-                F.lit(None).cast("bigint").alias("_dspace"),
-                F.lit(True).alias("_refuel"), "more_fuel",
-            )
+            refuels.select("call_id", "ts", "id", "tag", F.lit(True).alias("_refuel"), "more_fuel"), allowMissingColumns=True
         )
     candidates = calls.join(fleet, ["id", "tag"]).transform(cut_lineage)
     parked = vans.groupBy(F.col("located_at").alias("destination")).agg(F.count(F.lit(1)).alias("_snap"))
-    limited = (
-        candidates.where(~F.col("_refuel") & F.col("_dspace").isNotNull())
-        .select("call_id", "ord", "id", "tag", "destination", "_dspace")
-        .join(parked, "destination", "left")
-        .withColumn("_snap", F.coalesce("_snap", F.lit(0)))
-        .transform(cut_lineage)
-    )
-    schema = "call_id bigint, _dyn string, fuel_used bigint, _before string"
-    # First pass: every van sees the other vans where the snapshot left them.
-    decided = candidates.select("call_id", "ord", "id", "tag", "destination", "_refuel", F.col("_pos0").alias("_before"), F.lit(False).alias("_ok"))
-    answers = None
+    sizes = vans.groupBy("id").agg(F.count(F.lit(1)).alias("_fleet"))
+    sized = candidates.where("_dspace is not null").join(sizes, "id").join(parked, "destination", "left")
+    # First pass: every service sees the others where the snapshot left them.
+    space = F.col("_dspace") - F.coalesce("_snap", F.lit(0))
+    asked = cut_lineage(sized.select(
+        F.col("destination").alias("place"), "id", F.struct("ts", "call_id").alias("ord"), space.alias("space"),
+        F.col("_fleet").alias("fleet"), F.greatest(-F.col("_fleet"), F.least(F.col("_fleet"), space)).alias("room"),
+    ))
+    again, decided = candidates, None
     while True:
-        moves = decided.where(F.col("_ok") & ~F.col("_refuel"))
-        events = moves.select("destination", "ord", F.lit(1).alias("_d")).unionByName(
-            moves.select(F.col("_before").alias("destination"), "ord", F.lit(-1).alias("_d"))
-        )
-        # Queries sort before the move of the same call, so each sees only earlier moves.
-        stream = events.select("destination", "ord", F.lit(1).alias("_kind"), "_d", F.lit(None).cast("bigint").alias("call_id")).unionByName(
-            limited.select("destination", "ord", F.lit(0).alias("_kind"), F.lit(0).alias("_d"), "call_id")
-        )
-        running = stream.withColumn(
-            "_moved",
-            F.sum("_d").over(Window.partitionBy("destination").orderBy("ord", "_kind").rowsBetween(Window.unboundedPreceding, 0)),
-        ).where(F.col("_kind") == 0)
-        own_place = F.when(F.col("_before") == F.col("destination"), 1).otherwise(0)
-        fresh_answers = (
-            limited.join(running.select("call_id", "_moved"), "call_id")
-            .join(decided.select("call_id", "_before"), "call_id")
-            .select("call_id", "id", "tag", (F.col("_snap") + F.col("_moved") - own_place >= F.col("_dspace")).alias("_full"))
-            .transform(cut_lineage)
-        )
-        again = candidates
-        if answers is not None:
-            before = answers.select("call_id", F.col("_full").alias("_was"))
-            affected = (
-                fresh_answers.join(before, "call_id").where(F.col("_full") != F.col("_was"))
-                .select("id", "tag").distinct().transform(cut_lineage)
-            )
-            if affected.isEmpty():
-                break
-            again = candidates.join(affected, ["id", "tag"], "left_semi")
-        answers = fresh_answers
-        told = again.join(answers.select("call_id", "_full"), "call_id", "left").withColumn(
-            "_occ", F.when(F.col("_full"), F.col("_dspace")).otherwise(-1)
-        )
-        rerun = (
-            told.groupBy("id", "tag")
-            .applyInPandas(_move_scan, schema)
-            .join(candidates.select("call_id", "ord", "id", "tag", "destination", "_refuel"), "call_id")
-            .withColumn("_ok", F.col("_dyn").isNull())
-        )
-        if "_dyn" in decided.columns:
-            rerun = rerun.unionByName(decided.join(affected, ["id", "tag"], "left_anti"))
-        decided = rerun.transform(cut_lineage)
-    return decided.select("call_id", "_dyn", "fuel_used", "_before")
+        told = again.join(asked.select(F.col("ord.call_id").alias("call_id"), F.col("room").alias("_room")), "call_id", "left")
+        rerun = told.repartition("id").sortWithinPartitions("id", "ts", "call_id").mapInArrow(_move_scan, _MOVE_SCHEMA)
+        decided = cut_lineage(rerun.union(decided.join(affected, "id", "left_anti").select(rerun.columns)) if decided else rerun)
+        asked = cut_lineage(_room_left(asked, decided))
+        affected = asked.where("room <> was").select("id").distinct()
+        if affected.isEmpty():
+            return decided.select("call_id", "_dyn", "fuel_used", "_before")
+        again = candidates.join(affected, "id", "left_semi")
 
 
 def apply_moves(state: State, decided: DataFrame) -> State:

@@ -13,11 +13,12 @@ from depotline.operators.batch import (
     flag,
     is_true,
     null_argument,
+    sum_of_others,
     too_long,
 )
 from depotline.operators.registry import _accepted, _decided, _outcomes
 from depotline.schema import NAME_LIMIT
-from depotline.sources.state import cut_lineage, State, shared_folder
+from depotline.sources.state import State, cut_lineage
 
 
 def _manages_other(df: DataFrame, services: DataFrame, out: str) -> DataFrame:
@@ -128,8 +129,6 @@ def takeover_van(state: State, batch: DataFrame) -> BatchResult:
     one-at-a-time result. Each pass is a few joins and running sums, with no
     per-van or per-driver collection.
     """
-    spark = batch.sparkSession
-    shared_folder(spark)
     vans, employees = state["vans"], state["employees"]
     b = flag(batch, employees.where(F.col("driver").isNotNull()), [("username", "username")], "_driver")
     b = flag(b, vans, [("id", "id"), ("tag", "tag")], "_van")
@@ -154,54 +153,35 @@ def takeover_van(state: State, batch: DataFrame) -> BatchResult:
     snap_same = vans.where(F.col("driven_by").isNotNull()).groupBy(F.col("driven_by").alias("username"), "id").agg(
         F.count(F.lit(1)).alias("_snap_same")
     )
-    queries = (
+    held = F.coalesce("_snap_total", F.lit(0)) - F.coalesce("_snap_same", F.lit(0))
+    # First guess: every candidate judged against the snapshot alone.
+    decision = (
         candidates.join(snap_total, "username", "left")
         .join(snap_same, ["username", "id"], "left")
-        .select(
-            "call_id",
-            "ord",
-            "username",
-            "id",
-            F.coalesce("_snap_total", F.lit(0)).alias("_snap_total"),
-            F.coalesce("_snap_same", F.lit(0)).alias("_snap_same"),
-        )
+        .select("call_id", "ord", "username", "id", "tag", held.alias("_held"), (held > 0).alias("_elsewhere"))
         .transform(cut_lineage)
     )
-    # First guess: every candidate judged against the snapshot alone.
-    decision = queries.select("call_id", ((F.col("_snap_total") - F.col("_snap_same")) > 0).alias("_elsewhere")).transform(cut_lineage)
     while True:
-        taken = candidates.join(decision.where(~F.col("_elsewhere")), "call_id", "left_semi")
         per_van = Window.partitionBy("id", "tag").orderBy("ord")
-        moves = taken.join(holders, ["id", "tag"], "left").withColumn(
+        moves = decision.where(~F.col("_elsewhere")).join(holders, ["id", "tag"], "left").withColumn(
             "_prev", F.coalesce(F.lag("username").over(per_van), F.col("_holder"))
         )
-        events = moves.select(F.col("username"), "id", "ord", F.lit(1).alias("_d")).unionByName(
-            moves.where(F.col("_prev").isNotNull()).select(F.col("_prev").alias("username"), "id", "ord", F.lit(-1).alias("_d"))
-        )
-        # Queries sort before events of the same call, so each sees only earlier moves.
-        stream = events.select("username", "id", "ord", F.lit(1).alias("_kind"), "_d", F.lit(None).cast("bigint").alias("call_id")).unionByName(
-            queries.select("username", "id", "ord", F.lit(0).alias("_kind"), F.lit(0).alias("_d"), "call_id")
-        )
-        counted = stream.withColumn(
-            "_total", F.sum("_d").over(Window.partitionBy("username").orderBy("ord", "_kind").rowsBetween(Window.unboundedPreceding, 0))
-        ).withColumn(
-            "_same", F.sum("_d").over(Window.partitionBy("username", "id").orderBy("ord", "_kind").rowsBetween(Window.unboundedPreceding, 0))
-        )
-        fresh = (
-            counted.where(F.col("_kind") == 0)
-            .join(queries.select("call_id", "_snap_total", "_snap_same"), "call_id")
-            .select(
-                "call_id",
-                ((F.col("_snap_total") + F.col("_total")) - (F.col("_snap_same") + F.col("_same")) > 0).alias("_elsewhere"),
-            )
+        taken = moves.select("username", "id", "ord", F.lit(1).alias("_kind"), F.lit(1).alias("_d"))
+        lost = moves.where("_prev is not null").select(F.col("_prev").alias("username"), "id", "ord", F.lit(1).alias("_kind"), F.lit(-1).alias("_d"))
+        # Calls that ask sort before the move of the same call, so each sees only earlier moves.
+        asking = decision.withColumn("_kind", F.lit(0)).withColumn("_d", F.lit(0)).withColumn("_was", F.col("_elsewhere"))
+        stream = asking.unionByName(taken.union(lost), allowMissingColumns=True)
+        decision = (
+            sum_of_others(stream, "username", "id", "_d", "_others")
+            .where("_kind = 0")
+            .withColumn("_elsewhere", F.col("_held") + F.col("_others") > 0)
+            .select("call_id", "ord", "username", "id", "tag", "_held", "_elsewhere", "_was")
             .transform(cut_lineage)
         )
-        changed = fresh.join(decision.withColumnRenamed("_elsewhere", "_old"), "call_id").where(
-            F.col("_elsewhere") != F.col("_old")
-        )
-        decision = fresh
-        if changed.isEmpty():
+        if decision.where("_elsewhere <> _was").isEmpty():
             break
+        decision = decision.drop("_was")
+    decision = decision.select("call_id", "_elsewhere")
     decided = _decided(
         b.join(decision, "call_id", "left"),
         F.coalesce(F.col("_static"), F.when(is_true(F.col("_elsewhere")), F.lit("drives_elsewhere"))),
