@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from depotline.operators import intake
 from depotline.operators.operations import OPERATORS
 from depotline.schema import VAN_OPERATIONS
-from depotline.plans import analytics, audits, call_log, forecast, pipeline, reports, training
+from depotline.plans import analytics, audits, call_log, collation, forecast, pipeline, reports, training
 from depotline.streaming import intake_stream
 from depotline.sources.state import State, load_state, materialize, read_table, save_state, work_folder
 
@@ -301,6 +301,15 @@ def apply_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.apply_batches(spark, state, batches, work_folder(spark, "apply_batches"))[0]
 
 
+def collation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls of all operations that are decided differently when text ignores case and accents."""
+    loose = load_state(spark, data_dir, _ALL_TABLES, collation="UNICODE_CI_AI")
+    loose = State({name: materialize(df, spark, name) for name, df in loose.items()})
+    checked = materialize(checked_calls(spark, data_dir), spark, "checked_calls")
+    batches = [(op, intake.operation_batch(checked, op)) for op in OPERATORS]
+    return collation.collation_impact(_state(spark, data_dir, *_ALL_TABLES), loose, batches, "UNICODE_CI_AI")
+
+
 def operations_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refuel, load, drive and sell in stages, then report every service."""
     state = _state(spark, data_dir, "employees", "locations", "businesses", "delivery_services", "vans",

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotline.sources.state import cut_lineage, State, shared_folder
+from depotline.sources.state import State, cut_lineage, one_spelling, shared_folder
 
 OUTCOME_COLUMNS = ("call_id", "accepted", "reason")
 
@@ -301,7 +301,7 @@ def fold_levels(
     cols = list(key) + ["call_id", "ts", start, delta]
     for name, col in (("_low", low), ("_high", high)):
         calls = calls.withColumn(name, F.lit(None).cast("bigint") if col is None else F.col(col))
-    data = calls.select(*cols, "_low", "_high")
+    data = one_spelling(calls.select(*cols, "_low", "_high"), *[[k] for k in key])
 
     sizes = data.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_t0"), F.max("ts").alias("_t1"))
     hot = sizes.where(F.col("_n") > hot_calls)

@@ -23,7 +23,7 @@ from depotline.operators.batch import (
 )
 from depotline.operators.registry import _accepted, _decided, _outcomes
 from depotline.schema import NAME_LIMIT
-from depotline.sources.state import State, cut_lineage
+from depotline.sources.state import State, cut_lineage, one_spelling
 
 
 def _van_place(b: DataFrame, state: State) -> DataFrame:
@@ -333,13 +333,13 @@ def decide_moves(state: State, drives: DataFrame, refuels: DataFrame | None) ->
         calls = calls.unionByName(
             refuels.select("call_id", "ts", "id", "tag", F.lit(True).alias("_refuel"), "more_fuel"), allowMissingColumns=True
         )
-    candidates = calls.join(fleet, ["id", "tag"]).transform(cut_lineage)
-    parked = vans.groupBy(F.col("located_at").alias("destination")).agg(F.count(F.lit(1)).alias("_snap"))
     sizes = vans.groupBy("id").agg(F.count(F.lit(1)).alias("_fleet"))
-    sized = candidates.where("_dspace is not null").join(sizes, "id").join(parked, "destination", "left")
+    parked = vans.groupBy(F.col("located_at").alias("destination")).agg(F.count(F.lit(1)).alias("_snap"))
+    calls = calls.join(fleet, ["id", "tag"]).join(sizes, "id").join(parked, "destination", "left")
+    candidates = cut_lineage(one_spelling(calls, ["id"], ["destination", "_pos0", "_home"]))
     # First pass: every service sees the others where the snapshot left them.
     space = F.col("_dspace") - F.coalesce("_snap", F.lit(0))
-    asked = cut_lineage(sized.select(
+    asked = cut_lineage(candidates.where("_dspace is not null").select(
         F.col("destination").alias("place"), "id", F.struct("ts", "call_id").alias("ord"), space.alias("space"),
         F.col("_fleet").alias("fleet"), F.greatest(-F.col("_fleet"), F.least(F.col("_fleet"), space)).alias("room"),
     ))

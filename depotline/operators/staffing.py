@@ -162,10 +162,9 @@ def takeover_van(state: State, batch: DataFrame) -> BatchResult:
         .transform(cut_lineage)
     )
     while True:
-        per_van = Window.partitionBy("id", "tag").orderBy("ord")
-        moves = decision.where(~F.col("_elsewhere")).join(holders, ["id", "tag"], "left").withColumn(
-            "_prev", F.coalesce(F.lag("username").over(per_van), F.col("_holder"))
-        )
+        per_van = Window.partitionBy("id", "tag").orderBy("ord").rowsBetween(-1, -1)
+        taking = decision.where(~F.col("_elsewhere")).withColumn("_last", F.max_by("username", "ord").over(per_van))
+        moves = taking.join(holders, ["id", "tag"], "left").withColumn("_prev", F.coalesce("_last", "_holder"))
         taken = moves.select("username", "id", "ord", F.lit(1).alias("_kind"), F.lit(1).alias("_d"))
         lost = moves.where("_prev is not null").select(F.col("_prev").alias("username"), "id", "ord", F.lit(1).alias("_kind"), F.lit(-1).alias("_d"))
         # Calls that ask sort before the move of the same call, so each sees only earlier moves.

@@ -186,9 +186,9 @@ def location_report(state: State) -> DataFrame:
     empty_rows = (
         parked.select("label")
         .join(occupied, "label", "left_anti")
-        .select("label", F.lit(None).cast("string").alias("long_name"), F.lit(1).cast("bigint").alias("_m"))
+        .select("label", F.lit(1).cast("bigint").alias("_m"))
     )
-    occupants = business_rows.unionByName(service_rows).unionByName(empty_rows)
+    occupants = business_rows.unionByName(service_rows).unionByName(empty_rows, allowMissingColumns=True)
     listed = F.array_join(
         F.flatten(
             F.transform(

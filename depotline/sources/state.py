@@ -11,8 +11,10 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from depotline.schema import CALLS_SCHEMA, SNAPSHOT_TABLES, TABLE_SCHEMAS
+from depotline.schema import CALLS_SCHEMA, SNAPSHOT_TABLES, TABLE_KEYS, TABLE_SCHEMAS
 
 
 class State(Mapping):
@@ -46,11 +48,60 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def _collated(kind: DataType, collation: str) -> DataType:
+    if isinstance(kind, StringType):
+        return StringType(collation)
+    if isinstance(kind, ArrayType):
+        return ArrayType(_collated(kind.elementType, collation), kind.containsNull)
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _collated(f.dataType, collation), f.nullable) for f in kind.fields])
+    return kind
+
+
+def collate_text(df: DataFrame, collation: str | None) -> DataFrame:
+    """`df` whose texts compare by a Spark collation, such as UNICODE_CI_AI (None: exactly); the texts stay as they are."""
+    if collation is None:
+        return df
+    return df.select(*[F.col(f"`{f.name}`").cast(_collated(f.dataType, collation)).alias(f.name) for f in df.schema.fields])
+
+
+def _first_spelling(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """The rows of a collated table whose key is the first, in binary order, of all equal keys."""
+    texts = [F.collate(k, "UTF8_BINARY") if isinstance(df.schema[k].dataType, StringType) else F.col(k) for k in key]
+    spelt = df.withColumn("_spelling", F.struct(*texts))
+    first = spelt.groupBy(*key).agg(F.min("_spelling").alias("_spelling")).select("_spelling").distinct()
+    return spelt.join(first, "_spelling", "left_semi").select(*df.columns)
+
+
+def one_spelling(df: DataFrame, *domains: list[str]) -> DataFrame:
+    """Give equal texts one spelling, so that plain Python finds them equal too.
+
+    Each domain lists columns whose texts are compared with each other. Texts that
+    compare exactly are left alone.
+    """
+    for columns in domains:
+        kind = df.schema[columns[0]].dataType
+        if not isinstance(kind, StringType) or kind == StringType():
+            continue
+        texts = df.select(F.explode(F.array(*columns)).alias("_text")).where("_text is not null")
+        chosen = cut_lineage(texts.groupBy("_text").agg(F.min(F.collate("_text", "UTF8_BINARY")).alias("_chosen")))
+        for column in columns:
+            df = df.join(chosen, F.col(column) == F.col("_text"), "left").withColumn(column, F.col("_chosen")).drop("_text", "_chosen")
+    return df
+
+
 def load_state(
-    spark: SparkSession, folder: str, tables: Iterable[str] = SNAPSHOT_TABLES
+    spark: SparkSession, folder: str, tables: Iterable[str] = SNAPSHOT_TABLES, collation: str | None = None
 ) -> State:
-    """Lazily read the named state tables from a folder of `<name>.parquet`."""
-    return State({name: read_table(spark, folder, name) for name in tables})
+    """Lazily read the named state tables from a folder of `<name>.parquet`.
+
+    Text compares exactly by default. With a `collation`, every join, group and check
+    on the state follows it: UNICODE_CI_AI ignores case and accents. Where keys of several rows
+    become equal, the rows with the first spelling in binary order stand for all. Stored text is
+    not changed. Calls for such a state go through `collate_text` with the same collation.
+    """
+    state = {name: collate_text(read_table(spark, folder, name), collation) for name in tables}
+    return State({name: _first_spelling(df, TABLE_KEYS[name]) if collation else df for name, df in state.items()})
 
 
 def save_state(state: State, folder: str, mode: str = "errorifexists") -> None:
