@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from depotline.operators import intake
 from depotline.operators.operations import OPERATORS
 from depotline.schema import VAN_OPERATIONS
-from depotline.plans import analytics, audits, call_log, collation, forecast, pipeline, reports, training
+from depotline.plans import analytics, audits, call_log, collation, forecast, pipeline, repair, reports, training
 from depotline.streaming import intake_stream
 from depotline.sources.state import State, load_state, materialize, read_table, save_state, work_folder
 
@@ -318,6 +318,15 @@ def operations_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.operations_cycle(spark, state, checked, work_folder(spark, "operations_cycle"))
 
 
+def repair_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repair that makes the snapshot consistent; writes the repaired state and the removed rows to a new folder."""
+    repaired, removed, repairs = repair.repair_state(_state(spark, data_dir, *_ALL_TABLES))
+    folder = work_folder(spark, "repair_state")
+    save_state(repaired, f"{folder}/state")
+    save_state(removed, f"{folder}/quarantine")
+    return repairs
+
+
 def state_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eleven snapshot tables to a new folder and count them back."""
     return pipeline.state_roundtrip(spark, _state(spark, data_dir, *_ALL_TABLES), work_folder(spark, "roundtrip"))
