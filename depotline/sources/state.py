@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from depotline.schema import CALLS_SCHEMA, SNAPSHOT_TABLES, TABLE_KEYS, TABLE_SCHEMAS
 
@@ -51,15 +51,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _collated(kind: DataType, collation: str) -> DataType:
     if isinstance(kind, StringType):
         return StringType(collation)
-    if isinstance(kind, ArrayType):
-        return ArrayType(_collated(kind.elementType, collation), kind.containsNull)
     if isinstance(kind, StructType):
         return StructType([StructField(f.name, _collated(f.dataType, collation), f.nullable) for f in kind.fields])
     return kind
 
 
 def collate_text(df: DataFrame, collation: str | None) -> DataFrame:
-    """`df` whose texts compare by a Spark collation, such as UNICODE_CI_AI (None: exactly); the texts stay as they are."""
+    """`df` whose texts compare by a Spark collation, such as UNICODE_CI_AI (None: exactly).
+
+    The texts stay as they are. Lists of texts, which no operation compares, stay exact.
+    """
     if collation is None:
         return df
     return df.select(*[F.col(f"`{f.name}`").cast(_collated(f.dataType, collation)).alias(f.name) for f in df.schema.fields])
