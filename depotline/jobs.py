@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotline.operators import intake
+from depotline.operators.logistics import drive_and_refuel
 from depotline.operators.operations import OPERATORS
 from depotline.schema import VAN_OPERATIONS
-from depotline.plans import analytics, audits, call_log, collation, forecast, pipeline, repair, reports, training
+from depotline.plans import (
+    analytics, audits, call_log, collation, dispatch, fleet_history, forecast, pipeline, repair, reports, training,
+)
 from depotline.streaming import intake_stream
 from depotline.sources.state import State, load_state, materialize, read_table, save_state, work_folder
 
@@ -293,12 +296,15 @@ OPENING_SEQUENCE = (
 )
 
 
-def apply_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the log's requests for a new site, operation by operation, and save the full state."""
+def apply_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the log's requests for a new site, operation by operation, and save the full state.
+
+    A stopped run resumes when it is started again with the same `out_dir`.
+    """
     state = _state(spark, data_dir, *_ALL_TABLES)
     checked = materialize(checked_calls(spark, data_dir, OPENING_SEQUENCE), spark, "checked_calls")
     batches = [(op, intake.operation_batch(checked, op)) for op in OPENING_SEQUENCE]
-    return pipeline.apply_batches(spark, state, batches, work_folder(spark, "apply_batches"))[0]
+    return pipeline.apply_batches(spark, state, batches, out_dir or work_folder(spark, "apply_batches"))[0]
 
 
 def collation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,14 +316,53 @@ def collation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return collation.collation_impact(_state(spark, data_dir, *_ALL_TABLES), loose, batches, "UNICODE_CI_AI")
 
 
+#: Tables that the daily logistics read or change.
+_CYCLE_TABLES = ("employees", "locations", "businesses", "delivery_services", "vans", "products", "contain")
+
+
 def operations_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refuel, load, drive and sell in stages, then report every service."""
-    state = _state(spark, data_dir, "employees", "locations", "businesses", "delivery_services", "vans",
-                   "products", "contain")
+    state = _state(spark, data_dir, *_CYCLE_TABLES)
     checked = materialize(checked_calls(spark, data_dir, pipeline.DAILY_STAGES), spark, "checked_calls")
     return pipeline.operations_cycle(spark, state, checked, work_folder(spark, "operations_cycle"))
 
 
+def unmet_purchase_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After the day's logistics: for each purchase refused at the van, the van that could still serve it."""
+    state = _state(spark, data_dir, *_CYCLE_TABLES)
+    checked = materialize(checked_calls(spark, data_dir, pipeline.DAILY_STAGES), spark, "checked_calls")
+    batches = {op: intake.operation_batch(checked, op) for op in pipeline.DAILY_STAGES}
+    outcomes, final = pipeline.apply_batches(spark, state, list(batches.items()), work_folder(spark, "dispatch"))
+    refused = outcomes.where("proc = 'purchase_product' and reason in ('not_colocated', 'low_stock')")
+    return dispatch.unmet_purchase_dispatch(final, batches["purchase_product"].join(refused, "call_id"))
+
+
+def van_control_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who controlled each van and when, from the snapshot and the accepted takeovers."""
+    state, batch, result = _decide(spark, data_dir, "takeover_van")
+    return fleet_history.van_control_history(state, batch.join(result.outcomes.where("accepted"), "call_id"))
+
+
+def _decided_moves(spark: SparkSession, data_dir: str) -> tuple[State, DataFrame]:
+    """The snapshot, and all drive and refuel calls with their outcomes."""
+    state = _state(spark, data_dir, *_OPERATION_TABLES["drive_van"])
+    checked = materialize(checked_calls(spark, data_dir, ("drive_van", "refuel_van")), spark, "checked_calls")
+    drives, refuels = intake.operation_batch(checked, "drive_van"), intake.operation_batch(checked, "refuel_van")
+    outcomes = drive_and_refuel(state, drives, refuels).outcomes
+    return state, drives.unionByName(refuels, allowMissingColumns=True).join(outcomes, "call_id")
+
+
+def stranded_vans_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: vans left without the fuel to get home."""
+    state, moves = _decided_moves(spark, data_dir)
+    return fleet_history.stranded_vans_daily(state, moves.where("accepted"))
+
+
+def parking_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and hour: drives refused for lack of space."""
+    return fleet_history.parking_pressure(_decided_moves(spark, data_dir)[1])
+
+
 def repair_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repair that makes the snapshot consistent; writes the repaired state and the removed rows to a new folder."""
     repaired, removed, repairs = repair.repair_state(_state(spark, data_dir, *_ALL_TABLES))

@@ -4,8 +4,16 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from depotline import jobs
+from depotline.operators import intake
+from depotline.operators.batch import BatchResult
+from depotline.plans import pipeline
+from depotline.sources.state import load_state
 from tests import sequential_model
+from tests.helpers import assert_same_rows, spark_rows
 
 
 def test_each_batch_sees_all_earlier_ones(spark, data_root):
@@ -20,3 +28,46 @@ def test_each_batch_sees_all_earlier_ones(spark, data_root):
     assert len(rows) == len(expected)
     assert {r["call_id"]: r["reason"] for r in rows} == expected
     assert all(r["accepted"] == (r["reason"] is None) for r in rows)
+
+
+def test_a_stopped_run_resumes_at_the_step_that_failed(spark, data_root, tmp_path, monkeypatch):
+    data = os.path.join(data_root, "sf0.001")
+    steps = ["add_location", "add_product", "remove_product", "add_owner"]
+    state, checked = load_state(spark, data), jobs.checked_calls(spark, data, tuple(steps)).cache()
+    batches = [(op, intake.operation_batch(checked, op)) for op in steps]
+    whole, final = pipeline.apply_batches(spark, state, batches, str(tmp_path / "whole"))
+
+    ran, folder = [], str(tmp_path / "stopped")
+
+    def operators(broken):
+        def watched(op):
+            def run(*args):
+                ran.append(op)
+                result = pipeline_operators[op](*args)
+                if op != broken:
+                    return result
+                # The changed tables are written before the outcomes fail.
+                return BatchResult(result.state, result.outcomes.withColumn("reason", F.raise_error(F.lit("stopped")).cast("string")))
+
+            return run
+
+        return {op: watched(op) for op in steps}
+
+    pipeline_operators = pipeline.OPERATORS
+    for broken, first in [("remove_product", 0), ("add_owner", 2)]:
+        ran.clear()
+        monkeypatch.setattr(pipeline, "OPERATORS", operators(broken))
+        with pytest.raises(Exception, match="stopped"):
+            pipeline.apply_batches(spark, state, batches, folder)
+        assert ran == steps[first : steps.index(broken) + 1]
+        with pytest.raises(ValueError):
+            pipeline.saved_state(spark, folder)
+    ran.clear()
+    monkeypatch.setattr(pipeline, "OPERATORS", operators(None))
+    for expected in (["add_owner"], ["add_owner"]):  # the second call finds everything done
+        outcomes, resumed = pipeline.apply_batches(spark, state, batches, folder)
+        assert ran == expected
+        assert_same_rows(spark_rows(outcomes), spark_rows(whole))
+        assert all(pipeline.same_rows(resumed[name], final[name]) for name in ("locations", "products", "users"))
+    with pytest.raises(ValueError):
+        pipeline.apply_batches(spark, state, batches[::-1], folder)
