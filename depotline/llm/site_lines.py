@@ -3,9 +3,12 @@
 Per host, the pages that contain a line are divided by all pages of the host.
 Lines above a ratio are menus, footers and notices and are dropped from every
 page. Near copies count as one page, so many copies of a page do not make its
-lines boilerplate. They are told by sketches: the hashes of a page's short
+lines boilerplate. They are found by sketches: the hashes of a page's short
 passages are dealt to bins, and the smallest of each bin is kept. The share of
 bins in which two sketches agree estimates the share of passages in common.
+Pages may also have much in common because a long menu surrounds a few words of
+their own. So the lines that two pages do not share must be alike as well: a copy
+holds an edited form of the other's line, another page holds something else.
 """
 
 from __future__ import annotations
@@ -87,8 +90,15 @@ def _alike(one: Column, other: Column, min_share: float) -> Column:
     return alike(one, other)
 
 
-def _copies(pages: DataFrame, min_share: float) -> DataFrame:
-    """`node` and `component` of the sketches (`page`, `sketch`) that have near copies."""
+def _own_words(text: Column, other: Column) -> Column:
+    """The different words in the lines of `text` that `other` lacks; scripts without spaces give single characters."""
+    own = F.array_except(F.transform(_lines(text), F.trim), F.transform(_lines(other), F.trim))
+    words = F.split(F.array_join(own, " "), r"\s+|(?<=[\u2E80-\uFFFF])", -1)
+    return F.array_distinct(F.filter(words, lambda word: word != ""))
+
+
+def _copies(pages: DataFrame, texts: DataFrame, min_share: float, min_own_share: float) -> DataFrame:
+    """`node` and `component` of the pages (`page`, `sketch`) that have near copies; `texts` holds their `text`."""
     different = pages.select("page", "sketch").distinct()
     parts = [F.substring("sketch", BAND_BYTES * i + 1, BAND_BYTES) for i in range(BANDS)]
     keys = F.array(*[F.when(part != F.lit(bytes(BAND_BYTES)), F.xxhash64(F.lit(i), part)) for i, part in enumerate(parts)])
@@ -97,23 +107,32 @@ def _copies(pages: DataFrame, min_share: float) -> DataFrame:
     first = bands.groupBy("band").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "first")
     pairs = bands.join(first, "band").where("page != first").select("page", "first").distinct()
     other = different.select(F.col("page").alias("first"), F.col("sketch").alias("first_sketch"))
-    links = pairs.join(different, "page").join(other, "first").where(_alike(F.col("sketch"), F.col("first_sketch"), min_share))
+    near = pairs.join(different, "page").join(other, "first").where(_alike(F.col("sketch"), F.col("first_sketch"), min_share))
+    near = cut_lineage(near.select("page", "first"))
+    needed = near.select("page").union(near.select("first")).distinct()
+    texts = cut_lineage(texts.join(needed, "page", "left_semi").dropDuplicates(["page"]))
+    both = near.join(texts, "page").join(texts.select(F.col("page").alias("first"), F.col("text").alias("first_text")), "first")
+    both = both.select("page", "first", _own_words(F.col("text"), F.col("first_text")).alias("a"), _own_words(F.col("first_text"), F.col("text")).alias("b"))
+    links = both.where(F.size(F.array_intersect("a", "b")) >= min_own_share * F.size(F.array_union("a", "b")))
     return connected_components(links, "page", "first")
 
 
-def boilerplate(documents: DataFrame, text: str = "text", host: str = "source", max_ratio: float = 0.05, min_pages: int = 2, min_share: float = 0.7) -> DataFrame:
+def boilerplate(documents: DataFrame, text: str = "text", host: str = "source", max_ratio: float = 0.05, min_pages: int = 2, min_share: float = 0.7, min_own_share: float = 0.5) -> DataFrame:
     """One row per host (`host`) that has boilerplate, with its line keys (`keys`).
 
     A line is boilerplate on more than `max_ratio` of the host's pages and on
     `min_pages` at least: on a single page nothing recurs. A host's list is short:
     a page with n lines can hold no more than n / max_ratio such lines on average.
     Rows without a host form one host.
-    Pages that share `min_share` of their passages are near copies and count once.
+    Pages that share `min_share` of their passages, and `min_own_share` of the words in lines
+    that only one of them has, are near copies and count once.
     """
     pages = documents.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("text")).where("text is not null")
     lines = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _line_key))
-    pages = cut_lineage(pages.select("host", lines.alias("lines"), _sketch(F.col("text")).alias("sketch")).withColumn("page", F.xxhash64("sketch")))
-    copies = cut_lineage(_copies(pages, min_share))
+    page = F.xxhash64("text").alias("page")
+    pages = cut_lineage(pages.select("host", lines.alias("lines"), _sketch(F.col("text")).alias("sketch"), page))
+    texts = documents.select(F.col(text).alias("text")).where("text is not null").select(page, "text")
+    copies = cut_lineage(_copies(pages, texts, min_share, min_own_share))
     grouped = pages.join(copies, pages["page"] == copies["node"], "left").select("host", F.coalesce("component", "page").alias("page"), "lines")
     # A null line key counts the page itself, so one aggregate serves both counts.
     counts = (
@@ -128,21 +147,21 @@ def boilerplate(documents: DataFrame, text: str = "text", host: str = "source",
 
 def drop_boilerplate(
     documents: DataFrame, text: str = "text", host: str = "source",
-    max_ratio: float = 0.05, min_pages: int = 2,
+    max_ratio: float = 0.05, min_pages: int = 2, removed: str | None = "lines_removed",
 ) -> DataFrame:
-    """All rows and columns of `documents`, with boilerplate lines cut from `text`, and `lines_removed`.
+    """All rows and columns of `documents`, with boilerplate lines cut from `text`, and their number in `removed`.
 
     Null and empty texts stay as they are, with 0 lines removed. A page of nothing but
-    boilerplate becomes empty.
+    boilerplate becomes empty. A column already named as `removed` is replaced; with None, no number is added.
     """
     # Written first: Spark then knows its size and moves the texts only if it is large.
     found = cut_lineage(boilerplate(documents, text, host, max_ratio, min_pages))
-    found = found.select(F.col("host").alias("_host"), F.col("keys").alias("_keys"))
-    joined = documents.join(found, F.coalesce(documents[host].cast("string"), F.lit("")) == F.col("_host"), "left")
-    lines = _lines(F.col(text))
-    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("_keys", _line_key(x)))
-    cut = F.col("_keys").isNotNull() & F.col(text).isNotNull()
-    joined = joined.withColumn("_kept", F.when(cut, kept))
-    removed = F.when(cut, F.size(lines) - F.size("_kept")).otherwise(0)
-    columns = [F.when(cut, F.array_join("_kept", "\n")).otherwise(F.col(text)).alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns if c != "lines_removed"]
-    return joined.select(*columns, removed.alias("lines_removed"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    row = F.col("row")
+    joined = rows.join(found, F.coalesce(row[host].cast("string"), F.lit("")) == F.col("host"), "left")
+    lines = _lines(row[text])
+    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("keys", _line_key(x)))
+    cut = F.col("keys").isNotNull() & row[text].isNotNull()
+    joined = joined.withColumn("kept", F.when(cut, kept))
+    columns = [F.when(cut, F.array_join("kept", "\n")).otherwise(row[c]).alias(c) if c == text else row[c].alias(c) for c in documents.columns if c != removed]
+    return joined.select(*columns, *([F.when(cut, F.size(lines) - F.size("kept")).otherwise(0).alias(removed)] if removed else []))

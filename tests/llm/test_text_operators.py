@@ -192,6 +192,19 @@ def test_boilerplate_goes_from_small_sites(spark):
     assert {r["text"] for r in site_lines.drop_boilerplate(df).collect()} == {words(0, 30), words(1, 30)}
 
 
+def test_long_menus_around_few_own_words_go(spark):
+    menu = [words(300 + i, 12) for i in range(10)]
+    copied = [words(400 + i, 12) for i in range(6)]
+    own = [words(i, 10) for i in range(60)] + ["", *("\n".join([*copied[:5], f"printed at {i} o'clock"]) for i in range(20))]
+    df = documents(spark, ["\n".join([*menu[:5], text, *menu[5:]]) for text in own])
+    df = df.selectExpr("*", "'a' as _host", "'b' as keys", "5 as lines_removed", "'c' as row")
+    found = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in site_lines.drop_boilerplate(df).collect()}
+    assert found == {i: (text, 10) for i, text in enumerate(own)}
+    plain = site_lines.drop_boilerplate(df, removed=None)
+    assert plain.columns == df.columns
+    assert {(r["_host"], r["keys"], r["lines_removed"], r["row"]) for r in plain.collect()} == {("a", "b", 5, "c")}
+
+
 def test_simhash_groups_equal_all_comparisons(spark):
     base = words(7, 200).split()
     texts = [*ODD_TEXTS, *(" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 200, 9)), *(words(i, 50) for i in range(20))]
