@@ -30,7 +30,7 @@ def known_language(spark: SparkSession, documents: DataFrame, folder: str) -> Da
 
 def without_boilerplate(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that recur across their site."""
-    return _like(documents, site_lines.drop_boilerplate(documents))
+    return _like(documents, site_lines.drop_boilerplate(documents, removed=None))
 
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
