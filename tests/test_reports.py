@@ -1,4 +1,4 @@
-"""Reports are SQL views under their own names; two are checked against plain Python."""
+"""Reports are SQL views under their own names; three are checked against plain Python."""
 
 from __future__ import annotations
 
@@ -71,3 +71,19 @@ def test_location_report(spark, data_root, folder):
             expected.append((place.label, name, place.x_coord, place.y_coord, place.space, count, listed, None if place.space is None else place.space - count))
     found = [tuple(r) for r in jobs.location_report(spark, data).collect()]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_employee_report(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    state = {k: v.collect() for k, v in load_state(spark, data, ("employees", "delivery_services")).items()}
+    managers = [s.manager for s in state["delivery_services"]]
+    expected = []
+    for e in state["employees"]:
+        services = managers.count(e.username) if e.username is not None else 0
+        known = [e.driver[field] if e.driver else None for field in ("licenseID", "successful_trips")]
+        texts = ["n/a" if value is None else str(value) for value in known]
+        row = (e.username, e.taxID, e.salary, e.hired, e.experience, *texts, "yes" if services else "no")
+        expected += [row] * max(services, 1)
+    found = [tuple(r) for r in jobs.employee_report(spark, data).collect()]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
