@@ -28,6 +28,8 @@ BINS = 32
 #: Bins are looked up in bands: near copies agree in all bins of one band at least.
 BANDS = 8
 BAND_BYTES = 2 * BINS // BANDS
+#: Up to so many 8-byte page keys go to every task, so that only the texts of near copies are moved. Beyond, all texts are shuffled.
+MOST_BROADCAST_PAGES = 1_000_000
 #: Masks that keep the first 0 to 8 bytes of a word.
 FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -109,7 +111,9 @@ def _copies(pages: DataFrame, texts: DataFrame, min_share: float, min_own_share:
     other = different.select(F.col("page").alias("first"), F.col("sketch").alias("first_sketch"))
     near = pairs.join(different, "page").join(other, "first").where(_alike(F.col("sketch"), F.col("first_sketch"), min_share))
     near = cut_lineage(near.select("page", "first"))
-    needed = near.select("page").union(near.select("first")).distinct()
+    needed = cut_lineage(near.select("page").union(near.select("first")).distinct())
+    if needed.count() <= MOST_BROADCAST_PAGES:
+        needed = F.broadcast(needed)
     texts = cut_lineage(texts.join(needed, "page", "left_semi").dropDuplicates(["page"]))
     both = near.join(texts, "page").join(texts.select(F.col("page").alias("first"), F.col("text").alias("first_text")), "first")
     both = both.select("page", "first", _own_words(F.col("text"), F.col("first_text")).alias("a"), _own_words(F.col("first_text"), F.col("text")).alias("b"))
