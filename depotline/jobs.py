@@ -16,7 +16,7 @@ from depotline.operators.logistics import drive_and_refuel
 from depotline.operators.operations import OPERATORS
 from depotline.schema import VAN_OPERATIONS
 from depotline.plans import (
-    analytics, audits, call_log, collation, dispatch, fleet_history, forecast, pipeline, repair, reports, training,
+    analytics, audits, call_log, collation, dispatch, fleet_history, forecast, home_bases, pipeline, repair, reports, training,
 )
 from depotline.streaming import intake_stream
 from depotline.sources.state import State, load_state, materialize, read_table, save_state, work_folder
@@ -172,6 +172,12 @@ def fuel_required(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_log.fuel_required(checked_calls(spark, data_dir, ("drive_van",)), state)
 
 
+def best_home_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery service: the location from which its requested stops cost the least fuel, and its present base."""
+    state = _state(spark, data_dir, "delivery_services", "locations")
+    return home_bases.best_home_base(checked_calls(spark, data_dir, ("drive_van",)), state)
+
+
 def call_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate and check the log; write valid calls (typed) and the quarantine.
 
@@ -343,12 +349,13 @@ def van_control_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet_history.van_control_history(state, batch.join(result.outcomes.where("accepted"), "call_id"))
 
 
-def _decided_moves(spark: SparkSession, data_dir: str) -> tuple[State, DataFrame]:
-    """The snapshot, and all drive and refuel calls with their outcomes."""
+def _decided_moves(spark: SparkSession, data_dir: str, parking_limits: bool = True) -> tuple[State, DataFrame]:
+    """The snapshot, and all drive and refuel calls with their outcomes; without `parking_limits`, no place is ever full."""
     state = _state(spark, data_dir, *_OPERATION_TABLES["drive_van"])
+    places = state["locations"] if parking_limits else state["locations"].withColumn("space", F.lit(None).cast("int"))
     checked = materialize(checked_calls(spark, data_dir, ("drive_van", "refuel_van")), spark, "checked_calls")
     drives, refuels = intake.operation_batch(checked, "drive_van"), intake.operation_batch(checked, "refuel_van")
-    outcomes = drive_and_refuel(state, drives, refuels).outcomes
+    outcomes = drive_and_refuel(state.replace(locations=places), drives, refuels).outcomes
     return state, drives.unionByName(refuels, allowMissingColumns=True).join(outcomes, "call_id")
 
 
@@ -363,6 +370,12 @@ def parking_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet_history.parking_pressure(_decided_moves(spark, data_dir)[1])
 
 
+def parking_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location: the parking places its traffic would need if no drive were refused for lack of space."""
+    state, moves = _decided_moves(spark, data_dir, parking_limits=False)
+    return fleet_history.parking_needed(state, moves.where("accepted and destination is not null"))
+
+
 def repair_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repair that makes the snapshot consistent; writes the repaired state and the removed rows to a new folder."""
     repaired, removed, repairs = repair.repair_state(_state(spark, data_dir, *_ALL_TABLES))

@@ -1,4 +1,5 @@
-"""What the fleet looked like over time: who controlled each van, and where vans stood without fuel to get home.
+"""What the fleet looked like over time: who controlled each van, where vans stood without fuel to get home,
+and how many stood in one place at once.
 
 The state keeps only the present, so both are rebuilt from decided calls. Changes are
 first ordered within each day of a van, then across its days, so that a van named
@@ -80,3 +81,25 @@ def parking_pressure(drives: DataFrame) -> DataFrame:
     hour = F.window("ts", "1 hour")["start"].alias("hour")  # date_trunc would apply the session's zone
     full = drives.where("reason = 'no_space'").select(F.col("destination").alias("label"), hour)
     return full.groupBy("label", "hour").agg(F.count(F.lit(1)).alias("refused"))
+
+
+def parking_needed(state: State, drives: DataFrame) -> DataFrame:
+    """Per location: the most vans that stood there at once, in the snapshot or after any drive, and the places missing for them.
+
+    `drives` holds the drive calls accepted while parking had no limit. Arrivals and
+    departures are added up within each day of a location, then across its days.
+    """
+    vans = state["vans"].groupBy("id", "tag").agg(F.min("located_at").alias("place"))
+    start = F.struct(F.lit(_START).cast(drives.schema["ts"].dataType).alias("ts"), F.lit(0).cast("bigint").alias("call_id"))
+    stays = vans.withColumn("at", start).unionByName(drives.select("id", "tag", F.col("destination").alias("place"), F.struct("ts", "call_id").alias("at")))
+    stays = _beside(cut_lineage(stays.withColumn("day", F.to_date("at.ts"))), "place", "before", later=False)
+    ends = F.explode(F.array(*(F.struct(F.col(c).alias("label"), F.lit(n).alias("change")) for c, n in (("place", 1), ("before.value", -1)))))
+    changes = stays.select("day", "at", ends.alias("end")).where("end.label is not null").groupBy("end.label", "day", "at").agg(F.sum("end.change").alias("change"))
+    parked = changes.withColumn("parked", F.sum("change").over(Window.partitionBy("label", "day").orderBy("at")))
+    days = parked.groupBy("label", "day").agg(F.sum("change").alias("change"), F.max("parked").alias("most"))
+    before = F.sum("change").over(Window.partitionBy("label").orderBy("day")) - F.col("change")
+    most = days.select("label", (before + F.col("most")).alias("most")).groupBy("label").agg(F.max("most").alias("most"))
+    needed = F.greatest(F.coalesce("most", F.lit(0)), F.lit(0)).cast("bigint")
+    counted = state["locations"].select("label", F.col("space").cast("bigint")).join(most, "label", "left").withColumn("needed", needed)
+    missing = F.greatest(F.coalesce(F.col("needed") - F.col("space"), F.lit(0)), F.lit(0)).cast("bigint")
+    return counted.select("label", "space", "needed", missing.alias("missing"))

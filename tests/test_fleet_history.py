@@ -57,3 +57,20 @@ def test_stranded_vans_and_full_parking(spark, data_root, folder):
             drove = False
     assert_same_rows(spark_rows(jobs.stranded_vans_daily(spark, data)), stranded)
     assert_same_rows(spark_rows(jobs.parking_pressure(spark, data)), [(*k, n) for k, n in full.items()])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_parking_needed_without_limits(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    model = sequential_model.Model(data)
+    spaces = [(row["label"], row["space"]) for row in model.locations]
+    for row in model.locations:
+        row["space"] = None
+    vans = {(v["id"], v["tag"]): v for v in model.vans}
+    most = collections.Counter(v["located_at"] for v in vans.values())
+    for c in _ordered(data, "drive_van", "refuel_van"):
+        if model.apply(c["proc"], c["params"])[0] is None and c["proc"] == "drive_van":
+            place = c["params"]["destination"]
+            most[place] = max(most[place], sum(v["located_at"] == place for v in vans.values()))
+    want = [(label, space, most[label], max(0, most[label] - space) if space is not None else 0) for label, space in spaces]
+    assert_same_rows(spark_rows(jobs.parking_needed(spark, data)), want)
