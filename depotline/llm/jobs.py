@@ -7,6 +7,8 @@ text), `pages` (page_id, url), `embeddings` (vec_id, embedding) and `labels`
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,10 +112,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data replaced by pseudonyms: doc_id, text, values.
 
-    The key comes from the setting spark.depotline.pseudonymKey. Without it, a
-    fixed key keeps runs comparable; set your own wherever the result leaves the team.
+    The key comes from the setting spark.depotline.pseudonymKey. Without it, a random
+    key is drawn for this result and then forgotten: equal values are still linked
+    within the result, but not with other results, and nobody can undo it.
     """
-    key = spark.conf.get("spark.depotline.pseudonymKey", "comparable runs only").encode()
+    setting = spark.conf.get("spark.depotline.pseudonymKey", None)
+    key = setting.encode() if setting else secrets.token_bytes(32)
     found = _read(spark, folder, "documents").select("doc_id", pseudonyms.pseudonymize(F.col("text"), key).alias("found"))
     return found.select("doc_id", "found.text", "found.values")
 

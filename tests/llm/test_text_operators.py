@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from depotline.llm import (
-    language_id, passage_leaks, piece_codec, pseudonyms, quality_sampling, repeated_passages, simhash_links, site_lines, url_rules, vector_search,
+    jobs, language_id, passage_leaks, piece_codec, pseudonyms, quality_sampling, repeated_passages, simhash_links, site_lines, url_rules, vector_search,
 )
 from depotline.llm.lyndon_suffixes import suffix_order
 
@@ -143,6 +143,42 @@ def test_neighbouring_numbers_hide_no_value():
     assert pseudonyms.replace_values(new, b"k", undo=True) == (text, values)
 
 
+@pytest.mark.parametrize("key", [b"k", b"another", b"third key"])
+def test_pseudonyms_of_many_written_forms(key):
+    # Invented values.
+    hidden = {
+        "api_key=abcd1234abcd1234abcd": "api_key=", "Token: q8Zt55Lm02": "Token: ", "password = 'hunter2hunter'": "password = '",
+        "GB82 WEST 1234 5698 7654 32": "GB", "DE89370400440532013000": "DE", "12/03/1984": "", "25.12.1999": "", "12/25/1999": "", "1999/12/25": "",
+        "+44 20 7946 0018": "+44 ", "+353 1 555 0199": "+353 ", "212-555-0199": "",
+    }
+    for value, kept in hidden.items():
+        new, values = pseudonyms.replace_values(f"see {value}, then", key)
+        assert values == 1 and value not in new and new.startswith(f"see {kept}") and new.endswith(", then"), new
+        assert [c.isalnum() for c in new] == [c.isalnum() for c in f"see {value}, then"]
+        assert pseudonyms.replace_values(new, key, undo=True) == (f"see {value}, then", 1)
+    for plain in ("password: required", "token: none", "GB83 WEST 1234 5698 7654 32", "31/02/1999", "version 1.12.2004.7", "tokens = 5"):
+        assert pseudonyms.replace_values(plain, key) == (plain, 0)
+
+
+def test_one_value_has_one_pseudonym_in_all_its_forms():
+    # Invented values.
+    for forms in (
+        ["+1 212 555 0199", "212-555-0199", "(212) 555-0199", "+1 (212) 555-0199"],
+        ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"],
+        ["token = \"a81bc81bdeadbeef00\"", "token: a81bc81bdeadbeef00"],
+    ):
+        new = [re.sub(r"\W|token", "", pseudonyms.replace_values(form, b"k")[0])[-10:] for form in forms]
+        assert len(set(new)) == 1, new
+
+
+def test_pseudonym_job_without_a_key_cannot_be_repeated(spark, tmp_path):
+    text = "call 212-555-0199 or 212-555-0199"  # an invented number
+    documents(spark, [text, "", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    first, second = ({r["doc_id"]: r["text"] for r in jobs.pseudonymized_documents(spark, str(tmp_path)).collect()} for _ in range(2))
+    assert first[0] != second[0]
+    assert first[0].split()[1] == first[0].split()[3] and (first[1], first[2]) == ("", None)
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 257])
 def test_permutation_meets_every_value_once(size):
     moved = [pseudonyms.permute(i, size, b"key", "t") for i in range(size)]
