@@ -9,12 +9,12 @@ else. The work is cut so that no task needs more than a bounded part of the corp
 2. Contexts are counted by hash. A context that occurs twice is repeated as a whole.
    One whose anchor gram occurs nowhere else has no repeated string.
 3. The few contexts in between are gathered by gram, one copy of each. A suffix
-   array over their 8-byte words, counted from the anchor, shows which stretches
-   occur twice; strings on such stretches are then compared in full length by hash.
+   array over their 8-byte words, counted from the anchor, decides them: strings
+   repeat if their words are neighbours in its order and the bytes beside them agree.
    Grams with very many different contexts have the hashes of their strings counted
    by Spark instead, which needs no group in one place.
 
-Hashes have 64 bits; two different strings are taken for equal with a chance of
+Hashes of contexts have 64 bits; two different strings are taken for equal with a chance of
 about pairs / 2^64.
 """
 
@@ -112,25 +112,32 @@ def repeated_strings(contexts: list[bytes], places: np.ndarray, length: int) ->
     ends = np.cumsum(words)
     symbols = np.insert(ranks, ends, np.arange(len(contexts)))  # each context ends in a symbol of its own
     order = suffix_order(symbols)
-    # Neighbours in the order that share all full words of a string.
+    # Neighbours in the order that share all full words of a string form a cluster.
     full = (length - WORD + 1) // WORD
-    rolling = RollingHash(data)
-    spot_of = np.insert(spots, ends, len(data))
-    room = np.insert(np.repeat(begins + sizes, words), ends, 0) - spot_of >= full * WORD
-    hashes = np.zeros(len(symbols), np.uint64)
-    hashes[room] = rolling(spot_of[room], spot_of[room] + full * WORD)
-    same = (hashes[order[1:]] == hashes[order[:-1]]) & room[order[1:]] & room[order[:-1]]
-    repeated = np.zeros(len(symbols), bool)
-    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-    # Strings whose full words are repeated, compared in full length.
+    alike = np.arange(len(order) - 1)
+    for i in range(full):  # ends match nothing, so no comparison runs past the last one
+        alike = alike[symbols[order[alike] + i] == symbols[order[alike + 1] + i]]
+    begun = np.ones(len(order), np.int64)
+    begun[alike + 1] = 0
+    cluster = np.empty(len(order), np.int64)
+    cluster[order] = np.cumsum(begun)
+    # Strings of one cluster repeat each other if the few bytes before and after these words are equal, too.
     counts = sizes - length + 1
     owner, start = np.repeat(np.arange(len(contexts)), counts), ranges(np.zeros(len(counts), np.int64), counts)
     word = -((lead[owner] - start) // WORD)  # the first word that begins in the string
-    candidate = repeated[(ends - words + np.arange(len(contexts)))[owner] + word]
-    owner, start = owner[candidate], start[candidate]
-    strings = rolling(begins[owner] + start, begins[owner] + start + length)
-    _, inverse, number = np.unique(strings, return_inverse=True, return_counts=True)
-    again = number[inverse] > 1
+    of = cluster[(ends - words + np.arange(len(contexts)))[owner] + word]
+    shared = np.bincount(cluster)[of] > 1
+    owner, start, of = owner[shared], start[shared], of[shared]
+    before = lead[owner] + WORD * word[shared] - start
+    beside = np.arange(length - full * WORD)
+    places_beside = (begins[owner] + start)[:, None] + beside + np.where(beside < before[:, None], 0, full * WORD)
+    packed = np.zeros((len(owner), 2 * WORD), np.uint8)
+    packed[:, : len(beside)] = data[places_beside]
+    keys = np.column_stack([(of * WORD + before).astype(np.uint64), packed.view(np.uint64)])
+    by_key = np.lexsort(keys.T)
+    twin = np.flatnonzero((keys[by_key[1:]] == keys[by_key[:-1]]).all(1))
+    again = np.zeros(len(owner), bool)
+    again[by_key[twin]] = again[by_key[twin + 1]] = True
     out: list[list[tuple[int, int]]] = [[] for _ in contexts]
     for i, s in zip(owner[again].tolist(), start[again].tolist()):
         runs = out[i]

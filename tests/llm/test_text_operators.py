@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import random
 import re
 from collections import Counter
@@ -118,6 +119,26 @@ def test_a_wrong_agenda_is_an_error(monkeypatch):
         codec.encode(["some words"])
 
 
+@pytest.mark.parametrize("length", [60, 63, 64, 71, 200])
+def test_suffix_order_decides_strings_around_one_anchor(length):
+    for seed in range(12):
+        made = random.Random(seed)
+        line, contexts, places = bytes(made.choice(b"ab") for _ in range(2 * length)), [], []
+        for _ in range(30):  # stretches around the middle of one line, some with a changed byte near an end
+            more = made.randint(0, length - 40)
+            place = made.randint(more, length - 40)
+            context = bytearray(line[length - place : 2 * length - place + more])
+            if made.random() < 0.7:
+                context[made.choice([1, -1]) * made.randint(1, 12)] = made.choice(b"abc")
+            contexts.append(bytes(context))
+            places.append(place)
+        strings = [[(c[i : i + length], p - i) for i in range(len(c) - length + 1)] for c, p in zip(contexts, places)]
+        times = collections.Counter(s for own in strings for s in own)
+        found = repeated_passages.repeated_strings(contexts, np.array(places), length)
+        for own, runs in zip(strings, found):
+            assert [i for low, high in runs for i in range(low, high + 1)] == [i for i, s in enumerate(own) if times[s] > 1]
+
+
 def test_pseudonyms_keep_format_and_can_be_undone(spark):
     # Invented values.
     text = "card 4111 1111 1111 1111, not 4111111111111112; jo.doe7@mail.example.org, +1 (212) 555-0199; 10.0.0.7 2024-02-29 2024-02-30 key = \"a81bc81bdeadbeef00\""
