@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import collections
 import random
 import re
 from collections import Counter
@@ -133,7 +132,7 @@ def test_suffix_order_decides_strings_around_one_anchor(length):
             contexts.append(bytes(context))
             places.append(place)
         strings = [[(c[i : i + length], p - i) for i in range(len(c) - length + 1)] for c, p in zip(contexts, places)]
-        times = collections.Counter(s for own in strings for s in own)
+        times = Counter(s for own in strings for s in own)
         found = repeated_passages.repeated_strings(contexts, np.array(places), length)
         for own, runs in zip(strings, found):
             assert [i for low, high in runs for i in range(low, high + 1)] == [i for i, s in enumerate(own) if times[s] > 1]
