@@ -20,11 +20,15 @@ from depotline.schema import CALLS_SCHEMA
 def read_call_stream(
     spark: SparkSession, folder: str, pattern: str = "calls*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """The operation log files under `folder` as a stream, in file arrival order."""
-    reader = spark.readStream.schema(CALLS_SCHEMA).option("pathGlobFilter", pattern)
+    """The operation log under `folder` as a stream, in file arrival order.
+
+    `pattern` names files, or folders of part files as Spark writes them.
+    """
+    reader = spark.readStream.schema(CALLS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # Without the braces, a stream takes a plain name for a folder and fails on a single file.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:

@@ -10,6 +10,8 @@ from pathlib import Path
 
 import duckdb
 
+from depotline.schema import CALLS_SCHEMA, TABLE_SCHEMAS
+
 TABLES = (
     "users employees locations businesses delivery_services vans products contain "
     "fund work_for trains calls"
@@ -88,3 +90,25 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for a, e in zip(actual, expected):
         assert a == e, f"row {a} != expected {e}"
+
+
+def write_small_network(spark, folder: str) -> None:
+    """Write a made-up network of three services whose vans stand at one base, and a log in which
+    each van asks for one drive: two to `p`, which has room for one van, and one to `q`.
+
+    Every table is a folder of part files, as Spark writes it.
+    """
+    day = datetime.datetime(2026, 3, 2, 8)
+    rows = {
+        "locations": [("base", 0, 0, None), ("p", 3, 4, 1), ("q", 6, 8, None)],
+        "delivery_services": [(s, s, "base", None) for s in "abc"],
+        "vans": [(s, 1, 100, 10, 0, None, "base") for s in "abc"],
+        "employees": [],
+        "calls": [
+            (n, day + datetime.timedelta(minutes=n), day + datetime.timedelta(minutes=n), "drive_van", f'{{"id":"{s}","tag":1,"destination":"{to}"}}')
+            for n, (s, to) in enumerate([("a", "p"), ("b", "p"), ("c", "q")])
+        ],
+    }
+    for name, table in rows.items():
+        schema = CALLS_SCHEMA if name == "calls" else TABLE_SCHEMAS[name]
+        spark.createDataFrame(table, schema).repartition(2).write.parquet(os.path.join(folder, f"{name}.parquet"))

@@ -8,11 +8,12 @@ import os
 
 import pyarrow.parquet as pq
 
+from depotline import jobs
 from depotline.operators.intake import INTAKE_COLUMNS, call_intake
 from depotline.sources.state import read_table
 from depotline.streaming import intake_stream
 from tests import sequential_model
-from tests.helpers import assert_same_rows, spark_rows
+from tests.helpers import assert_same_rows, spark_rows, write_small_network
 
 
 def _split_log(data: str, folder: str, parts: int) -> list[str]:
@@ -85,3 +86,9 @@ def test_van_positions_follow_ts_order(spark, data_root, tmp_path):
     model, _ = sequential_model.run(data, {"drive_van", "refuel_van"})
     want = [(v["id"], v["tag"], v["located_at"], v["fuel"]) for v in model.vans]
     assert_same_rows(spark_rows(got), want)
+
+
+def test_streaming_intake_of_a_log_in_part_files(spark, tmp_path):
+    write_small_network(spark, str(tmp_path))
+    got = jobs.call_intake_stream(spark, str(tmp_path)).select("call_id", "proc", "valid", "problem")
+    assert_same_rows(spark_rows(got), [(n, "drive_van", True, None) for n in range(3)])
