@@ -92,3 +92,9 @@ def test_streaming_intake_of_a_log_in_part_files(spark, tmp_path):
     write_small_network(spark, str(tmp_path))
     got = jobs.call_intake_stream(spark, str(tmp_path)).select("call_id", "proc", "valid", "problem")
     assert_same_rows(spark_rows(got), [(n, "drive_van", True, None) for n in range(3)])
+
+
+def test_hourly_volume_of_a_log_in_part_files(spark, tmp_path):
+    write_small_network(spark, str(tmp_path))
+    got = jobs.hourly_call_volume_stream(spark, str(tmp_path)).select("proc", "calls", "late_calls")
+    assert spark_rows(got) == [("drive_van", 3, 0)]
