@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from depotline.functions.fuel import with_coordinates
 from depotline.operators.batch import (
@@ -23,7 +24,7 @@ from depotline.operators.batch import (
 )
 from depotline.operators.registry import _accepted, _decided, _outcomes
 from depotline.schema import NAME_LIMIT
-from depotline.sources.state import State, cut_lineage, one_spelling
+from depotline.sources.state import State, collate_text, cut_lineage, one_spelling, work_folder
 
 
 def _van_place(b: DataFrame, state: State) -> DataFrame:
@@ -195,7 +196,7 @@ def _leg(from_label, to_label, fx, fy, tx, ty):
 
 _MOVE_SCHEMA = (
     "call_id bigint, ts timestamp_ntz, id string, tag bigint, destination string, _refuel boolean, "
-    "_dyn string, fuel_used bigint, _before string"
+    "_dyn string, fuel_used bigint, _before string, _came bigint"
 )
 
 
@@ -204,6 +205,7 @@ def _move_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Calls arrive sorted by service and time. Only the places and fuel of one service's
     vans, and how many of them came to or left each place, are held at a time.
+    Where only the room for another van decides, `_came` is the number it is compared with.
     """
     names = [
         "call_id", "id", "tag", "destination", "_refuel", "more_fuel", "_dx", "_dy", "_room",
@@ -211,14 +213,14 @@ def _move_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ]
     service, vans, moved = None, {}, {}
     for batch in batches:
-        reasons, used, before = [], [], []
+        reasons, used, before, came = [], [], [], []
         for _, sid, tag, dest, refuel, amount, dx, dy, room, pos0, px0, py0, fuel0, home, hx, hy in zip(
             *(batch.column(name).to_pylist() for name in names)
         ):
             if sid != service:
                 service, vans, moved = sid, {}, {}
             pos, px, py, fuel = vans.get(tag) or (pos0, px0, py0, fuel0)
-            reason = leg = None
+            reason = leg = here = None
             if refuel:
                 if pos is not None and home is not None and pos != home:
                     reason = "not_at_base"
@@ -230,18 +232,21 @@ def _move_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 leg, back = _leg(pos, dest, px, py, dx, dy), _leg(dest, home, dx, dy, hx, hy)
                 if leg is None or back is None or fuel < leg + back:
                     reason = "low_fuel"
-                elif room is not None and moved.get(dest, 0) >= room:
-                    reason = "no_space"
                 else:
+                    here = moved.get(dest, 0)
+                    if room is not None and here >= room:
+                        reason = "no_space"
+                if reason is None:
                     vans[tag] = dest, dx, dy, fuel - leg
-                    moved[dest] = moved.get(dest, 0) + 1
+                    moved[dest] = here + 1
                     moved[pos] = moved.get(pos, 0) - 1
             reasons.append(reason)
             used.append(None if reason else leg)
             before.append(pos)
+            came.append(here)
         kept = [batch.column(name) for name in ("call_id", "ts", "id", "tag", "destination", "_refuel")]
-        made = [pa.array(reasons, pa.string()), pa.array(used, pa.int64()), pa.array(before, pa.string())]
-        yield pa.RecordBatch.from_arrays(kept + made, ["call_id", "ts", "id", "tag", "destination", "_refuel", "_dyn", "fuel_used", "_before"])
+        made = [pa.array(reasons, pa.string()), pa.array(used, pa.int64()), pa.array(before, pa.string()), pa.array(came, pa.int64())]
+        yield pa.RecordBatch.from_arrays(kept + made, [f.split()[0] for f in _MOVE_SCHEMA.split(", ")])
 
 
 def _static_drive_checks(state: State, batch: DataFrame) -> DataFrame:
@@ -275,22 +280,71 @@ def _static_refuel_checks(state: State, batch: DataFrame) -> DataFrame:
     ).transform(cut_lineage)
 
 
-def _room_left(asked: DataFrame, decided: DataFrame) -> DataFrame:
+def _changed_moves(new: DataFrame, old: DataFrame | None) -> DataFrame:
+    """What new decisions add to (1) and take from (-1) each place at a time, compared with the old ones of the same services."""
+
+    def ends(decided: DataFrame, sign: int) -> DataFrame:
+        both = F.array(*(F.struct(F.col(c).alias("place"), F.lit(d * sign).alias("_d")) for c, d in (("destination", 1), ("_before", -1))))
+        moves = decided.where(F.col("_dyn").isNull() & ~F.col("_refuel"))
+        return moves.select("id", F.struct("ts", "call_id").alias("ord"), F.inline(both)).where("place is not null")
+
+    if old is None:
+        return ends(new, 1)
+    both = ends(new, 1).unionByName(ends(old, -1))
+    return both.groupBy("place", "id", "ord").agg(F.sum("_d").cast("int").alias("_d")).where("_d <> 0")
+
+
+def _room_left(asked: DataFrame, changed: DataFrame) -> DataFrame:
     """`asked`, the calls to limited places, with `room`: how many more of the service's vans fit than came so far.
 
-    Counts the moves of other services before the call. Beyond the size of the
-    service's fleet, the exact number does not matter. The former room is kept in `was`.
+    `others` counts the moves of other services before the call; the `changed` ones are
+    added to it. Beyond the size of the service's fleet, the exact number does not
+    matter. The former room is kept in `was`.
     """
-    moves = decided.where(F.col("_dyn").isNull() & ~F.col("_refuel"))
-    event = ["id", F.struct("ts", "call_id").alias("ord"), F.lit(1).alias("_kind")]
-    came = moves.select(F.col("destination").alias("place"), *event, F.lit(1).alias("_d"))
-    left = moves.select(F.col("_before").alias("place"), *event, F.lit(-1).alias("_d"))
     # Calls that ask sort before the move of the same call, so each sees only earlier moves.
     asking = asked.withColumn("_kind", F.lit(0)).withColumn("_d", F.lit(0)).withColumn("was", F.col("room"))
-    stream = asking.unionByName(came.union(left), allowMissingColumns=True)
-    counted = sum_of_others(stream, "place", "id", "_d", "_others").where("_kind = 0")
-    room = F.greatest(-F.col("fleet"), F.least(F.col("fleet"), F.col("space") - F.col("_others")))
-    return counted.withColumn("room", room).select("place", "id", "ord", "space", "fleet", "room", "was")
+    stream = asking.unionByName(changed.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
+    counted = sum_of_others(stream, "place", "id", "_d", "_more").where("_kind = 0").withColumn("others", F.col("others") + F.col("_more"))
+    room = F.greatest(-F.col("fleet"), F.least(F.col("fleet"), F.col("space") - F.col("others")))
+    return counted.withColumn("room", room).select("place", "id", "ord", "space", "fleet", "others", "room", "was")
+
+
+class _Versions:
+    """Rows written pass by pass, where a later pass replaces all rows of the keys that it names."""
+
+    def __init__(self, folder: str, first: DataFrame, key: str):
+        self.folder, self.key, self.passes = folder, key, 0
+        self.add(first)
+
+    def _write(self, kind: str, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{kind}/pass={self.passes}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def _read(self, kind: str, like: DataFrame, first: int) -> DataFrame:
+        paths = [f"{self.folder}/{kind}/pass={n}" for n in range(first, self.passes)]
+        schema = StructType([*like.schema.fields, StructField("pass", IntegerType())])
+        return like.sparkSession.read.schema(schema).option("basePath", f"{self.folder}/{kind}").parquet(*paths)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write and return the keys in `rows`, which the next pass replaces."""
+        self.keys = self._write("keys", rows.select(self.key).distinct())
+        return self.keys
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write and return the rows of one pass."""
+        self.latest = self._write("rows", rows)
+        self.passes += 1
+        return self.latest
+
+    def newest(self) -> DataFrame:
+        """The rows that no pass so far has replaced."""
+        if self.passes == 1:
+            return self.latest
+        # The keys take little room, so the rows are filtered where they lie.
+        last = self._read("keys", self.keys, 1).groupBy(self.key).agg(F.max("pass").alias("_last"))
+        rows = self._read("rows", self.latest, 0).join(last, self.key, "left")
+        return rows.where(F.col("pass") == F.coalesce("_last", F.lit(0))).drop("_last", "pass")
 
 
 def decide_moves(state: State, drives: DataFrame, refuels: DataFrame | None) -> DataFrame:
@@ -302,9 +356,10 @@ def decide_moves(state: State, drives: DataFrame, refuels: DataFrame | None) ->
     space. Vans of one service meet most often, at their base and its customers, so
     each service is decided in one sorted stream. What other services leave free is taken
     from the pass before, by running counts of arrivals and departures per
-    location. Only services for which that changed are decided again. The earliest wrongly
-    decided call is corrected in every pass and stays correct, so the passes
-    reach the one-at-a-time result and stop when nothing changes.
+    location. Only services with a call that this decides otherwise are decided again, and
+    only locations where their moves differ are counted again, so a pass moves and writes
+    little more than it changes. The earliest wrongly decided call is corrected in every pass and stays
+    correct, so the passes reach the one-at-a-time result and stop when nothing changes.
     """
     vans, locations = state["vans"], state["locations"]
     homes = state["delivery_services"].groupBy("id").agg(F.min("home_base").alias("_home"))
@@ -336,23 +391,33 @@ def decide_moves(state: State, drives: DataFrame, refuels: DataFrame | None) ->
     sizes = vans.groupBy("id").agg(F.count(F.lit(1)).alias("_fleet"))
     parked = vans.groupBy(F.col("located_at").alias("destination")).agg(F.count(F.lit(1)).alias("_snap"))
     calls = calls.join(fleet, ["id", "tag"]).join(sizes, "id").join(parked, "destination", "left")
-    candidates = cut_lineage(one_spelling(calls, ["id"], ["destination", "_pos0", "_home"]))
+    calls = one_spelling(calls, ["id"], ["destination", "_pos0", "_home"])
+    candidates = cut_lineage(collate_text(calls, "UTF8_BINARY"))  # equal texts are spelt the same now
     # First pass: every service sees the others where the snapshot left them.
     space = F.col("_dspace") - F.coalesce("_snap", F.lit(0))
-    asked = cut_lineage(candidates.where("_dspace is not null").select(
-        F.col("destination").alias("place"), "id", F.struct("ts", "call_id").alias("ord"), space.alias("space"),
-        F.col("_fleet").alias("fleet"), F.greatest(-F.col("_fleet"), F.least(F.col("_fleet"), space)).alias("room"),
-    ))
-    again, decided = candidates, None
+    asked = candidates.where("_dspace is not null").select(
+        F.col("destination").alias("place"), "id", F.struct("ts", "call_id").alias("ord"), space.alias("space"), F.col("_fleet").alias("fleet"),
+        F.lit(0).cast("bigint").alias("others"), F.greatest(-F.col("_fleet"), F.least(F.col("_fleet"), space)).alias("room"),
+    )
+
+    def decide(calls: DataFrame, asked: DataFrame) -> DataFrame:
+        told = calls.join(asked.select(F.col("ord.call_id").alias("call_id"), F.col("room").alias("_room")), "call_id", "left")
+        return told.repartition("id").sortWithinPartitions("id", "ts", "call_id").mapInArrow(_move_scan, _MOVE_SCHEMA)
+
+    folder = work_folder(vans.sparkSession, "moves")
+    decisions = _Versions(f"{folder}/decisions", decide(candidates, asked), "id")
+    rooms = _Versions(f"{folder}/rooms", _room_left(asked, _changed_moves(decisions.latest, None)), "place")
     while True:
-        told = again.join(asked.select(F.col("ord.call_id").alias("call_id"), F.col("room").alias("_room")), "call_id", "left")
-        rerun = told.repartition("id").sortWithinPartitions("id", "ts", "call_id").mapInArrow(_move_scan, _MOVE_SCHEMA)
-        decided = cut_lineage(rerun.union(decided.join(affected, "id", "left_anti").select(rerun.columns)) if decided else rerun)
-        asked = cut_lineage(_room_left(asked, decided))
-        affected = asked.where("room <> was").select("id").distinct()
+        told = cut_lineage(rooms.latest.where("room <> was").select("ord.call_id", "room"))
+        wrong = (F.col("_came") >= F.col("room")) != F.col("_dyn").isNotNull()
+        affected = decisions.replace(decisions.newest().join(told, "call_id").where(wrong))
         if affected.isEmpty():
-            return decided.select("call_id", "_dyn", "fuel_used", "_before")
-        again = candidates.join(affected, "id", "left_semi")
+            return decisions.newest().select("call_id", "_dyn", "fuel_used", "_before")
+        old, asked = decisions.newest().join(affected, "id", "left_semi"), rooms.newest()
+        again = decisions.add(decide(candidates.join(affected, "id", "left_semi"), asked.join(affected, "id", "left_semi")))
+        changed = cut_lineage(_changed_moves(again, old))
+        places = rooms.replace(changed)
+        rooms.add(_room_left(asked.join(places, "place", "left_semi"), changed))
 
 
 def apply_moves(state: State, decided: DataFrame) -> State:
