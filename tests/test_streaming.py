@@ -98,3 +98,9 @@ def test_hourly_volume_of_a_log_in_part_files(spark, tmp_path):
     write_small_network(spark, str(tmp_path))
     got = jobs.hourly_call_volume_stream(spark, str(tmp_path)).select("proc", "calls", "late_calls")
     assert spark_rows(got) == [("drive_van", 3, 0)]
+
+
+def test_van_positions_from_a_log_in_part_files(spark, tmp_path):
+    write_small_network(spark, str(tmp_path))
+    got = jobs.van_positions_stream(spark, str(tmp_path))
+    assert_same_rows(spark_rows(got), [("a", 1, "p", 94), ("b", 1, "base", 100), ("c", 1, "q", 89)])
