@@ -102,6 +102,7 @@ def top_products(
                 at, place = np.nonzero(scores > LOWEST)
                 yield pa.RecordBatch.from_arrays([pa.array(query_ids[at]), pa.array(found[at, place]), pa.array(scores[at, place].astype(np.int64))], ["query_id", "vec_id", "score"])
 
-    found = tasks.join(parts, "segment").mapInArrow(search, "query_id long, vec_id long, score long")
+    # The queries are copied for every segment. Together they look small to the planner, but the copies must not pass through the driver.
+    found = tasks.hint("merge").join(parts, "segment").mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

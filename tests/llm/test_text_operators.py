@@ -93,6 +93,13 @@ def test_best_products_equal_full_scan(spark):
     assert vector_search.top_products(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_copied_queries_are_not_broadcast(spark):
+    df = spark.range(400).select(F.col("id").alias("vec_id"), F.array(F.rand(1), F.rand(2)).cast("array<float>").alias("embedding"))
+    found = vector_search.top_products(df, F.col("vec_id") % 50 == 0, segment_rows=40)
+    assert len(found.collect()) == 8 * 5
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_pieces_equal_the_library(spark):
     model = piece_codec.load_model(spark)
     library = sentencepiece.SentencePieceProcessor(model_proto=model.value)
