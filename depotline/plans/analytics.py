@@ -7,6 +7,7 @@ they are joined back, so every join is one-to-one or one-to-few.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -241,12 +242,13 @@ def fuel_to_home(state: State) -> DataFrame:
 def nearest_service_base(state: State) -> DataFrame:
     """For each business, the service whose home base is cheapest to reach.
 
-    An exact nearest-neighbour search on a uniform grid instead of pairing every
-    business with every base. Bases are bucketed into square cells; each round
-    joins the unresolved businesses with the bases of their own and the eight
-    neighbouring cells. A business is settled once the best fuel found is below
-    any fuel that a farther base can cost, so ties on fuel are all seen and go to
-    the smallest id. Cells double in size until every business is settled.
+    A business at the label of a base pays nothing. For the others, only the point counts:
+    an exact nearest-neighbour search on a uniform grid goes over each point with
+    businesses and each point with bases once, however many share it. Points with bases are
+    bucketed into square cells; each round joins the unresolved points with those of their
+    own and the eight neighbouring cells. A point is settled once the best fuel found is
+    below any fuel that a farther base can cost, so ties on fuel are all seen and go to
+    the smallest id. Cells double in size until every point is settled.
     """
     shared_folder(state["locations"].sparkSession)
     points = state["locations"].where(F.col("label").isNotNull()).groupBy("label").agg(
@@ -260,7 +262,8 @@ def nearest_service_base(state: State) -> DataFrame:
         .agg(F.min("id").alias("id"))
         .join(points, "label")
     )
-    stats = bases.agg(
+    spots = bases.groupBy("x", "y").agg(F.min("id").alias("id")).transform(cut_lineage)
+    stats = spots.agg(
         F.count(F.lit(1)).alias("n"),
         F.min("x").alias("x0"),
         F.max("x").alias("x1"),
@@ -277,37 +280,33 @@ def nearest_service_base(state: State) -> DataFrame:
     area = max(1.0, float(stats["x1"] - stats["x0"] + 1) * float(stats["y1"] - stats["y0"] + 1))
     cell = max(1.0, math.sqrt(area / stats["n"]) * 2.0)
 
-    pending = businesses.select("long_name", "label", "x", "y").transform(cut_lineage)
+    at_base = businesses.join(bases.select("label", F.struct(F.lit(0).cast("bigint").alias("fuel"), "id").alias("own")), "label", "left")
+    pending = at_base.where("own is null").select("x", "y").distinct().transform(cut_lineage)
     around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    settled = []
+    settled = [pending.limit(0).select("x", "y", F.struct(F.lit(0).cast("bigint").alias("fuel"), F.lit("").alias("id")).alias("near"))]
     while not pending.isEmpty():
         def cell_of(col, size=cell):
             return F.floor(F.col(col) / F.lit(size)).cast("bigint")
 
-        based = bases.select(
-            F.col("label").alias("b_label"), "id", F.col("x").alias("bx"), F.col("y").alias("by"),
-            cell_of("x").alias("cx"), cell_of("y").alias("cy"),
-        )
+        based = spots.select("id", F.col("x").alias("bx"), F.col("y").alias("by"), cell_of("x").alias("cx"), cell_of("y").alias("cy"))
         probes = pending.select("*", F.explode(around).alias("o")).select(
-            "long_name", "label", "x", "y", (cell_of("x") + F.col("o.i")).alias("cx"), (cell_of("y") + F.col("o.j")).alias("cy")
+            "x", "y", (cell_of("x") + F.col("o.i")).alias("cx"), (cell_of("y") + F.col("o.j")).alias("cy")
         )
-        fuel = fuel_between(F.col("label"), F.col("b_label"), F.col("x"), F.col("y"), F.col("bx"), F.col("by"))
+        fuel = fuel_between(F.lit(None), F.lit(None), F.col("x"), F.col("y"), F.col("bx"), F.col("by"))
         # A base outside the nine cells is at least one cell away and costs at least
         # 1 + floor(cell), so cheaper ones are final. The rest look twice as far.
         done = (
             probes.join(based, ["cx", "cy"])
-            .groupBy("long_name")
-            .agg(F.min(F.struct(fuel.alias("fuel"), "id")).alias("m"))
-            .select("long_name", "m.id", "m.fuel")
-            .where(F.col("fuel") < F.lit(1 + math.floor(cell)))
+            .groupBy("x", "y")
+            .agg(F.min(F.struct(fuel.alias("fuel"), "id")).alias("near"))
+            .where(F.col("near.fuel") < F.lit(1 + math.floor(cell)))
             .transform(cut_lineage)
         )
         settled.append(done)
-        pending = pending.join(done, "long_name", "left_anti").transform(cut_lineage)
+        pending = pending.join(done, ["x", "y"], "left_anti").transform(cut_lineage)
         cell *= 2
-    if not settled:
-        return businesses.select("long_name", F.lit(None).cast("string").alias("id"), F.lit(None).cast("bigint").alias("fuel"))
-    result = settled[0]
-    for part in settled[1:]:
-        result = result.unionByName(part)
-    return result.select("long_name", "id", "fuel")
+    found = at_base.join(reduce(DataFrame.unionByName, settled), ["x", "y"], "left").groupBy("long_name").agg(
+        F.min(F.coalesce("own", "near")).alias("best")
+    )
+    return found.select("long_name", "best.id", "best.fuel")
+
