@@ -2,7 +2,7 @@
 
 The log is delivered at least once, so a call may arrive more than once as an
 identical row; intake keeps one copy per `call_id`. Each call's `args` JSON is
-parsed once into a VARIANT and checked against its operation's signature:
+parsed once and checked against its operation's signature:
 
 1. `unknown_proc`     - `proc` is not one of the 21 operation names (exact text);
 2. `bad_json`         - `args` is NULL or not a JSON object;
@@ -16,93 +16,102 @@ batch operators read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from depotline.schema import OPERATIONS, parameter_kinds
 
 INTAKE_COLUMNS = ("call_id", "ts", "received", "proc", "args", "valid", "problem")
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
+_SPARK_TYPES = {"text": StringType(), "int": LongType(), "date": DateType()}
+_ARROW_TYPES = {"text": pa.string(), "int": pa.int64(), "date": pa.int32()}
+_DATE = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})")
+_ERA_DAYS = 146_097  # the calendar repeats after 400 years
+_EPOCH = datetime.date(1970, 1, 1).toordinal()
 
-def _type_ok(name: str, kind: str) -> Column:
-    """A present value of the right JSON type, or a JSON null."""
-    json_type = F.element_at("_types", F.lit(name))
-    if kind == "text":
-        good = json_type == "STRING"
-    elif kind == "int":
-        good = json_type.isin(*_INTEGER_TYPES)
-    else:
-        text = F.element_at("_texts", F.lit(name))
-        good = (json_type == "STRING") & text.rlike(_DATE_PATTERN) & F.expr(
-            f"try_to_date(element_at(_texts, '{name}'), 'yyyy-MM-dd')"
-        ).isNotNull()
-    return (json_type == "VOID") | good
 
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
-def _typed(name: str, kind: str) -> Column:
-    if kind == "text":
-        return F.element_at("_texts", F.lit(name))
-    if kind == "int":
-        return F.expr(f"try_variant_get(element_at(_fields, '{name}'), '$', 'bigint')")
-    return F.expr(f"try_to_date(element_at(_texts, '{name}'), 'yyyy-MM-dd')")
 
+# Longer whole numbers than a bigint's 20 characters are no integers here.
+_JSON = json.JSONDecoder(parse_constant=_no_number, parse_int=lambda digits: int(digits) if len(digits) <= 20 else float(digits))
 
-def _per_operation(test) -> Column:
-    """CASE proc WHEN op THEN test(op's parameters) ... END."""
-    expr = None
-    for op, params in OPERATIONS.items():
-        cond = test(params)
-        expr = F.when(F.col("proc") == op, cond) if expr is None else expr.when(F.col("proc") == op, cond)
-    return expr.otherwise(F.lit(False))
 
-
-def _all(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+def _typed(value, kind: str):
+    """A non-null JSON value as its column stores it (dates as days since 1970); ValueError if it has another type."""
+    if kind == "int":
+        if type(value) is int and -(2**63) <= value < 2**63:
+            return value
+    elif type(value) is str:
+        if kind == "text":
+            return value if value.isascii() else value.encode("utf-8", "replace").decode()  # half a surrogate pair is no text
+        if found := _DATE.fullmatch(value):
+            year, month, day = map(int, found.groups())
+            # Python's dates begin with year 1, so the date is looked up in a later era.
+            return datetime.date(year % 400 + 400, month, day).toordinal() + (year // 400 - 1) * _ERA_DAYS - _EPOCH
+    raise ValueError(f"not of type {kind}")
+
+
+def _judge(proc: str | None, args: bytes | None) -> tuple[str | None, list]:
+    """The first problem of a call, or None and its typed parameters in the order of the operation's signature."""
+    signature = OPERATIONS.get(proc)
+    if signature is None:
+        return "unknown_proc", []
+    try:
+        given = _JSON.decode(args.decode("utf-8", "replace")) if args is not None else None
+    except (ValueError, RecursionError):
+        given = None
+    if type(given) is not dict:
+        return "bad_json", []
+    try:
+        values = [given[name] for name, _ in signature]
+        return None, [None if value is None else _typed(value, kind) for value, (_, kind) in zip(values, signature)]
+    except KeyError:
+        return "missing_argument", []
+    except ValueError:
+        return "bad_type", []
+
+
+def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = parameter_kinds()
+    for batch in batches:
+        # As bytes, because stored text need not be sound UTF-8.
+        procs, texts = (batch.column(name).cast(pa.binary()).to_pylist() for name in ("proc", "args"))
+        problems, typed = [], {name: [] for name in kinds}
+        for row, (proc, args) in enumerate(zip(procs, texts)):
+            proc = None if proc is None else proc.decode("utf-8", "replace")
+            problem, values = _judge(proc, args)
+            problems.append(problem)
+            for (name, _), value in zip(OPERATIONS[proc] if values else (), values):
+                typed[name].append((row, value))
+        columns = {name: batch.column(name) for name in INTAKE_COLUMNS[:5]}
+        columns["valid"] = pa.array([problem is None for problem in problems], pa.bool_())
+        columns["problem"] = pa.array(problems, pa.string())
+        for name, kind in kinds.items():
+            values = [None] * len(procs)
+            for row, value in typed[name]:
+                values[row] = value
+            made = pa.array(values, _ARROW_TYPES[kind])
+            columns[name] = made.cast(pa.date32()) if kind == "date" else made
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def check_calls(calls: DataFrame) -> DataFrame:
     """Add `valid`, `problem` and typed parameter columns; one output row per input row.
 
-    A pure row-wise projection, so it runs unchanged on a batch or a stream.
-    The JSON is parsed once into a VARIANT, opened once as a map of its
-    top-level fields, and described by two map transforms (each field's JSON
-    type and its text), so every check is a cheap map lookup.
+    Works row by row, so it runs unchanged on a batch or a stream.
     """
-    kinds = parameter_kinds()
-    # The parser stops at the end of the first value. Text behind it shows when the
-    # arguments are wrapped: as a field it breaks the object, as an item it adds one.
-    calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    alone = "size(try_variant_get(try_parse_json('[' || args || ']'), '$', 'array<variant>')) = 1"
-    whole = "try_variant_get(try_parse_json('{\"v\":' || args || '}'), '$.v', 'variant')"
-    parsed = calls.withColumn("_v", F.expr(f"if({alone}, {whole}, null)")).withColumn(
-        "_fields", F.expr("try_variant_get(_v, '$', 'map<string, variant>')")
-    )
-    described = parsed.withColumn(
-        "_types", F.expr("transform_values(_fields, (k, v) -> schema_of_variant(v))")
-    ).withColumn("_texts", F.expr("transform_values(_fields, (k, v) -> try_variant_get(v, '$', 'string'))"))
-    present = {name: F.expr(f"map_contains_key(_types, '{name}')") for name in kinds}
-    problem = (
-        F.when(~F.col("proc").isin(*OPERATIONS) | F.col("proc").isNull(), F.lit("unknown_proc"))
-        .when(F.col("args").isNull() | F.col("_v").isNull() | F.col("_fields").isNull(), F.lit("bad_json"))
-        .when(_per_operation(lambda params: ~_all([present[n] for n, _ in params])), F.lit("missing_argument"))
-        .when(_per_operation(lambda params: ~_all([_type_ok(n, k) for n, k in params])), F.lit("bad_type"))
-    )
-    checked = described.withColumn("problem", problem).withColumn("valid", F.col("problem").isNull())
-    users_of: dict[str, list[str]] = {}
-    for op, params in OPERATIONS.items():
-        for name, _ in params:
-            users_of.setdefault(name, []).append(op)
-    typed = [
-        F.when(F.col("valid") & F.col("proc").isin(*users_of[name]), _typed(name, kind)).alias(name)
-        for name, kind in kinds.items()
-    ]
-    return checked.select(*INTAKE_COLUMNS, *typed)
+    kept = calls.select(*INTAKE_COLUMNS[:5])
+    added = [("valid", BooleanType()), ("problem", StringType()), *((n, _SPARK_TYPES[kind]) for n, kind in parameter_kinds().items())]
+    return kept.mapInArrow(_check_batches, StructType([*kept.schema.fields, *(StructField(*field) for field in added)]))
 
 
 def deduplicate_calls(calls: DataFrame) -> DataFrame:

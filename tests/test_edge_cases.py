@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from depotline.operators.intake import check_calls
 from depotline.plans.analytics import nearest_service_base
 from depotline.plans.training import training_groups
+from depotline.schema import CALLS_SCHEMA
 from depotline.sources.state import State
 
 
@@ -27,6 +28,25 @@ def test_arguments_must_be_one_json_object(spark):
     assert rows[4]["id"] == "a"
 
 
+def test_arguments_keep_their_json_type(spark):
+    tags = {1: "1", 2: "9223372036854775807", 3: "9223372036854775808", 4: "1.0", 5: "true", 6: '"1"', 7: "null", 8: "NaN", 9: f'1, "note": {"9" * 1500}'}
+    at = datetime.datetime(2026, 3, 8, 2, 10)
+    calls = [(i, at, at, "drive_van", f'{{"id": "a", "destination": "x", "tag": {tag}}}') for i, tag in tags.items()]
+    rows = check_calls(spark.createDataFrame(calls, CALLS_SCHEMA)).collect()
+    assert {r["call_id"]: r["problem"] or r["tag"] for r in rows} == {
+        1: 1, 2: 2**63 - 1, 3: "bad_type", 4: "bad_type", 5: "bad_type", 6: "bad_type", 7: None, 8: "bad_json", 9: 1,
+    }
+
+
+def test_dates_are_real_days(spark):
+    days = {1: "2024-02-29", 2: "2023-02-29", 3: "0000-02-29", 4: "9999-12-31", 5: "2024-1-01"}
+    at = datetime.datetime(2026, 3, 8, 2, 10)
+    names = '"username": "u", "first_name": "f", "last_name": "l", "address": "a"'
+    calls = [(i, at, at, "add_owner", f'{{{names}, "birthdate": "{day}"}}') for i, day in days.items()]
+    found = check_calls(spark.createDataFrame(calls, CALLS_SCHEMA)).select("call_id", "problem", F.col("birthdate").cast("string")).collect()
+    assert {i: problem or day for i, problem, day in found} == days | {2: "bad_type", 5: "bad_type"}
+
+
 @pytest.mark.parametrize("bases", [[(0, 0)], [(0, 0), (1, 0), (0, 1), (1, 1)], [(-900, 3), (14, 14)]])
 def test_nearest_base_is_found_at_any_distance(spark, bases):
     shops = [(14, 14), (100_000, -70_000), (0, 0), (1, 1)]
