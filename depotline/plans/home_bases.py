@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from depotline.sources.state import State, cut_lineage
 
 SPLIT = 4  # a cell is split into SPLIT x SPLIT smaller ones
 PART_STOPS = 1_000  # stops of one service that are compared in one task at a time
+BLOCK_CELLS = 1_000  # cells that they are compared with there
 
 
 def _requested_stops(checked: DataFrame, state: State, points: DataFrame) -> DataFrame:
@@ -31,27 +34,59 @@ def _requested_stops(checked: DataFrame, state: State, points: DataFrame) -> Dat
     return asked.join(services, "id").where(~F.col("stop").eqNullSafe(F.col("home_base"))).join(places, "stop")
 
 
-def _score_cells(cells: DataFrame, stops: DataFrame) -> DataFrame:
-    """Per service and cell: `bound`, no location in it costs less, and `found`, the cost and label of one of them."""
+def _compare(cells: pa.Table, stops: pa.Table) -> pa.Table:
+    """Add to every cell what the stops cost at least from anywhere in it (`reach`), the most calls for a stop
+    inside it (`saved`), and what they cost from its first location (`cost`)."""
+    sx, sy, calls = (stops.column(name).to_numpy() for name in ("sx", "sy", "calls"))
+    x_low, x_high, y_low, y_high, x, y = (cells.column(name).to_numpy()[:, None] for name in ("x_low", "x_high", "y_low", "y_high", "x", "y"))
+    sums = []
+    for first in range(0, len(x), 64):  # few cells at a time, so that the tables of distances stay small
+        some = slice(first, first + 64)
+
+        def fuel(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
+            dx, dy = dx.astype(np.float64), dy.astype(np.float64)
+            return ((1 + np.floor(np.sqrt(dx * dx + dy * dy)).astype(np.int64)) * calls).sum(axis=1)
+
+        dx = np.maximum(np.maximum(x_low[some] - sx, sx - x_high[some]), 0)
+        dy = np.maximum(np.maximum(y_low[some] - sy, sy - y_high[some]), 0)
+        saved = np.where((dx == 0) & (dy == 0), calls, 0).max(axis=1)
+        sums.append((fuel(dx, dy), saved, fuel(x[some] - sx, y[some] - sy)))
+    kept = cells.select(["id", "cx", "cy", "label", "x", "y", "point"])
+    for name, parts in zip(("reach", "saved", "cost"), zip(*sums)):
+        kept = kept.append_column(name, pa.array(np.concatenate(parts), pa.int64()))
+    return kept
+
 
-    def gap(at: str, low: str, high: str):
-        return F.greatest(F.col(low) - F.col(at), F.col(at) - F.col(high), F.lit(0)).cast("double")
+def _score_cells(cells: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per service and cell: `bound`, no location in it costs less, and `found`, the cost and label of one of them.
 
-    dx, dy = gap("sx", "x_low", "x_high"), gap("sy", "y_low", "y_high")
-    trip = fuel_between(F.col("label"), F.col("stop"), F.col("x"), F.col("y"), F.col("sx"), F.col("sy"))
-    # Few bytes, much work: a fixed number of partitions keeps small tables from being joined in one task.
-    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = cells.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).repartition(tasks, "id", "part", "cx", "cy")
+    A service's cells and stops are compared block by block, each small enough for one task.
+    """
+    whole = [F.col(c).cast("bigint").alias(c) for c in ("cx", "cy", "x", "y", "x_low", "x_high", "y_low", "y_high")]
     point = (F.col("x_low") == F.col("x_high")) & (F.col("y_low") == F.col("y_high"))
-    sums = spread.join(stops, ["id", "part"]).groupBy("id", "cx", "cy", "label", "x", "y", point.alias("point")).agg(
-        F.sum(F.col("calls") * (1 + F.floor(F.sqrt(dx * dx + dy * dy)))).alias("reach"),
-        # A base pays nothing for calls to its own label, which can be one stop of the cell at most.
-        F.max(F.when((dx == 0) & (dy == 0), F.col("calls"))).alias("saved"),
-        F.sum(F.col("calls") * trip).alias("cost"),
+    cells = cut_lineage(cells.select("id", "parts", "label", point.alias("point"), *whole))
+    blocks = cells.groupBy("id").agg(F.ceil(F.count(F.lit(1)) / BLOCK_CELLS).alias("blocks"))
+    numbered = cells.join(blocks, "id").withColumn("block", F.pmod(F.xxhash64("cx", "cy"), "blocks"))
+    spread = numbered.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts", "blocks")
+    copies = stops.join(blocks, "id").select(
+        "id", "part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"),
+        F.col("sx").cast("bigint"), F.col("sy").cast("bigint"), "calls",
+    )
+    # Few bytes, much work: a fixed number of partitions keeps small tables from being compared in one task.
+    tasks, key = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["id", "part", "block"]
+    pairs = spread.repartition(tasks, *key).groupBy(*key).cogroup(copies.repartition(tasks, *key).groupBy(*key))
+    compared = pairs.applyInArrow(
+        _compare, "id string, cx bigint, cy bigint, label string, x bigint, y bigint, point boolean, reach bigint, saved bigint, cost bigint"
+    )
+    sums = compared.groupBy("id", "cx", "cy", "label", "x", "y", "point").agg(
+        F.sum("reach").alias("reach"), F.max("saved").alias("saved"), F.sum("cost").alias("cost")
     )
+    # A base pays nothing for calls to its own label, which can be one stop of the cell at most.
+    own = stops.select("id", F.col("stop").alias("label"), F.col("calls").alias("free"))
+    sums = sums.join(own, ["id", "label"], "left").withColumn("cost", F.col("cost") - F.coalesce("free", F.lit(0)))
     # Of several locations at one point, the one that is itself asked for most often costs least.
     asked = stops.groupBy("id", F.col("sx").alias("x"), F.col("sy").alias("y")).agg(F.min(F.struct(-F.col("calls"), "stop"))["stop"].alias("own"))
-    bound = F.col("reach") - F.coalesce("saved", F.lit(0))
+    bound = F.col("reach") - F.col("saved")
     exact = F.struct(bound.alias("cost"), F.coalesce("own", "label").alias("label"))
     found = F.when(F.col("point"), exact).otherwise(F.struct("cost", "label"))
     return sums.join(asked, ["id", "x", "y"], "left").select("id", "cx", "cy", "point", "label", bound.alias("bound"), found.alias("found"))

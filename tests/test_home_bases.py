@@ -45,6 +45,7 @@ def test_bases_of_the_log(spark, data_root, folder):
 @pytest.mark.parametrize("width", [0, 3, 40, 900])
 def test_ties_shared_points_and_split_stops(spark, width, monkeypatch):
     monkeypatch.setattr(home_bases, "PART_STOPS", 7)
+    monkeypatch.setattr(home_bases, "BLOCK_CELLS", 5)
     made = random.Random(width)
     places = {f"l{i}": (made.randint(-width, width), made.randint(-width, width)) for i in range(150)}
     services = {f"s{i}": f"l{i}" for i in range(6)} | {"lost": "nowhere", "idle": "l1"}
