@@ -101,9 +101,9 @@ def start_move_capture(stream: DataFrame, out_folder: str, checkpoint: str):
     Calls may arrive late and in any order; they are kept with their typed
     parameters so the van positions can be decided by `ts` whenever needed.
     """
-    checked = check_calls(stream.dropDuplicates(["call_id"])).where(
-        F.col("valid") & F.col("proc").isin(*MOVE_OPERATIONS)
-    )
+    # Copies of a call share its name, so other calls need neither a check nor a place in the state.
+    moves = stream.where(F.col("proc").isin(*MOVE_OPERATIONS))
+    checked = check_calls(moves.dropDuplicates(["call_id"])).where("valid")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{out_folder}/calls", batch_id)

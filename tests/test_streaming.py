@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from depotline import jobs
 from depotline.operators.intake import INTAKE_COLUMNS, call_intake
+from depotline.schema import CALLS_SCHEMA
 from depotline.sources.state import read_table
 from depotline.streaming import intake_stream
 from tests import sequential_model
@@ -104,3 +105,15 @@ def test_van_positions_from_a_log_in_part_files(spark, tmp_path):
     write_small_network(spark, str(tmp_path))
     got = jobs.van_positions_stream(spark, str(tmp_path))
     assert_same_rows(spark_rows(got), [("a", 1, "p", 94), ("b", 1, "base", 100), ("c", 1, "q", 89)])
+
+
+def test_only_moves_are_kept_in_the_state_of_the_capture(spark, tmp_path):
+    at = datetime.datetime(2026, 3, 2, 8)
+    drive, sale = ("drive_van", '{"id":"a","tag":1,"destination":"p"}'), ("remove_product", '{"barcode":"b"}')
+    log = [(n, at, at, *call) for n, call in enumerate([drive, sale, sale, drive])]
+    spark.createDataFrame(log + log[:2], CALLS_SCHEMA).write.parquet(str(tmp_path / "calls.parquet"))
+    stream = intake_stream.read_call_stream(spark, str(tmp_path))
+    query = intake_stream.start_move_capture(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    assert [row[0] for row in spark.read.parquet(str(tmp_path / "out" / "calls")).select("call_id").sort("call_id").collect()] == [0, 3]
+    assert max(state["numRowsTotal"] for progress in query.recentProgress for state in progress["stateOperators"]) == 2
