@@ -19,7 +19,6 @@ from depotline.operators.batch import (
     is_true,
     lookup,
     null_argument,
-    sum_of_others,
     too_long,
 )
 from depotline.operators.registry import _accepted, _decided, _outcomes
@@ -194,59 +193,119 @@ def _leg(from_label, to_label, fx, fy, tx, ty):
     return 1 + math.floor(math.sqrt(float(tx - fx) ** 2 + float(ty - fy) ** 2))
 
 
+#: Kinds of rows in a service's stream: its vans come first, and the room for a call comes before the call.
+_VAN, _ROOM, _NEW_CALL, _DECIDED_CALL = range(4)
+
 _MOVE_SCHEMA = (
-    "call_id bigint, ts timestamp_ntz, id string, tag bigint, destination string, _refuel boolean, "
-    "_dyn string, fuel_used bigint, _before string, _came bigint"
+    "call_id bigint, ts timestamp_ntz, id string, tag bigint, destination string, _x bigint, _y bigint, _space bigint, "
+    "amount bigint, _refuel boolean, _dyn string, fuel_used bigint, _left array<string>, _stale array<string>"
 )
 
 
 def _move_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decide the drive (and refuel) calls of whole services in order, given the room that other services leave.
+    """Decide the drive (and refuel) calls of whole services in order, given how many vans of other services came to each place.
 
-    Calls arrive sorted by service and time. Only the places and fuel of one service's
+    Rows arrive sorted by service and time. Only the places and fuel of one service's
     vans, and how many of them came to or left each place, are held at a time.
-    Where only the room for another van decides, `_came` is the number it is compared with.
+    `_left` lists the limited places that a moving van leaves or has waited for, `_stale` those
+    for which the call means something else than when it was decided before.
     """
     names = [
-        "call_id", "id", "tag", "destination", "_refuel", "more_fuel", "_dx", "_dy", "_room",
-        "_pos0", "_px", "_py", "_fuel0", "_home", "_hx", "_hy",
+        "_kind", "id", "tag", "call_id", "destination", "_x", "_y", "_space", "amount", "_refuel",
+        "_home", "_hx", "_hy", "others", "_dyn", "_left",
     ]
-    service, vans, moved = None, {}, {}
+    service, vans, moved, told = None, {}, {}, (None, 0)
     for batch in batches:
-        reasons, used, before, came = [], [], [], []
-        for _, sid, tag, dest, refuel, amount, dx, dy, room, pos0, px0, py0, fuel0, home, hx, hy in zip(
-            *(batch.column(name).to_pylist() for name in names)
+        kept, reasons, used, left, stale = [], [], [], [], []
+        for row, (kind, sid, tag, call, dest, x, y, space, amount, refuel, home, hx, hy, others, was, had_left) in enumerate(
+            zip(*(batch.column(name).to_pylist() for name in names))
         ):
             if sid != service:
                 service, vans, moved = sid, {}, {}
-            pos, px, py, fuel = vans.get(tag) or (pos0, px0, py0, fuel0)
-            reason = leg = here = None
+            if kind == _VAN:
+                vans[tag] = dest, x, y, amount, home, hx, hy, {} if space is None else {dest: True}
+                continue
+            if kind == _ROOM:
+                told = call, others
+                continue
+            pos, px, py, fuel, home, hx, hy, wanted = vans[tag]
+            reason = leg = leaves = None
             if refuel:
                 if pos is not None and home is not None and pos != home:
                     reason = "not_at_base"
                 else:
-                    vans[tag] = pos, px, py, fuel + amount
+                    vans[tag] = pos, px, py, fuel + amount, home, hx, hy, wanted
             elif pos == dest:
                 reason = "already_there"
             else:
-                leg, back = _leg(pos, dest, px, py, dx, dy), _leg(dest, home, dx, dy, hx, hy)
+                leg, back = _leg(pos, dest, px, py, x, y), _leg(dest, home, x, y, hx, hy)
                 if leg is None or back is None or fuel < leg + back:
                     reason = "low_fuel"
+                elif space is not None and moved.get(dest, 0) + (told[1] if told[0] == call else 0) >= space:
+                    reason = "no_space"
+                    wanted[dest] = True
                 else:
-                    here = moved.get(dest, 0)
-                    if room is not None and here >= room:
-                        reason = "no_space"
-                if reason is None:
-                    vans[tag] = dest, dx, dy, fuel - leg
-                    moved[dest] = here + 1
+                    leaves = [place for place in wanted if place != dest] or None
+                    vans[tag] = dest, x, y, fuel - leg, home, hx, hy, {} if space is None else {dest: True}
+                    moved[dest] = moved.get(dest, 0) + 1
                     moved[pos] = moved.get(pos, 0) - 1
+            changed = None
+            if kind == _DECIDED_CALL and (reason != was or leaves != had_left):
+                changed = list(set(leaves or ()) ^ set(had_left or ()))
+                if space is not None and reason != was and not {reason, was}.isdisjoint((None, "no_space")):
+                    changed.append(dest)
+            kept.append(row)
             reasons.append(reason)
             used.append(None if reason else leg)
-            before.append(pos)
-            came.append(here)
-        kept = [batch.column(name) for name in ("call_id", "ts", "id", "tag", "destination", "_refuel")]
-        made = [pa.array(reasons, pa.string()), pa.array(used, pa.int64()), pa.array(before, pa.string()), pa.array(came, pa.int64())]
-        yield pa.RecordBatch.from_arrays(kept + made, [f.split()[0] for f in _MOVE_SCHEMA.split(", ")])
+            left.append(leaves)
+            stale.append(changed or None)
+        fields = [field.split()[0] for field in _MOVE_SCHEMA.split(", ")]
+        calls = batch.select(fields[:10]).take(pa.array(kept, pa.int64()))
+        places = pa.list_(pa.string())
+        made = [pa.array(reasons, pa.string()), pa.array(used, pa.int64()), pa.array(left, places), pa.array(stale, places)]
+        yield pa.RecordBatch.from_arrays(calls.columns + made, fields)
+
+
+#: What happens at a place: a van stands there at first, leaves, is asked to come but cannot, comes, or finds the place full.
+_STANDS, _LEAVES, _STAYS_AWAY, _COMES, _REFUSED = range(5)
+
+_ROOM_SCHEMA = "place string, ts timestamp_ntz, call_id bigint, id string, others bigint, wrong boolean"
+
+
+def _parking_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Let vans into whole places in order while there is room, and tell each call how many vans of other services came so far.
+
+    Rows arrive sorted by place and time. A van that is let in stays until it moves on. Only the vans
+    at one place are held at a time. `wrong` marks calls that were decided otherwise than here.
+    """
+    place, here, came, total = None, set(), {}, 0
+    for batch in batches:
+        kept, others, wrong = [], [], []
+        rows = zip(*(batch.column(name).to_pylist() for name in ("place", "id", "tag", "space", "event")))
+        for row, (at, sid, tag, space, event) in enumerate(rows):
+            if at != place:
+                place, here, came, total = at, set(), {}, 0
+            van = sid, tag
+            if event == _STANDS:
+                here.add(van)
+                continue
+            if event != _STAYS_AWAY and van in here:
+                here.remove(van)
+                total -= 1
+                came[sid] = came.get(sid, 0) - 1
+            if event == _LEAVES:
+                continue
+            full = total >= space
+            kept.append(row)
+            others.append(total - came.get(sid, 0))
+            wrong.append(event != _STAYS_AWAY and full != (event == _REFUSED))
+            if event != _STAYS_AWAY and not full:
+                here.add(van)
+                total += 1
+                came[sid] = came.get(sid, 0) + 1
+        fields = [field.split()[0] for field in _ROOM_SCHEMA.split(", ")]
+        calls = batch.select(fields[:4]).take(pa.array(kept, pa.int64()))
+        yield pa.RecordBatch.from_arrays(calls.columns + [pa.array(others, pa.int64()), pa.array(wrong, pa.bool_())], fields)
 
 
 def _static_drive_checks(state: State, batch: DataFrame) -> DataFrame:
@@ -280,33 +339,15 @@ def _static_refuel_checks(state: State, batch: DataFrame) -> DataFrame:
     ).transform(cut_lineage)
 
 
-def _changed_moves(new: DataFrame, old: DataFrame | None) -> DataFrame:
-    """What new decisions add to (1) and take from (-1) each place at a time, compared with the old ones of the same services."""
-
-    def ends(decided: DataFrame, sign: int) -> DataFrame:
-        both = F.array(*(F.struct(F.col(c).alias("place"), F.lit(d * sign).alias("_d")) for c, d in (("destination", 1), ("_before", -1))))
-        moves = decided.where(F.col("_dyn").isNull() & ~F.col("_refuel"))
-        return moves.select("id", F.struct("ts", "call_id").alias("ord"), F.inline(both)).where("place is not null")
-
-    if old is None:
-        return ends(new, 1)
-    both = ends(new, 1).unionByName(ends(old, -1))
-    return both.groupBy("place", "id", "ord").agg(F.sum("_d").cast("int").alias("_d")).where("_d <> 0")
-
-
-def _room_left(asked: DataFrame, changed: DataFrame) -> DataFrame:
-    """`asked`, the calls to limited places, with `room`: how many more of the service's vans fit than came so far.
-
-    `others` counts the moves of other services before the call; the `changed` ones are
-    added to it. Beyond the size of the service's fleet, the exact number does not
-    matter. The former room is kept in `was`.
-    """
-    # Calls that ask sort before the move of the same call, so each sees only earlier moves.
-    asking = asked.withColumn("_kind", F.lit(0)).withColumn("_d", F.lit(0)).withColumn("was", F.col("room"))
-    stream = asking.unionByName(changed.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
-    counted = sum_of_others(stream, "place", "id", "_d", "_more").where("_kind = 0").withColumn("others", F.col("others") + F.col("_more"))
-    room = F.greatest(-F.col("fleet"), F.least(F.col("fleet"), F.col("space") - F.col("others")))
-    return counted.withColumn("room", room).select("place", "id", "ord", "space", "fleet", "others", "room", "was")
+def _parking_events(decided: DataFrame) -> DataFrame:
+    """What decided calls mean for places with limited space."""
+    event = F.when(F.col("_dyn").isNull(), _COMES).when(F.col("_dyn") == "no_space", _REFUSED).otherwise(_STAYS_AWAY)
+    call = ["ts", "call_id", "id", "tag"]
+    asked = decided.where("_space is not null").select(
+        F.col("destination").alias("place"), *call, F.col("_space").alias("space"), event.alias("event")
+    )
+    left = decided.where("_left is not null").select(F.explode("_left").alias("place"), *call, F.lit(_LEAVES).alias("event"))
+    return asked.unionByName(left, allowMissingColumns=True)
 
 
 class _Versions:
@@ -349,75 +390,66 @@ class _Versions:
 
 def decide_moves(state: State, drives: DataFrame, refuels: DataFrame | None) -> DataFrame:
     """Decide drive calls (and optionally refuel calls) that passed their static
-    checks; returns (call_id, _dyn, fuel_used, _before) per call.
+    checks; returns (call_id, _dyn, fuel_used) per call.
 
     A van's own calls depend on each other through its place and fuel, and
     vans depend on each other only through parking at locations with limited
-    space. Vans of one service meet most often, at their base and its customers, so
-    each service is decided in one sorted stream. What other services leave free is taken
-    from the pass before, by running counts of arrivals and departures per
-    location. Only services with a call that this decides otherwise are decided again, and
-    only locations where their moves differ are counted again, so a pass moves and writes
-    little more than it changes. The earliest wrongly decided call is corrected in every pass and stays
-    correct, so the passes reach the one-at-a-time result and stop when nothing changes.
+    space. So calls are decided from two sides in turn. Each service is decided in one sorted
+    stream, given how many vans of other services are at a place. Each place then lets the vans that
+    want to come in, one after the other, while there is room. Where the two disagree,
+    the service is decided again, and then the places for which its calls changed.
+
+    The earliest wrongly decided call is corrected in every pass and stays correct, so the passes
+    reach the one-at-a-time result and stop when services and places agree. As places
+    settle their whole queue at once, few passes are needed, also at busy places.
     """
-    vans, locations = state["vans"], state["locations"]
+    vans = state["vans"]
+    parked = vans.groupBy(F.col("located_at").alias("label")).agg(F.count(F.lit(1)).alias("_snap"))
+    free = F.col("space") - F.coalesce("_snap", F.lit(0))
+    locations = state["locations"].join(parked, "label", "left").withColumn("space", free).drop("_snap")
+
+    def point(df: DataFrame, label: str, prefix: str) -> DataFrame:
+        df = with_coordinates(df, label, locations, prefix)
+        return df.withColumns({f"{prefix}_{c}": F.col(f"{prefix}_{c}").cast("bigint") for c in ("x", "y", "space")})
+
     homes = state["delivery_services"].groupBy("id").agg(F.min("home_base").alias("_home"))
-    fleet = (
-        vans.groupBy("id", "tag")
-        .agg(F.min("located_at").alias("_pos0"), F.min("fuel").alias("_fuel0"))
-        .join(homes, "id", "left")
-    )
-    fleet = with_coordinates(fleet, "_pos0", locations, "_p")
-    fleet = with_coordinates(fleet, "_home", locations, "_h").select(
-        "id", "tag", "_pos0", "_fuel0", "_home",
-        F.col("_p_x").alias("_px"), F.col("_p_y").alias("_py"),
-        F.col("_h_x").alias("_hx"), F.col("_h_y").alias("_hy"),
-    )
-    calls = with_coordinates(
-        drives.select("call_id", "ts", "id", "tag", "destination"),
-        "destination",
-        locations,
-        "_d",
-    ).select(
-        "call_id", "ts", "id", "tag", "destination",
-        F.col("_d_x").alias("_dx"), F.col("_d_y").alias("_dy"), F.col("_d_space").alias("_dspace"),
-        F.lit(False).alias("_refuel"), F.lit(None).cast("bigint").alias("more_fuel"),
-    )
+    fleet = vans.groupBy("id", "tag").agg(F.min("located_at").alias("destination"), F.min("fuel").cast("bigint").alias("amount"))
+    fleet = point(point(fleet.join(homes, "id", "left"), "destination", ""), "_home", "_h")
+    fleet = fleet.withColumnsRenamed({"_h_x": "_hx", "_h_y": "_hy"}).drop("_h_space").withColumn("_kind", F.lit(_VAN))
+    calls = point(drives.select("call_id", "ts", "id", "tag", "destination"), "destination", "").withColumn("_refuel", F.lit(False))
     if refuels is not None:
-        calls = calls.unionByName(
-            refuels.select("call_id", "ts", "id", "tag", F.lit(True).alias("_refuel"), "more_fuel"), allowMissingColumns=True
-        )
-    sizes = vans.groupBy("id").agg(F.count(F.lit(1)).alias("_fleet"))
-    parked = vans.groupBy(F.col("located_at").alias("destination")).agg(F.count(F.lit(1)).alias("_snap"))
-    calls = calls.join(fleet, ["id", "tag"]).join(sizes, "id").join(parked, "destination", "left")
-    calls = one_spelling(calls, ["id"], ["destination", "_pos0", "_home"])
-    candidates = cut_lineage(collate_text(calls, "UTF8_BINARY"))  # equal texts are spelt the same now
-    # First pass: every service sees the others where the snapshot left them.
-    space = F.col("_dspace") - F.coalesce("_snap", F.lit(0))
-    asked = candidates.where("_dspace is not null").select(
-        F.col("destination").alias("place"), "id", F.struct("ts", "call_id").alias("ord"), space.alias("space"), F.col("_fleet").alias("fleet"),
-        F.lit(0).cast("bigint").alias("others"), F.greatest(-F.col("_fleet"), F.least(F.col("_fleet"), space)).alias("room"),
-    )
+        added = refuels.select("call_id", "ts", "id", "tag", F.col("more_fuel").alias("amount"), F.lit(True).alias("_refuel"))
+        calls = calls.unionByName(added, allowMissingColumns=True)
+    stream = fleet.unionByName(calls.withColumn("_kind", F.lit(_NEW_CALL)), allowMissingColumns=True)
+    # Equal texts are spelt the same from here on.
+    stream = collate_text(one_spelling(stream, ["id"], ["destination", "_home"]), "UTF8_BINARY")
+    fleet = cut_lineage(stream.where(F.col("_kind") == _VAN))
+    standing = fleet.where("_space is not null").select(F.col("destination").alias("place"), "id", "tag", F.lit(_STANDS).alias("event"))
+
+    def decide(rows: DataFrame) -> DataFrame:
+        missing = {"others": "bigint", "_dyn": "string", "_left": "array<string>"}
+        rows = rows.withColumns({c: F.lit(None).cast(kind) for c, kind in missing.items() if c not in rows.columns})
+        return rows.repartition("id").sortWithinPartitions("id", "ts", "call_id", "_kind").mapInArrow(_move_scan, _MOVE_SCHEMA)
+
+    def let_in(events: DataFrame) -> DataFrame:
+        return events.repartition("place").sortWithinPartitions("place", "ts", "call_id").mapInArrow(_parking_scan, _ROOM_SCHEMA)
 
-    def decide(calls: DataFrame, asked: DataFrame) -> DataFrame:
-        told = calls.join(asked.select(F.col("ord.call_id").alias("call_id"), F.col("room").alias("_room")), "call_id", "left")
-        return told.repartition("id").sortWithinPartitions("id", "ts", "call_id").mapInArrow(_move_scan, _MOVE_SCHEMA)
+    def events(decided: DataFrame) -> DataFrame:
+        return _parking_events(decided).unionByName(standing, allowMissingColumns=True)
 
     folder = work_folder(vans.sparkSession, "moves")
-    decisions = _Versions(f"{folder}/decisions", decide(candidates, asked), "id")
-    rooms = _Versions(f"{folder}/rooms", _room_left(asked, _changed_moves(decisions.latest, None)), "place")
+    decisions = _Versions(f"{folder}/decisions", decide(stream), "id")
+    rooms = _Versions(f"{folder}/rooms", let_in(events(decisions.latest)), "place")
     while True:
-        told = cut_lineage(rooms.latest.where("room <> was").select("ord.call_id", "room"))
-        wrong = (F.col("_came") >= F.col("room")) != F.col("_dyn").isNotNull()
-        affected = decisions.replace(decisions.newest().join(told, "call_id").where(wrong))
+        affected = decisions.replace(rooms.newest().where("wrong"))
         if affected.isEmpty():
-            return decisions.newest().select("call_id", "_dyn", "fuel_used", "_before")
-        old, asked = decisions.newest().join(affected, "id", "left_semi"), rooms.newest()
-        again = decisions.add(decide(candidates.join(affected, "id", "left_semi"), asked.join(affected, "id", "left_semi")))
-        changed = cut_lineage(_changed_moves(again, old))
-        places = rooms.replace(changed)
-        rooms.add(_room_left(asked.join(places, "place", "left_semi"), changed))
+            return decisions.newest().select("call_id", "_dyn", "fuel_used")
+        told = rooms.newest().select("id", "ts", "call_id", "others", F.lit(_ROOM).alias("_kind"))
+        former = decisions.newest().drop("fuel_used", "_stale").withColumn("_kind", F.lit(_DECIDED_CALL))
+        rows = fleet.unionByName(former, allowMissingColumns=True).unionByName(told, allowMissingColumns=True)
+        again = decisions.add(decide(rows.join(affected, "id", "left_semi")))
+        places = rooms.replace(again.select(F.explode("_stale").alias("place")))
+        rooms.add(let_in(events(decisions.newest()).join(places, "place", "left_semi")))
 
 
 def apply_moves(state: State, decided: DataFrame) -> State:
