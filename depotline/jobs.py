@@ -136,6 +136,11 @@ def checked_calls(spark: SparkSession, data_dir: str, procs: tuple[str, ...] | N
     return intake.call_intake(calls)
 
 
+def _saved_calls(spark: SparkSession, data_dir: str, ops: tuple[str, ...]) -> DataFrame:
+    """The checked calls of some operations, saved once for all of their batches."""
+    return materialize(intake.batch_columns(checked_calls(spark, data_dir, ops), ops), spark, "checked_calls")
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls delivered more than once, with their number of copies."""
     return call_log.duplicate_deliveries(calls_log(spark, data_dir))
@@ -225,7 +230,7 @@ def run_operation(spark: SparkSession, data_dir: str, op: str, out_dir: str | No
     back from there.
     """
     state = _state(spark, data_dir, *_OPERATION_TABLES[op])
-    checked = materialize(checked_calls(spark, data_dir, (op,)), spark, "checked_calls")
+    checked = _saved_calls(spark, data_dir, (op,))
     batch = intake.operation_batch(checked, op)
     result = OPERATORS[op](state, batch)
     folder = out_dir or work_folder(spark, op)
@@ -272,7 +277,7 @@ remove_driver_role = _operation_job("remove_driver_role")
 
 def _decide(spark: SparkSession, data_dir: str, op: str):
     state = _state(spark, data_dir, *_OPERATION_TABLES[op])
-    checked = materialize(checked_calls(spark, data_dir, (op,)), spark, "checked_calls")
+    checked = _saved_calls(spark, data_dir, (op,))
     batch = intake.operation_batch(checked, op)
     return state, batch, OPERATORS[op](state, batch)
 
@@ -308,7 +313,7 @@ def apply_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None
     A stopped run resumes when it is started again with the same `out_dir`.
     """
     state = _state(spark, data_dir, *_ALL_TABLES)
-    checked = materialize(checked_calls(spark, data_dir, OPENING_SEQUENCE), spark, "checked_calls")
+    checked = _saved_calls(spark, data_dir, OPENING_SEQUENCE)
     batches = [(op, intake.operation_batch(checked, op)) for op in OPENING_SEQUENCE]
     return pipeline.apply_batches(spark, state, batches, out_dir or work_folder(spark, "apply_batches"))[0]
 
@@ -329,14 +334,14 @@ _CYCLE_TABLES = ("employees", "locations", "businesses", "delivery_services", "v
 def operations_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refuel, load, drive and sell in stages, then report every service."""
     state = _state(spark, data_dir, *_CYCLE_TABLES)
-    checked = materialize(checked_calls(spark, data_dir, pipeline.DAILY_STAGES), spark, "checked_calls")
+    checked = _saved_calls(spark, data_dir, pipeline.DAILY_STAGES)
     return pipeline.operations_cycle(spark, state, checked, work_folder(spark, "operations_cycle"))
 
 
 def unmet_purchase_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """After the day's logistics: for each purchase refused at the van, the van that could still serve it."""
     state = _state(spark, data_dir, *_CYCLE_TABLES)
-    checked = materialize(checked_calls(spark, data_dir, pipeline.DAILY_STAGES), spark, "checked_calls")
+    checked = _saved_calls(spark, data_dir, pipeline.DAILY_STAGES)
     batches = {op: intake.operation_batch(checked, op) for op in pipeline.DAILY_STAGES}
     outcomes, final = pipeline.apply_batches(spark, state, list(batches.items()), work_folder(spark, "dispatch"))
     refused = outcomes.where("proc = 'purchase_product' and reason in ('not_colocated', 'low_stock')")
@@ -353,7 +358,7 @@ def _decided_moves(spark: SparkSession, data_dir: str, parking_limits: bool = Tr
     """The snapshot, and all drive and refuel calls with their outcomes; without `parking_limits`, no place is ever full."""
     state = _state(spark, data_dir, *_OPERATION_TABLES["drive_van"])
     places = state["locations"] if parking_limits else state["locations"].withColumn("space", F.lit(None).cast("int"))
-    checked = materialize(checked_calls(spark, data_dir, ("drive_van", "refuel_van")), spark, "checked_calls")
+    checked = _saved_calls(spark, data_dir, ("drive_van", "refuel_van"))
     drives, refuels = intake.operation_batch(checked, "drive_van"), intake.operation_batch(checked, "refuel_van")
     outcomes = drive_and_refuel(state.replace(locations=places), drives, refuels).outcomes
     return state, drives.unionByName(refuels, allowMissingColumns=True).join(outcomes, "call_id")

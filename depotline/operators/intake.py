@@ -96,6 +96,9 @@ def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         columns["valid"] = pa.array([problem is None for problem in problems], pa.bool_())
         columns["problem"] = pa.array(problems, pa.string())
         for name, kind in kinds.items():
+            if not typed[name]:
+                columns[name] = pa.nulls(len(procs), pa.date32() if kind == "date" else _ARROW_TYPES[kind])
+                continue
             values = [None] * len(procs)
             for row, value in typed[name]:
                 values[row] = value
@@ -132,6 +135,16 @@ def intake_report(checked: DataFrame) -> DataFrame:
     return checked.select(*INTAKE_COLUMNS)
 
 
+def batch_columns(checked: DataFrame, ops: tuple[str, ...]) -> DataFrame:
+    """Only what `operation_batch` needs for these operations.
+
+    Selected before the calls are saved, this keeps the log's text and the parameters
+    of other operations out of the deduplication, which moves and sorts every call.
+    """
+    names = dict.fromkeys(name for op in ops for name, _ in OPERATIONS[op])
+    return checked.select("call_id", "ts", "proc", "valid", *names)
+
+
 def operation_batch(checked: DataFrame, op: str) -> DataFrame:
     """Valid calls of one operation with its typed parameters and the ordering key.
 

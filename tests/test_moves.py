@@ -59,3 +59,10 @@ def test_a_busy_place_settles_its_whole_queue_in_one_pass(spark, monkeypatch):
     (folder,) = written
     passes = spark.read.parquet(os.path.join(folder, "decisions", "rows")).select("pass", "id").where("pass > 0").distinct()
     assert_same_rows(spark_rows(passes), [(1, s) for s in services[1::2]])
+
+
+def test_saved_calls_hold_only_what_their_batches_need(spark, tmp_path):
+    write_small_network(spark, str(tmp_path))
+    saved = jobs._saved_calls(spark, str(tmp_path), ("drive_van", "refuel_van"))
+    assert saved.columns == ["call_id", "ts", "proc", "valid", "id", "tag", "destination", "more_fuel"]
+    assert_same_rows(spark_rows(saved.select("call_id", "id", "tag", "destination")), [(0, "a", 1, "p"), (1, "b", 1, "p"), (2, "c", 1, "q")])
