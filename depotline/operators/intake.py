@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
+from depotline.functions.arrow_values import python_values
 from depotline.schema import OPERATIONS, parameter_kinds
 
 INTAKE_COLUMNS = ("call_id", "ts", "received", "proc", "args", "valid", "problem")
@@ -84,7 +85,7 @@ def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     kinds = parameter_kinds()
     for batch in batches:
         # As bytes, because stored text need not be sound UTF-8.
-        procs, texts = (batch.column(name).cast(pa.binary()).to_pylist() for name in ("proc", "args"))
+        procs, texts = (python_values(batch.column(name).cast(pa.binary())) for name in ("proc", "args"))
         problems, typed = [], {name: [] for name in kinds}
         for row, (proc, args) in enumerate(zip(procs, texts)):
             proc = None if proc is None else proc.decode("utf-8", "replace")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from depotline.functions.arrow_values import python_values
 from depotline.functions.fuel import with_coordinates
 from depotline.operators.batch import (
     BatchResult,
@@ -218,7 +219,7 @@ def _move_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, reasons, used, left, stale = [], [], [], [], []
         for row, (kind, sid, tag, call, dest, x, y, space, amount, refuel, home, hx, hy, others, was, had_left) in enumerate(
-            zip(*(batch.column(name).to_pylist() for name in names))
+            zip(*(python_values(batch.column(name)) for name in names))
         ):
             if sid != service:
                 service, vans, moved = sid, {}, {}
@@ -281,7 +282,7 @@ def _parking_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     place, here, came, total = None, set(), {}, 0
     for batch in batches:
         kept, others, wrong = [], [], []
-        rows = zip(*(batch.column(name).to_pylist() for name in ("place", "id", "tag", "space", "event")))
+        rows = zip(*(python_values(batch.column(name)) for name in ("place", "id", "tag", "space", "event")))
         for row, (at, sid, tag, space, event) in enumerate(rows):
             if at != place:
                 place, here, came, total = at, set(), {}, 0
