@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -27,20 +27,33 @@ from depotline.schema import NAME_LIMIT
 from depotline.sources.state import State, collate_text, cut_lineage, one_spelling, work_folder
 
 
-def _van_place(b: DataFrame, state: State) -> DataFrame:
-    """Look up where the call's van is, and its load limit and fuel."""
-    b = lookup(
-        b,
-        state["vans"],
-        [("id", "id"), ("tag", "tag")],
-        {"_van": F.lit(True), "_at": F.col("located_at"), "_capacity": F.col("capacity"), "_fuel": F.col("fuel")},
-    )
+def _van_place(b: DataFrame, vans: DataFrame, **more: str) -> DataFrame:
+    """Look up where the call's van is, and `more` columns of `vans` by their new names."""
+    values = {"_van": F.lit(True), "_at": F.col("located_at"), **{name: F.col(column) for name, column in more.items()}}
+    b = lookup(b, vans, [("id", "id"), ("tag", "tag")], values)
     return b.withColumn("_van", F.coalesce("_van", F.lit(False)))
 
 
-def _van_at_base(b: DataFrame, state: State) -> DataFrame:
-    """Look up the van's place and its service's home base (by the call's id)."""
-    return lookup(_van_place(b, state), state["delivery_services"], [("id", "id")], {"_home": F.col("home_base")})
+def _based_vans(state: State) -> DataFrame:
+    """The vans with their service's home base, so that calls need one lookup for both."""
+    homes = state["delivery_services"].groupBy("id").agg(F.min("home_base").alias("home"))
+    return state["vans"].join(homes, "id", "left")
+
+
+def _screened(b: DataFrame, static: Column, *kept: str) -> DataFrame:
+    """Save the first failed check of each call as `_static`, and the `kept` columns of calls that passed.
+
+    Only these calls have to be looked up and moved again for the checks that depend on other calls.
+    """
+    passed = [F.when(F.col("_static").isNull(), F.col(name)).alias(name) for name in kept]
+    return cut_lineage(b.withColumn("_static", static).select("call_id", "_static", *passed))
+
+
+def _all_outcomes(screened: DataFrame, decided: DataFrame, *more: str) -> DataFrame:
+    """The outcomes of `decided` calls and of those that failed a check before."""
+    failed = screened.where(F.col("_static").isNotNull())
+    failed = failed.select("call_id", F.lit(False).alias("accepted"), F.col("_static").alias("reason"))
+    return decided.select("call_id", "accepted", "reason", *more).unionByName(failed, allowMissingColumns=True)
 
 
 def refuel_van(state: State, batch: DataFrame) -> BatchResult:
@@ -49,7 +62,7 @@ def refuel_van(state: State, batch: DataFrame) -> BatchResult:
     Refuelling never moves a van, so each call's checks read only the snapshot
     and all accepted amounts are summed per van.
     """
-    b = _van_at_base(batch, state)
+    b = _van_place(batch, _based_vans(state), _home="home")
     decided = _decided(
         b,
         first_failing(
@@ -81,7 +94,9 @@ def load_van(state: State, batch: DataFrame) -> BatchResult:
     existing payload row keeps its price; a new one takes the price of its
     first accepted load.
     """
-    b = _van_at_base(batch, state)
+    aboard = state["contain"].groupBy("id", "tag").agg(F.sum("quantity").alias("aboard"))
+    vans = _based_vans(state).join(aboard, ["id", "tag"], "left")
+    b = _van_place(batch, vans, _home="home", _capacity="capacity", _aboard="aboard")
     b = flag(b, state["products"], [("barcode", "barcode")], "_product")
     static = first_failing(
         [
@@ -93,18 +108,10 @@ def load_van(state: State, batch: DataFrame) -> BatchResult:
             ("not_at_base", F.col("_at") != F.col("_home")),
         ]
     )
-    b = b.withColumn("_static", static)
-    aboard = state["contain"].groupBy("id", "tag").agg(F.sum("quantity").alias("_aboard"))
-    candidates = (
-        b.where(F.col("_static").isNull())
-        .join(aboard, ["id", "tag"], "left")
-        .withColumn("_aboard", F.coalesce("_aboard", F.lit(0)))
-    )
+    calls = _screened(b, static, "ts", "ord", "id", "tag", "barcode", "more_packages", "price", "_capacity", "_aboard")
+    candidates = calls.where(F.col("_static").isNull()).withColumn("_aboard", F.coalesce("_aboard", F.lit(0)))
     fits = fold_levels(candidates, ["id", "tag"], "_aboard", "more_packages", None, "_capacity")
-    decided = _decided(
-        b.join(fits, "call_id", "left"),
-        F.coalesce(F.col("_static"), F.when(~is_true(F.col("fits")), F.lit("over_capacity"))),
-    )
+    decided = _decided(candidates.join(fits, "call_id", "left"), F.when(~is_true(F.col("fits")), F.lit("over_capacity")))
     loads = _accepted(decided).groupBy("id", "tag", "barcode").agg(
         F.sum("more_packages").alias("_more"), F.min_by("price", "ord").alias("_price")
     )
@@ -116,7 +123,7 @@ def load_van(state: State, batch: DataFrame) -> BatchResult:
         (F.coalesce("quantity", F.lit(0)) + F.coalesce("_more", F.lit(0))).alias("quantity"),
         F.coalesce("price", "_price").alias("price"),
     )
-    return BatchResult(state.replace(contain=merged), _outcomes(decided))
+    return BatchResult(state.replace(contain=merged), _all_outcomes(calls, decided))
 
 
 def purchase_product(state: State, batch: DataFrame) -> BatchResult:
@@ -128,14 +135,8 @@ def purchase_product(state: State, batch: DataFrame) -> BatchResult:
     folded per payload row in order. A row sold down to exactly 0 is deleted;
     van sales and business spending each rise by quantity times the row's price.
     """
-    b = _van_place(batch, state)
+    b = _van_place(batch, state["vans"])
     b = lookup(b, state["businesses"], [("long_name", "long_name")], {"_business": F.lit(True), "_bloc": F.col("location")})
-    b = lookup(
-        b,
-        state["contain"],
-        [("id", "id"), ("tag", "tag"), ("barcode", "barcode")],
-        {"_stock": F.col("quantity"), "_row_price": F.col("price")},
-    )
     static = first_failing(
         [
             ("null_argument", null_argument("long_name", "id", "tag", "barcode", "quantity")),
@@ -146,17 +147,21 @@ def purchase_product(state: State, batch: DataFrame) -> BatchResult:
             ("not_colocated", F.col("_bloc") != F.col("_at")),
         ]
     )
-    b = b.withColumn("_static", static)
-    candidates = (
-        b.where(F.col("_static").isNull())
-        .withColumn("_start", F.coalesce("_stock", F.lit(0)))
+    calls = _screened(b, static, "ts", "long_name", "id", "tag", "barcode", "quantity")
+    stocked = lookup(
+        calls.where(F.col("_static").isNull()),
+        state["contain"],
+        [("id", "id"), ("tag", "tag"), ("barcode", "barcode")],
+        {"_stock": F.col("quantity"), "_row_price": F.col("price")},
+    )
+    candidates = cut_lineage(
+        stocked.withColumn("_start", F.coalesce("_stock", F.lit(0)))
         .withColumn("_take", -F.col("quantity"))
         .withColumn("_floor", F.lit(0).cast("bigint"))
     )
     fits = fold_levels(candidates, ["id", "tag", "barcode"], "_start", "_take", "_floor", None)
     decided = _decided(
-        b.join(fits, "call_id", "left"),
-        F.coalesce(F.col("_static"), F.when(~is_true(F.col("fits")), F.lit("low_stock"))),
+        candidates.join(fits, "call_id", "left"), F.when(~is_true(F.col("fits")), F.lit("low_stock"))
     ).withColumn("amount", F.when(F.col("accepted"), F.col("quantity") * F.col("_row_price")))
     sold = _accepted(decided)
     taken = sold.groupBy("id", "tag", "barcode").agg(F.sum("quantity").alias("_sold"))
@@ -181,7 +186,7 @@ def purchase_product(state: State, batch: DataFrame) -> BatchResult:
         .withColumn("spent", F.col("spent") + F.coalesce("_amount", F.lit(0)))
         .select(*businesses.columns)
     )
-    outcomes = decided.select("call_id", "accepted", "reason", "amount")
+    outcomes = _all_outcomes(calls, decided, "amount")
     return BatchResult(state.replace(contain=new_contain, vans=new_vans, businesses=new_businesses), outcomes)
 
 
