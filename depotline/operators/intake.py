@@ -121,9 +121,10 @@ def check_calls(calls: DataFrame) -> DataFrame:
 def deduplicate_calls(calls: DataFrame) -> DataFrame:
     """One row per call_id. Copies are identical rows, so any copy may be kept.
 
-    Done after the row-wise checks, so that only columns in use are moved.
+    Done after the row-wise checks, so that only columns in use are moved. Copies are rare, so
+    calls are moved as they come: looking for copies before would sort all of them once more.
     """
-    return calls.dropDuplicates(["call_id"])
+    return calls.repartition("call_id").dropDuplicates(["call_id"])
 
 
 def call_intake(calls: DataFrame) -> DataFrame:

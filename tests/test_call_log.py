@@ -10,7 +10,8 @@ import os
 import pytest
 
 from depotline import jobs
-from depotline.schema import VAN_OPERATIONS
+from depotline.operators import intake
+from depotline.schema import CALLS_SCHEMA, VAN_OPERATIONS
 from tests import sequential_model
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -184,3 +185,12 @@ def test_demand_forecast_trailing_mean(spark, data_root, logs):
     for key, w in weeks.items():
         assert got[key]["last_week_packages"] == w.get(0, 0)
         assert abs(got[key]["forecast_packages"] - sum(w.get(i, 0) for i in range(4)) / 4) < 1e-9
+
+
+def test_calls_are_not_sorted_before_they_move_to_their_copies(spark):
+    at = datetime.datetime(2026, 3, 2, 8)
+    calls = spark.createDataFrame([(n % 2, at, at, "add_product", "{}") for n in range(4)], CALLS_SCHEMA)
+    kept = intake.deduplicate_calls(calls)
+    before_move = kept._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+    assert "Aggregate" not in before_move and "Sort" not in before_move
+    assert sorted(row["call_id"] for row in kept.collect()) == [0, 1]
