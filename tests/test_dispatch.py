@@ -8,6 +8,7 @@ import random
 import pytest
 
 from depotline import jobs
+from depotline.plans import dispatch
 from depotline.plans.dispatch import unmet_purchase_dispatch
 from depotline.schema import TABLE_SCHEMAS
 from depotline.sources.state import State
@@ -71,3 +72,13 @@ def test_distance_fuel_stock_and_parking_all_count(spark):
     assert {row[2] is None for row in want} == {True, False}
     assert_same_rows(spark_rows(unmet_purchase_dispatch(state, refused)), want)
     assert unmet_purchase_dispatch(state, refused.limit(0)).count() == 0
+
+
+def test_requests_are_not_copied_to_the_cells_around(spark):
+    requests = spark.createDataFrame([("x", "p", 1, 5, 5)], "barcode string, place string, quantity bigint, x bigint, y bigint")
+    vans = [("a", 1, "x", 3, "q", 50, "q", 9, 12, 9, 12), ("b", 1, "x", 3, "r", 50, "r", 35, 5, 35, 5)]
+    columns = "id string, tag bigint, barcode string, stock bigint, stands string, tank bigint, home string, _s_x bigint, _s_y bigint, _h_x bigint, _h_y bigint"
+    best = dispatch._nearest_able(requests, spark.createDataFrame(vans, columns), 10.0)
+    copied = [line for line in best._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate explode" in line]
+    assert len(copied) == 1 and "_s_x" in copied[0]
+    assert [tuple(row["best"]) for row in best.collect()] == [(9, "a", 1)]
